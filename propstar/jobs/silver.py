@@ -85,7 +85,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_properties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 37-column silver listing table; show its identifying and validated columns."""
     listings = silver.clean_properties(_bronze(spark, data_dir).properties)
-    return save(folder_or_scratch(spark, output), "properties", listings).select(
+    return save(folder_or_scratch(spark, output), "silver_properties", listings).select(
         *("id", "name", "city", "locality", "latitude", "longitude", *silver.PRICE_BOUNDS),
         *("posted_date", "bedrooms", "bathrooms", "brochure_url"),
     )
@@ -96,29 +96,29 @@ def clean_properties_lenient(
 ) -> DataFrame:
     """Store the silver listing table with missing prices and other gaps filled instead of listings dropped."""
     listings = silver.clean_properties_leniently(_bronze(spark, data_dir).properties, as_of)
-    return save(folder_or_scratch(spark, output), "properties", listings)
+    return save(folder_or_scratch(spark, output), "silver_properties", listings)
 
 
 def clean_configurations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the silver table of the unit types on offer."""
     offers = silver.clean_configurations(_bronze(spark, data_dir).configurations)
-    return save(folder_or_scratch(spark, output), "configurations", offers)
+    return save(folder_or_scratch(spark, output), "silver_configurations", offers)
 
 
 def clean_status_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the silver table of status flags."""
-    return save(folder_or_scratch(spark, output), "status", silver.clean_status(_bronze(spark, data_dir).tags))
+    return save(folder_or_scratch(spark, output), "silver_status", silver.clean_status(_bronze(spark, data_dir).tags))
 
 
 def clean_amenity_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the silver table of amenity flags."""
     flags = silver.clean_amenities(_bronze(spark, data_dir).amenities)
-    return save(folder_or_scratch(spark, output), "amenities", flags)
+    return save(folder_or_scratch(spark, output), "silver_amenities", flags)
 
 
 def clean_nearby_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the silver table of the places near each listing."""
-    return save(folder_or_scratch(spark, output), "nearby_places", silver.clean_places(_bronze(spark, data_dir).places))
+    return save(folder_or_scratch(spark, output), "silver_nearby_places", silver.clean_places(_bronze(spark, data_dir).places))
 
 
 def pivot_all_amenities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

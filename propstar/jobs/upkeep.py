@@ -18,12 +18,12 @@ from propstar.sources.tables import read_input
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and empty texts for every column of the five silver tables."""
-    return quality.null_profile(Silver.read(spark, data_dir).by_input_name())
+    return quality.null_profile(Silver.read(spark, data_dir).named())
 
 
 def silver_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of silver's primary key, foreign keys and required columns."""
-    return quality.constraint_violations(Silver.read(spark, data_dir).by_input_name(), SILVER_CONSTRAINTS)
+    return quality.constraint_violations(Silver.read(spark, data_dir).named(), SILVER_CONSTRAINTS)
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:

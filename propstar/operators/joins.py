@@ -24,10 +24,11 @@ def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
 
     Nothing is broadcast by force. Spark measures ``per_key`` at run time and broadcasts it if it is small; otherwise
     it splits the oversized partitions of ``rows``. Both need ``per_key`` to arrive through a shuffle of its own, which
-    the output of a ``groupBy`` on the same columns would not. Joining on a struct of the columns ensures it.
+    the output of a ``groupBy`` on the same columns would not in a plain join. Null-safe keys ensure it.
     """
-    keyed = per_key.withColumn("_key", F.struct(*on)).drop(*on)
-    return rows.join(keyed, F.struct(*on) == F.col("_key"), how).drop("_key")
+    aliases = {name: f"_per_key_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def new_members(candidates: DataFrame, known: DataFrame | None, on: Sequence[str]) -> DataFrame:

@@ -5,176 +5,183 @@ between their points, which rules most pairs out. Pairs that remain crowded are
 pruned again. Points are compared only within pairs that have become small. This is the dual-tree search of Gray and
 Moore, "'N-Body' Problems in Statistical Learning" (2001), taken one level at a time with joins.
 
-Every input needs valid ``latitude`` and ``longitude``. Distances are great-circle distances in whole metres.
+Every input needs an ``id`` and valid ``latitude`` and ``longitude``. Only points with the same non-null value in the
+column ``on`` are compared. Distances are great-circle distances in whole metres.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propstar.functions.geo import arc_metres, cartesian
 from propstar.operators.joins import attach
-from propstar.operators.rows import first_per_key, top_per_key, union_all
+from propstar.operators.rows import require_columns, top_per_key, union_all
 from propstar.runtime import materialize
 
 # Splitting stops once the crowded pairs amount to so few comparisons that another level would cost more.
-COMPARISON_BUDGET = 2_000_000
+COMPARISON_BUDGET = 10_000_000
 
 _AXES = ("x", "y", "z")
 _SMALL_CELL = 16
-_SMALLEST_SIDE_M = 1e-6
-_SLACK_M = 1e-6
+_DEEPEST_LEVEL = 32
 
-Prune = Callable[[DataFrame], DataFrame]
+# Widens the bounds on a distance by more than floating-point error can move it.
+_SLACK_M = 1e-6
 
 
 def nearest(
     origins: DataFrame,
     targets: DataFrame,
-    on: Sequence[str],
+    on: str,
     count: int,
     max_metres: int,
     exclude_self: bool = False,
     budget: int = COMPARISON_BUDGET,
 ) -> DataFrame:
-    """For each origin ``id``, its ``count`` nearest targets within ``max_metres`` that agree in the ``on`` columns.
+    """For each origin, its ``count`` nearest targets within ``max_metres``.
 
-    Returns ``id``, ``position``, ``target_id`` and ``distance_m``; ties go to the smaller target id. Target ids must
+    Returns ``id``, ``target_id``, ``distance_m`` and ``position``; ties go to the smaller target id. Target ids must
     be unique. So must origin ids, unless ``count`` is 1: then an origin may stand in several places.
     """
     needed = count + exclude_self
     from_points = materialize(_points(origins, on), "origins")
     # Of targets on one spot only those with the smallest ids can be anyone's nearest.
     candidates = from_points if targets is origins else _points(targets, on)
-    to_points = materialize(top_per_key(candidates, ["kind", *_AXES], ["id"], needed).drop("position"), "targets")
+    to_points = materialize(top_per_key(candidates, [*_AXES, "kind"], ["id"], needed).drop("position"), "targets")
 
     def prune(pairs: DataFrame) -> DataFrame:
         """Drop the target cells that can't beat the ``needed`` targets an origin cell is already sure to have."""
-        origin = Window.partitionBy("origin.cell")
-        surest_first = origin.orderBy("far", "target.first_id").rowsBetween(Window.unboundedPreceding, 0)
+        origin = Window.partitionBy("origin_cell")
+        surest_first = origin.orderBy("far", "target_first_id").rowsBetween(Window.unboundedPreceding, 0)
         ranked = pairs.withColumns(
-            {"targets": F.sum("target.size").over(surest_first), "cells": F.row_number().over(surest_first)}
+            {"targets": F.sum("target_size").over(surest_first), "cells": F.row_number().over(surest_first)}
         )
         by_distance = F.min(F.when(F.col("targets") >= needed, F.col("far"))).over(origin)
         # Counting only each cell's first id gives a second limit, which also holds among equal distances.
-        worst = F.struct(F.col("far").alias("metres"), "target.first_id")
-        by_rank = F.min(F.when(F.col("cells") == needed, worst)).over(origin)
-        limited = ranked.withColumns({"reach": F.least("reach", by_distance), "limit": by_rank})
-        best = F.struct(F.col("near").alias("metres"), "target.first_id")
-        return limited.where((F.col("near") <= F.col("reach")) & (F.isnull("limit") | (best <= F.col("limit"))))
+        by_rank = F.min(F.when(F.col("cells") == needed, F.struct("far", "target_first_id"))).over(origin)
+        limited = ranked.withColumns({"reach": F.least("reach", by_distance), "last_needed": by_rank})
+        return limited.where("near <= reach AND (last_needed IS NULL OR struct(near, target_first_id) <= last_needed)")
 
-    close = _close_points(from_points, to_points, max_metres, max_metres + 1, prune, max(_SMALL_CELL, needed), budget)
-    if exclude_self:
-        close = close.where(F.col("id") != F.col("target_id"))
-    return top_per_key(close, ["id"], ["distance_m", "target_id"], count)
+    search = _Search(from_points, to_points, max_metres, max_metres + 1, max(_SMALL_CELL, needed), budget, prune)
+    close = search.close_points()
+    return top_per_key(close.where("id != target_id") if exclude_self else close, ["id"], ["distance_m", "target_id"], count)
 
 
-def proximity_links(
-    points: DataFrame, on: Sequence[str], max_metres: int, budget: int = COMPARISON_BUDGET
-) -> DataFrame:
-    """Few edges between ``id`` values that connect exactly what all pairs within ``max_metres`` would connect.
+def proximity_links(points: DataFrame, on: str, max_metres: int, budget: int = COMPARISON_BUDGET) -> DataFrame:
+    """Few edges between ids that connect exactly what all pairs within ``max_metres`` would connect.
 
     Cells are so small that all points in one are linked: they hang from its first id. Two cells need only one edge.
     """
     side = max_metres / math.sqrt(3)
-    located = _points(points, on).withColumn("cell", _cell(F.lit(side)))
+    located = _points(points, on).withColumn("cell", _cell(side, "0"))
     heads = located.groupBy("cell").agg(F.min("id").alias("head"))
     members = materialize(attach(located, heads, ["cell"]).drop("cell"), "members")
-    spots = first_per_key(members, ["kind", *_AXES], ["id"]).select("kind", F.col("head").alias("id"), *_AXES)
-    spots = materialize(spots, "spots")
+    spots = materialize(members.select(*_AXES, "kind", F.col("head").alias("id")).distinct(), "spots")
 
     def prune(pairs: DataFrame) -> DataFrame:
         """Once parts of two cells are wholly within reach of each other, drop all their other parts."""
-        same_cells = Window.partitionBy("origin.first_id", "target.first_id")
-        ranked = pairs.where(F.col("origin.first_id") < F.col("target.first_id")).withColumns(
+        same_cells = Window.partitionBy("origin_first_id", "target_first_id")
+        ranked = pairs.where("origin_first_id < target_first_id").withColumns(
             {"surest": F.min("far").over(same_cells), "rank": F.row_number().over(same_cells.orderBy("far"))}
         )
-        return ranked.where((F.col("surest") > max_metres) | (F.col("rank") == 1))
+        return ranked.where("surest > reach OR rank = 1")
 
-    between_cells = _close_points(spots, spots, max_metres, side, prune, _SMALL_CELL, budget)
+    between_cells = _Search(spots, spots, max_metres, side, _SMALL_CELL, budget, prune).close_points()
     return members.select("id", "head").union(between_cells.select("id", "target_id"))
 
 
-def _points(df: DataFrame, on: Sequence[str]) -> DataFrame:
+def _points(df: DataFrame, on: str) -> DataFrame:
     position = (value.alias(axis) for axis, value in zip(_AXES, cartesian(), strict=True))
-    return df.select(F.struct(*on).alias("kind"), "id", *position)
+    return require_columns(df, on).select(*position, F.col(on).cast("string").alias("kind"), "id")
 
 
-def _cell(side: Column) -> Column:
-    return F.struct("kind", side.alias("side"), *(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+def _cell(top_side: float, level: str) -> Column:
+    """The name of a point's cell after the top cells were halved as often as the SQL ``level`` says."""
+    indices = ", ".join(f"floor({axis} / {top_side}D * shiftleft(1L, {level}))" for axis in _AXES)
+    return F.expr(f"concat_ws(' ', {indices}, {level}, kind)")
 
 
 def _metres(gap: str, slack: float = 0.0) -> Column:
-    """Whole metres along the surface, given the SQL for the straight gap along the axis ``{0}``."""
-    squares = " + ".join(f"({gap}) * ({gap})".format(axis) for axis in _AXES)
-    return F.floor(arc_metres(F.expr(squares)) + (0.5 + slack))
-
-
-def _cells(points: DataFrame, side: float, role: str) -> DataFrame:
-    """One struct per occupied cell with its size, first id and bounding box, beside the cell of twice the side."""
-    box = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in _AXES)
-    grouped = points.groupBy(_cell(F.lit(side)).alias("cell"), _cell(F.lit(2 * side)).alias(f"{role}_cell"))
-    summaries = grouped.agg(F.expr(f"struct(count(*) AS size, min(id) AS first_id, {box})").alias(role))
-    return summaries.select(f"{role}_cell", F.col(role).withField("cell", F.col("cell")).alias(role))
-
+    """Whole metres along the surface, given the SQL for the straight gap along one ``{axis}``."""
+    squares = " + ".join(f"({gap}) * ({gap})".format(axis=axis) for axis in _AXES)
+    return F.floor(arc_metres(F.expr(squares)) + (0.5 + slack)).cast("int")
 
-def _neighbouring_cells(origins: DataFrame, targets: DataFrame, side: float, max_metres: int) -> DataFrame:
-    probes = _cells(origins, side, "origin").select("origin")
-    margin = max_metres + 1
-    for axis in _AXES:
-        first = F.floor((F.col(f"origin.low_{axis}") - margin) / side)
-        last = F.floor((F.col(f"origin.high_{axis}") + margin) / side)
-        probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
-    probed = F.struct("origin.cell.kind", "origin.cell.side", *_AXES)
-    pairs = probes.join(_cells(targets, side, "target"), probed == F.col("target.cell"))
-    return pairs.select("origin", "target", F.lit(max_metres).cast("bigint").alias("reach"))
 
+@dataclass(frozen=True)
+class _Search:
+    """A descent through pairs of cells.
 
-def _close_points(
-    origins: DataFrame, targets: DataFrame, max_metres: int, side: float, prune: Prune, small_cell: int, budget: int
-) -> DataFrame:
-    """``id``, ``target_id`` and ``distance_m`` of the point pairs within reach whose cells ``prune`` never rules out.
-
-    ``prune`` sees pairs of ``origin`` and ``target`` cells with the bounds ``near`` and ``far`` on their distance. It
-    drops pairs and may lower ``reach``, the greatest distance that still matters for a pair.
+    ``prune`` sees pairs with the ``origin_`` and ``target_`` cell's ``cell``, ``size`` and ``first_id``, and the bounds
+    ``near`` and ``far`` on their distance. It drops pairs and may lower ``reach``, the greatest distance that matters.
     """
-    bounds = {
-        "near": _metres("greatest(origin.low_{0} - target.high_{0}, target.low_{0} - origin.high_{0}, 0)", -_SLACK_M),
-        "far": _metres("greatest(origin.high_{0} - target.low_{0}, target.high_{0} - origin.low_{0})", _SLACK_M),
-    }
-    comparisons = F.col("origin.size").cast("double") * F.col("target.size")
-    is_crowded = (F.col("target.size") > small_cell) & (comparisons > small_cell**2)
-
-    sides, settled = [float(side)], []
-    pairs = _neighbouring_cells(origins, targets, sides[0], max_metres)
-    while True:
-        kept = prune(pairs.withColumns(bounds).where(F.col("near") <= F.col("reach"))).select(
-            F.col("origin.cell").alias("origin_cell"),
-            F.col("target.cell").alias("target_cell"),
-            "reach",
-            F.when(is_crowded, comparisons).alias("crowding"),
-        )
-        kept = materialize(kept, "cell-pairs")
-        if (kept.agg(F.sum("crowding")).first()[0] or 0) <= budget or sides[-1] < _SMALLEST_SIDE_M:
-            return _compare_points(origins, targets, union_all([*settled, kept]), sides)
-
-        settled.append(kept.where(F.isnull("crowding")))
-        sides.append(sides[-1] / 2)
-        pairs = (
-            kept.where(F.isnotnull("crowding"))
-            .join(_cells(origins, sides[-1], "origin"), "origin_cell")
-            .join(_cells(targets, sides[-1], "target"), "target_cell")
-        )
-
-
-def _compare_points(origins: DataFrame, targets: DataFrame, pairs: DataFrame, sides: list[float]) -> DataFrame:
-    def in_cells(points: DataFrame, role: str) -> DataFrame:
-        at_every_level = points.withColumn("side", F.explode(F.lit(sides)))
-        return at_every_level.select(_cell(F.col("side")).alias(f"{role}_cell"), F.struct("id", *_AXES).alias(role))
 
-    compared = in_cells(origins, "origin").join(pairs, "origin_cell").join(in_cells(targets, "target"), "target_cell")
-    measured = compared.withColumn("distance_m", _metres("origin.{0} - target.{0}").cast("int"))
-    within_reach = measured.where(F.col("distance_m") <= F.col("reach"))
-    return within_reach.select("origin.id", F.col("target.id").alias("target_id"), "distance_m")
+    origins: DataFrame
+    targets: DataFrame
+    max_metres: int
+    top_side: float
+    small_cell: int
+    budget: int
+    prune: Callable[[DataFrame], DataFrame]
+
+    def close_points(self) -> DataFrame:
+        """``id``, ``target_id`` and ``distance_m`` of the points within reach whose cells were never ruled out."""
+        level, settled = 0, []
+        pairs = self._pruned(self._neighbouring_cells())
+        while level < _DEEPEST_LEVEL and (pairs.agg(F.sum("crowding")).first()[0] or 0) > self.budget:
+            level += 1
+            settled.append(pairs.where("crowding IS NULL"))
+            pairs = self._pruned(self._halved(pairs.where("crowding IS NOT NULL"), level))
+        return self._compare_points(union_all([*settled, pairs]), level)
+
+    def _cells(self, points: DataFrame, role: str, level: int, *carry: str) -> DataFrame:
+        """The occupied cells with their size, first id and bounding box."""
+        box = (F.expr(f"{end}({axis}) AS {role}_{end}_{axis}") for axis in _AXES for end in ("min", "max"))
+        cells = points.groupBy(_cell(self.top_side, str(level)).alias(f"{role}_cell"), *carry)
+        return cells.agg(F.count("*").alias(f"{role}_size"), F.min("id").alias(f"{role}_first_id"), *box)
+
+    def _neighbouring_cells(self) -> DataFrame:
+        """Pair the top cells through larger blocks, so that each is copied to a few blocks, not to all neighbours."""
+        margin = self.max_metres + 1
+        block = 4 * margin
+        own_block = {axis: F.floor(F.col(f"origin_min_{axis}") / block) for axis in _AXES}
+        origins = self._cells(self.origins, "origin", 0, "kind").withColumns(own_block)
+        targets = self._cells(self.targets, "target", 0, "kind")
+        for axis in _AXES:
+            first = F.floor((F.col(f"target_min_{axis}") - margin - self.top_side) / block)
+            last = F.floor((F.col(f"target_max_{axis}") + margin) / block)
+            targets = targets.withColumn(axis, F.explode(F.sequence(first, last)))
+        return origins.join(targets, [*_AXES, "kind"]).withColumn("reach", F.lit(self.max_metres))
+
+    def _halved(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Replace each pair by the pairs of its cells' occupied parts."""
+        parents = parts = pairs.selectExpr("origin_cell AS origin_parent", "target_cell AS target_parent", "reach")
+        for role, points in (("origin", self.origins), ("target", self.targets)):
+            parent = f"{role}_parent"
+            inside = points.withColumn(parent, _cell(self.top_side, str(level - 1)))
+            inside = attach(inside, parents.select(parent).distinct(), [parent], "left_semi")
+            parts = parts.join(self._cells(inside, role, level, parent), parent)
+        return parts
+
+    def _pruned(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that still matter. Those too crowded to compare yet have their number of point pairs."""
+        gap = "greatest(origin_min_{axis} - target_max_{axis}, target_min_{axis} - origin_max_{axis}, 0)"
+        span = "greatest(origin_max_{axis} - target_min_{axis}, target_max_{axis} - origin_min_{axis})"
+        bounded = pairs.withColumns({"near": _metres(gap, -_SLACK_M), "far": _metres(span, _SLACK_M)})
+        comparisons = F.col("origin_size").cast("double") * F.col("target_size")
+        is_crowded = (F.col("target_size") > self.small_cell) & (comparisons > self.small_cell**2)
+        kept = self.prune(bounded.where("near <= reach")).withColumn("crowding", F.when(is_crowded, comparisons))
+        return materialize(kept.select("origin_cell", "target_cell", "reach", "crowding"), "cell-pairs")
+
+    def _compare_points(self, pairs: DataFrame, deepest: int) -> DataFrame:
+        def in_cells(points: DataFrame, role: str) -> DataFrame:
+            at_every_level = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+            columns = at_every_level.select(_cell(self.top_side, "level").alias("cell"), "id", *_AXES)
+            return columns.toDF(*(f"{role}_{name}" for name in columns.columns))
+
+        compared = in_cells(self.origins, "origin").join(pairs, "origin_cell")
+        compared = compared.join(in_cells(self.targets, "target"), "target_cell")
+        measured = compared.withColumn("distance_m", _metres("origin_{axis} - target_{axis}"))
+        return measured.where("distance_m <= reach").selectExpr("origin_id AS id", "target_id", "distance_m")

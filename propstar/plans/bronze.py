@@ -30,6 +30,15 @@ class Bronze(NamedTuple):
     amenities: DataFrame
     places: DataFrame
 
+    @classmethod
+    def read(cls, store: Store) -> "Bronze":
+        """The bronze tables in a store."""
+        return cls(*(store.read(f"bronze_{name}") for name in cls._fields))
+
+    def named(self) -> dict[str, DataFrame]:
+        """The tables by the names they are stored under."""
+        return {f"bronze_{name}": table for name, table in self._asdict().items()}
+
 
 def split_listings(
     flat: DataFrame, constants: Mapping[str, object] = PARENT_CONSTANTS, keep: Sequence[str] = ()
@@ -55,9 +64,9 @@ def load_bronze(landed: DataFrame, store: Store, constants: Mapping[str, object]
 
     The landed JSON is parsed once, into a columnar copy of which each table scans only its own columns.
     """
-    tables = save_all(store, split_listings(materialize(landed, "flat-listings"), constants)._asdict())
+    tables = save_all(store, split_listings(materialize(landed, "flat-listings"), constants).named())
     logger.info("Bronze rows: %s", concurrently(store.spark, {name: table.count for name, table in tables.items()}))
-    return Bronze(**tables)
+    return Bronze(*tables.values())
 
 
 def split_by_room_counts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

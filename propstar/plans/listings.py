@@ -14,7 +14,7 @@ from propstar.plans.flatten import DEFAULT_SITE, Site, flatten, land, read_lande
 from propstar.plans.silver import Silver, load_silver
 from propstar.plans.star import Rebuild, Refresh, load_star
 from propstar.sources.loads import VersionedTable
-from propstar.sources.stores import FolderStore, read_all
+from propstar.sources.stores import FolderStore
 
 logger = logging.getLogger(__name__)
 
@@ -54,14 +54,12 @@ def run_listings(
     stages = {
         "json": lambda: land(flatten(documents, options.site), output),
         "bronze": lambda: load_bronze(read_landed(spark, output), bronze, constants),
-        "silver": lambda: load_silver(
-            Bronze(**read_all(bronze, Bronze._fields)), silver, as_of, options.lenient, options.repair_prices
-        ),
+        "silver": lambda: load_silver(Bronze.read(bronze), silver, as_of, options.lenient, options.repair_prices),
     }
     _run_in_order(stages, VersionedTable(spark, f"{output}/progress"), run_id or uuid.uuid4().hex)
 
     load = Refresh(spark, gold.root) if options.incremental else Rebuild(gold)
-    return load_star(load, Silver(**read_all(silver, Silver._fields)), as_of, options.ignore_place_case)
+    return load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case)
 
 
 def _run_in_order(stages: Mapping[str, Callable[[], object]], progress: VersionedTable, run_id: str) -> None:

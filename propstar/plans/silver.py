@@ -59,11 +59,11 @@ class Silver(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Silver":
-        """The silver tables among the input tables."""
+        """The silver tables in a folder of input tables, such as the one that the listings workflow writes."""
         return cls(*(read_input(spark, data_dir, f"silver_{name}") for name in cls._fields))
 
-    def by_input_name(self) -> dict[str, DataFrame]:
-        """The tables under the names they have among the input tables."""
+    def named(self) -> dict[str, DataFrame]:
+        """The tables by the names they are stored under."""
         return {f"silver_{name}": table for name, table in self._asdict().items()}
 
 
@@ -232,6 +232,6 @@ def load_silver(
     }
 
     def load(name: str) -> DataFrame:
-        return save(store, name, builds[name]())
+        return save(store, f"silver_{name}", builds[name]())
 
     return Silver(**concurrently(store.spark, {name: partial(load, name) for name in builds}))

@@ -57,10 +57,12 @@ class StagedLoader:
         }
         concurrently(self.received.spark, writes)
 
-    def report(self) -> DataFrame:
-        """Per file: when it was first staged, and how many of its records were loaded and rejected."""
-        files = self.received.read().groupBy("file_name")
-        return files.agg(
+    def report(self) -> DataFrame | None:
+        """Per file: when it was first staged, and its loaded and rejected records. None before the first load."""
+        received = self.received.read()
+        if received is None:
+            return None
+        return received.groupBy("file_name").agg(
             F.min("staged_at").alias("staged_at"),
             F.count_if(F.col("outcome") == "loaded").alias("loaded_records"),
             F.count_if(F.col("outcome") == "rejected").alias("rejected_records"),

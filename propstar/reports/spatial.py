@@ -50,7 +50,7 @@ def map_grid_prices(properties: DataFrame, export: DataFrame, cells_per_degree:
 def nearest_comparables(properties: DataFrame, count: int = 5, max_metres: int = 2_000) -> DataFrame:
     """Each listing's nearest listings with as many bedrooms, and the ratio of its rate to theirs."""
     listings = with_usable_rate(properties).where((F.col("bedrooms") >= 1) & has_valid_coordinates())
-    pairs = nearest(listings, listings, ["bedrooms"], count, max_metres, exclude_self=True)
+    pairs = nearest(listings, listings, "bedrooms", count, max_metres, exclude_self=True)
     rates = listings.select("id", "rate")
     rated = pairs.join(rates, "id").join(rates.toDF("target_id", "target_rate"), "target_id")
     return rated.selectExpr(
@@ -66,7 +66,7 @@ def match_history_to_listings(export: DataFrame, properties: DataFrame, max_metr
         return named.where(F.isnotnull("id") & (F.col("builder") != "") & has_valid_coordinates())
 
     offers = by_builder(export, "property_id", "builder_name")
-    matches = nearest(offers, by_builder(properties, "id", "seller_name"), ["builder"], 1, max_metres)
+    matches = nearest(offers, by_builder(properties, "id", "seller_name"), "builder", 1, max_metres)
     return matches.selectExpr("id AS property_id", "target_id AS id", "distance_m")
 
 
@@ -77,7 +77,7 @@ def duplicate_project_groups(properties: DataFrame, max_metres: int = 200) -> Da
     same_brochure = attach(with_brochure, first_users, ["brochure_url"]).select("id", "first_id")
 
     named = properties.withColumn("name", letters_and_digits("name")).where("name != ''")
-    same_spot = proximity_links(named.where(has_valid_coordinates()), ["name"], max_metres)
+    same_spot = proximity_links(named.where(has_valid_coordinates()), "name", max_metres)
 
     groups = label_components(properties.select("id"), "id", same_brochure.union(same_spot))
     return groups.toDF("id", "group_id", "group_size")

@@ -1,6 +1,6 @@
 """JSON, CSV and Parquet files on any file system that Spark can reach."""
 
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,19 +9,11 @@ from pyspark.sql.types import StructType
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-class FileInfo(NamedTuple):
-    """A file's full path, its size in bytes and when it was last written, in epoch milliseconds."""
-
-    path: str
-    size: int
-    modified: int
-
-
-def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """What a glob pattern matches, by path."""
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
-    return sorted(FileInfo(item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in matches)
+    return [match.getPath().toString() for match in matches]
 
 
 def read_json(spark: SparkSession, path: str, schema: str | StructType, arrays: bool = False) -> DataFrame:

@@ -4,6 +4,8 @@ Every write goes to a subfolder of its own and counts only once Spark has put it
 that stops midway is therefore invisible, and one that finished is never repeated. Each table has one writer at a time.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propstar.sources.files import find_files
@@ -18,11 +20,13 @@ class _Subfolders:
         self.spark, self.path = spark, path
 
     def _folder(self, label: int | str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", str(label)):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         return f"{self.path}/{self.prefix}={label}"
 
-    def _finished(self, label: int | str = "*") -> list[str]:
-        markers = find_files(self.spark, f"{self._folder(label)}/_SUCCESS")
-        return [marker.path.split("/")[-2].removeprefix(f"{self.prefix}=") for marker in markers]
+    def _finished(self) -> list[str]:
+        markers = find_files(self.spark, f"{self.path}/{self.prefix}=*/_SUCCESS")
+        return [marker.split("/")[-2].removeprefix(f"{self.prefix}=") for marker in markers]
 
     def _write_once(self, df: DataFrame, label: int | str) -> None:
         if not self.has(label):
@@ -31,7 +35,7 @@ class _Subfolders:
 
     def has(self, label: int | str) -> bool:
         """Whether the write with this label has finished."""
-        return bool(self._finished(label))
+        return bool(find_files(self.spark, f"{self._folder(label)}/_SUCCESS"))
 
 
 class AppendTable(_Subfolders):

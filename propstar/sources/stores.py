@@ -1,6 +1,6 @@
 """Places that hold a set of named tables. Writing a table replaces it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
@@ -24,7 +24,7 @@ class Store(Protocol):
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One folder per table under ``root``."""
+    """One folder per table, ``<root>/<name>.<format>``. Input tables are laid out the same way."""
 
     spark: SparkSession
     root: str
@@ -32,10 +32,10 @@ class FolderStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, name: str, df: DataFrame) -> None:
-        df.write.save(f"{self.root}/{name}", self.format, "overwrite", **self.options)
+        df.write.save(f"{self.root}/{name}.{self.format}", self.format, "overwrite", **self.options)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.root}/{name}", self.format, **self.options)
+        return self.spark.read.load(f"{self.root}/{name}.{self.format}", self.format, **self.options)
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,3 @@ def save(store: Store, name: str, df: DataFrame) -> DataFrame:
 def save_all(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace several tables side by side and return them as stored."""
     return concurrently(store.spark, {name: partial(save, store, name, df) for name, df in tables.items()})
-
-
-def read_all(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several stored tables by name."""
-    return concurrently(store.spark, {name: partial(store.read, name) for name in names})

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each keeps its tables and its checkpoint under one folder and resumes from there."""
+"""Structured Streaming jobs.
+
+Each keeps its tables and its checkpoint under one folder. ``start`` begins or resumes from there, and ``read`` gives
+the result so far, or None before the first batch.
+"""

@@ -41,8 +41,10 @@ class BronzeFeed:
         rows = {**bronze._asdict(), "quarantine": rejected}
         concurrently(batch.sparkSession, {name: partial(self.tables[name].append, rows[name], batch_id) for name in rows})
 
-    def read(self) -> DataFrame:
+    def read(self) -> DataFrame | None:
         """Per delivered file: its accepted and rejected documents, and the tags and places they brought."""
+        if not all(table.loads() for table in self.tables.values()):
+            return None
         counted = {
             "property_rows": "properties",
             "rejected_rows": "quarantine",
@@ -63,7 +65,7 @@ class StagedHistoryFeed:
         """Start or resume the stream."""
         return start_batches(records, self.root, lambda batch, _: self.loader.load(batch, self.pattern), interval)
 
-    def read(self) -> DataFrame:
+    def read(self) -> DataFrame | None:
         """The load report, with one row per file."""
         return self.loader.report()
 
@@ -71,20 +73,25 @@ class StagedHistoryFeed:
 class BuilderKeys:
     """Gives a stream of silver listings their builder keys, adding unseen builders to the dimension under ``root``.
 
-    The dimension starts as ``known_builders``. It gains one member per name, ignoring case and outer spaces.
+    The dimension gains one member per name, ignoring case and outer spaces.
     """
 
     COLUMNS = ("id", "seller_name", "seller_type", "seller_phone", "seller_is_paid")
     _STARTING_LOAD = -1
 
-    def __init__(self, spark: SparkSession, root: str, known_builders: DataFrame):
-        self.root, self.known_builders = root, known_builders
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
         self.dimension = AppendTable(spark, f"{root}/{BUILDER.name}")
         self.listings = AppendTable(spark, f"{root}/listings")
 
+    def adopt(self, known_builders: DataFrame) -> None:
+        """Let the dimension start as a copy of an earlier one, with its keys. Later calls change nothing."""
+        if self.dimension.loads() and not self.dimension.has(self._STARTING_LOAD):
+            raise ValueError("The stream has given out keys already, which the known builders' keys could clash with.")
+        self.dimension.append(BUILDER.conform(known_builders), self._STARTING_LOAD)
+
     def start(self, listings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        self.dimension.append(BUILDER.conform(self.known_builders), self._STARTING_LOAD)
         return start_batches(listings.select(*self.COLUMNS), self.root, self._append, interval)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,12 +110,11 @@ class BuilderKeys:
         self.listings.append(keyed, batch_id)
 
     def _unseen_builders(self, batch: DataFrame) -> DataFrame:
-        stored, sellers = (
-            table.withColumn("name", match_key("builder_name")) for table in (self.dimension.read(), builder_members(batch))
-        )
-        unseen = new_members(first_per_key(sellers, ["name"], BUILDER.identity), stored, ["name"])
+        stored, name = self.dimension.read(), match_key("builder_name")
+        sellers = first_per_key(builder_members(batch).withColumn("name", name), ["name"], BUILDER.identity)
+        unseen = sellers if stored is None else new_members(sellers, stored.withColumn("name", name), ["name"])
         return BUILDER.conform(assign_keys(unseen, BUILDER.key, ["name"], after=last_key(stored, BUILDER.key)))
 
-    def read(self) -> DataFrame:
+    def read(self) -> DataFrame | None:
         """The keyed listings."""
-        return self.listings.read().drop("load")
+        return self.listings.read().drop("load") if self.listings.loads() else None

@@ -2,12 +2,17 @@
 
 import math
 import os
+from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from propstar import schemas
 from propstar.sources.tables import INPUT_SCHEMAS
@@ -18,9 +23,31 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def table(spark: SparkSession, schema: str, *rows: dict) -> DataFrame:
-    """A table of the schema. Fields that a row leaves out are null, at every depth."""
-    return spark.createDataFrame(list(rows), schemas.parsed(schema))
+def _arrow_table(schema: str, records: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schemas.parsed(schema)))
+
+
+def table(spark: SparkSession, schema: str, *records: dict) -> DataFrame:
+    """A table of the schema. Fields that a record leaves out are null, at every depth."""
+    return spark.createDataFrame(_arrow_table(schema, records), schemas.parsed(schema))
+
+
+def tuples(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A table of the schema, with the values in the order of its columns."""
+    return table(spark, schema, *(dict(zip(schemas.parsed(schema).names, row, strict=True)) for row in values))
+
+
+def write_parquet(path: Path, schema: str, records: Iterable[dict]) -> None:
+    """Write the records as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(schema, records), path)
+
+
+def write_inputs(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
+    """Write input tables by name, and return their folder."""
+    for name, records in tables.items():
+        write_parquet(folder / f"{name}.parquet", INPUT_SCHEMAS[name], records)
+    return str(folder)
 
 
 def utc(*parts: int) -> datetime:
@@ -94,6 +121,15 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a run early."""
+
+
+def stopping(owner: object, name: str):
+    """A block within which calling that function or method stops the run."""
+    return mock.patch.object(owner, name, side_effect=Stopped)
+
+
 # Small tables then run the way large ones do: in many partitions, and with no join turned into a broadcast.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
