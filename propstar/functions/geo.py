@@ -28,8 +28,9 @@ def arc_metres(squared_chord: Column) -> Column:
 
 def distance_metres(start: tuple[ColumnOrName, ColumnOrName], end: tuple[ColumnOrName, ColumnOrName]) -> Column:
     """The great-circle distance between two (latitude, longitude) points."""
-    gaps = [here - there for here, there in zip(cartesian(*start), cartesian(*end), strict=True)]
-    return arc_metres(sum(gap * gap for gap in gaps))
+    (north, east), (other_north, other_east) = (map(F.radians, point) for point in (start, end))
+    across = F.cos(north) * F.cos(other_north) * F.sin((east - other_east) / 2) ** 2
+    return arc_metres((F.sin((north - other_north) / 2) ** 2 + across) * (2 * EARTH_RADIUS_M) ** 2)
 
 
 def grid_cell(cells_per_degree: int | Column) -> dict[str, Column]:

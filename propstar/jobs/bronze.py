@@ -32,7 +32,8 @@ def read_listing_feed(spark: SparkSession, data_dir: str, output: str | None = N
         "seller_name",
         F.array_size("near_by_places").alias("places"),
     )
-    return outline.unionByName(stored["quarantine"].selectExpr("feed_id", "false AS accepted"), allowMissingColumns=True)
+    set_aside = stored["quarantine"].selectExpr("feed_id", "false AS accepted")
+    return outline.unionByName(set_aside, allowMissingColumns=True)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ SELECT feed_id, document IS NOT NULL AS accepted,
        {t.number("json_extract_string(document, '$.coords[0]')")} AS latitude,
        {t.number("json_extract_string(document, '$.min_price')")} AS min_price,
        {t.json_flag("document", "$.is_active_property")} AS is_active_property,
-       coalesce({t.json_text("document", "$.seller.name")}, {t.json_text("document", "$.seller[0].name")}) AS seller_name,
+       coalesce({t.json_text("document", "$.seller.name")}, {t.json_text("document", "$.seller[0].name")})
+           AS seller_name,
        CASE WHEN json_type(document, '$.near_by_places') = 'ARRAY'
             THEN json_array_length(document, '$.near_by_places')::INT END AS places
 FROM {t.FEED_DOCUMENTS}

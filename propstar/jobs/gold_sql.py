@@ -132,7 +132,8 @@ DIMENSION_SIZES = " UNION ALL ".join(
 
 # All columns but listing_key, whose values depend on how the fact is partitioned.
 LISTING_MEASURES = f"""
-SELECT {t.day_key(f"coalesce({t.POSTED_DAY}, {t.AS_OF})")} AS date_key, id AS property_id, url AS listing_url, image_url,
+SELECT {t.day_key(f"coalesce({t.POSTED_DAY}, {t.AS_OF})")} AS date_key,
+       id AS property_id, url AS listing_url, image_url,
        name AS property_name, coalesce(currency, 'INR') AS currency,
        is_active_property IS NOT FALSE AS is_active_property, is_most_contacted IS TRUE AS is_most_contacted,
        {t.decimal("min_price", 15)} AS min_price, {t.decimal("max_price", 15)} AS max_price,

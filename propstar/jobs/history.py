@@ -37,7 +37,7 @@ def rehearse_bulk_load(spark: SparkSession, data_dir: str, pattern: str = ".*")
     records, loader = read_input(spark, data_dir, "staged_history"), StagedLoader(spark, scratch_path(spark, "history"))
     loader.load(records, pattern)
     loader.load(records, pattern)
-    return loader.history.read().drop("load")
+    return loader.history.read().drop("staged_at", "load")
 
 
 def history_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

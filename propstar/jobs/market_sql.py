@@ -66,7 +66,8 @@ FROM offers JOIN silver_properties USING (id) GROUP BY 1, 2, 3
 
 BUILDER_MARKET_SHARES = f"""
 SELECT city, {t.name_key("seller_name")} AS builder, count(*) AS listings, count(DISTINCT locality) AS localities,
-       count(*) FILTER (is_rera_approved) AS approved_listings, count(*) / sum(count(*)) OVER (PARTITION BY city) AS share,
+       count(*) FILTER (is_rera_approved) AS approved_listings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share,
        rank() OVER (PARTITION BY city ORDER BY count(*) DESC)::INT AS city_rank
 FROM silver_properties LEFT JOIN silver_status USING (id)
 WHERE city IS NOT NULL AND seller_name IS NOT NULL GROUP BY 1, 2
@@ -138,7 +139,8 @@ WITH changes AS (
     FROM raw_listings WHERE id IS NOT NULL AND scraped_at IS NOT NULL AND isfinite(min_price) AND min_price > 0),
 versions AS (
     SELECT id, version, min_price, timezone('UTC', min(scraped_at)) AS valid_from, count(*) AS records
-    FROM (SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY scraped_at, record_id)::INT AS version FROM changes)
+    FROM (SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY scraped_at, record_id)::INT AS version
+          FROM changes)
     GROUP BY ALL)
 SELECT id, version, min_price, valid_from, lead(valid_from) OVER listing AS valid_to, records,
        min_price / lag(min_price) OVER listing AS price_ratio

@@ -32,7 +32,8 @@ def parse_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's price range with single prices and shared units recovered, and which repair it took."""
-    repaired = read_input(spark, data_dir, "raw_listings").select("record_id", *repaired_amount_range("price_display_value"))
+    raw = read_input(spark, data_dir, "raw_listings")
+    repaired = raw.select("record_id", *repaired_amount_range("price_display_value"))
     return repaired.toDF("record_id", *silver.PRICE_BOUNDS, "repair")
 
 
@@ -118,7 +119,8 @@ def clean_amenity_flags(spark: SparkSession, data_dir: str, output: str | None =
 
 def clean_nearby_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the silver table of the places near each listing."""
-    return save(folder_or_scratch(spark, output), "silver_nearby_places", silver.clean_places(_bronze(spark, data_dir).places))
+    places = silver.clean_places(_bronze(spark, data_dir).places)
+    return save(folder_or_scratch(spark, output), "silver_nearby_places", places)
 
 
 def pivot_all_amenities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ FROM (SELECT *, string_split(regexp_replace({t.feature("Sizes")}, 'sq\.ft\.?', '
 
 LISTING_DATES = f"""
 SELECT record_id, {t.POSTED_AT} AS posted_at,
-       (CASE WHEN promised IS NULL THEN posted_at ELSE {t.exact_time("promised", "%b, %Y")} END)::DATE AS possession_date
+       if(promised IS NULL, posted_at, {t.exact_time("promised", "%b, %Y")})::DATE AS possession_date
 FROM (SELECT *, {t.tidy(t.feature("Possession Starts"))} AS promised FROM raw_listings)
 """
 
@@ -100,12 +100,13 @@ FROM {t.LATEST_RECORDS} WHERE {t.IS_PRICED} AND {t.IS_LOCATED}
 
 def _lakhs(piece: str) -> str:
     crores, lakhs = (t.number(t.strip(f"replace({piece}, '{unit}', '')")) for unit in ("Cr", "L"))
-    return f"(CASE WHEN contains({piece}, 'Cr') THEN 100 * {crores} WHEN contains({piece}, 'L') THEN {lakhs} END)::FLOAT"
+    return f"if(contains({piece}, 'Cr'), 100 * {crores}, if(contains({piece}, 'L'), {lakhs}, NULL))::FLOAT"
 
 
 UNIT_TYPES = f"""
 WITH split AS (
-    SELECT id, string_split(label, '_') AS tokens, list_position(tokens, 'bhk') AS bhk, string_split(range, '-') AS ends,
+    SELECT id, string_split(range, '-') AS ends,
+           string_split(label, '_') AS tokens, list_position(tokens, 'bhk') AS bhk,
            CASE WHEN bhk = len(tokens) THEN ['unknown'] WHEN bhk > 0 THEN tokens[bhk + 1:]
                 WHEN tokens[1] = 'studio' AND len(tokens) > 1 THEN tokens[2:] ELSE tokens END AS words
     FROM (SELECT DISTINCT * FROM {t.CONFIGURATION_ENTRIES}))
@@ -118,7 +119,8 @@ FROM split
 """
 
 STATUS_FLAGS = """
-SELECT id, list_contains(tags, 'RERA Approved') AS is_rera_approved, list_contains(tags, 'New Booking') AS is_new_booking,
+SELECT id, list_contains(tags, 'RERA Approved') AS is_rera_approved,
+       list_contains(tags, 'New Booking') AS is_new_booking,
        list_contains(tags, 'Under Construction') AS is_under_construction,
        list_contains(tags, 'Ready to Move') AS is_ready_to_move, list_contains(tags, 'Project') AS has_project_tag
 FROM (SELECT id, list(trim(tag, ' ')) AS tags FROM (SELECT id, unnest(property_tags) AS tag FROM raw_listings)

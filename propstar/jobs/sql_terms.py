@@ -14,7 +14,8 @@ STATUS_NAME = (
 AMENITY_SCORE = "(has_gated_community::INT + has_gym::INT + has_lift::INT + has_parking::INT + has_pool::INT)"
 
 RATED_IN_PLACE = f"""(
-    SELECT *, {RATE} AS rate FROM silver_properties WHERE {USABLE_RATE} AND city IS NOT NULL AND locality IS NOT NULL)"""
+    SELECT *, {RATE} AS rate FROM silver_properties
+    WHERE {USABLE_RATE} AND city IS NOT NULL AND locality IS NOT NULL)"""
 
 LATEST_RECORDS = """(
     SELECT * FROM raw_listings
@@ -135,7 +136,7 @@ IS_PRICED = f"{price_bound(1)} <= {price_bound(2)}"
 IS_LOCATED = f"id IS NOT NULL AND {number('coords[1]')} IS NOT NULL AND {number('coords[2]')} IS NOT NULL"
 
 FEED_DOCUMENTS = """(
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS document
+    SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS document
     FROM listing_feed)"""
 
 CSV_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'

@@ -71,14 +71,16 @@ def locality_adjusted_price_index(properties: DataFrame) -> DataFrame:
 
     def deviations(values: Column) -> np.ndarray:
         """Per quarter, the sum over its listings of the cell's value less the locality's mean value."""
-        mean = "aggregate(cells, 0D, (s, c) -> s + c.listings * c.value) / aggregate(cells, 0L, (n, c) -> n + c.listings)"
+        mean = """aggregate(cells, 0D, (total, cell) -> total + cell.listings * cell.value)
+                  / aggregate(cells, 0L, (total, cell) -> total + cell.listings)"""
         centred = timelines.select(values.alias("cells")).withColumn("mean", F.expr(mean))
         sums = centred.select("mean", F.inline("cells")).groupBy(F.unix_date("quarter"))
         found = dict(sums.agg(F.expr("sum(listings * (value - mean))")).collect())
         return np.array([found[day] for day in sizes])
 
     def multiply(vector: np.ndarray) -> np.ndarray:
-        return deviations(F.transform("cells", lambda cell: cell.withField("value", by_quarter(vector, cell["quarter"]))))
+        valued = F.transform("cells", lambda cell: cell.withField("value", by_quarter(vector, cell["quarter"])))
+        return deviations(valued)
 
     weights = np.array(list(sizes.values()), dtype=float)
     base = int(weights.argmax())

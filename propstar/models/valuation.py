@@ -50,7 +50,8 @@ def predict_listing_rate(silver: Silver, cutoff: date = TRAINING_CUTOFF) -> Data
     """Learn from the rated listings posted before ``cutoff``, and give all others a ``predicted_rate``."""
     listings, features = _features(silver, cutoff)
     rate = positive("avg_price_per_sqft")
-    columns = {"builder": match_key("seller_name"), "actual_rate": rate, "label": F.when(posted_before(cutoff), F.log(rate))}
+    label = F.when(posted_before(cutoff), F.log(rate))
+    columns = {"builder": match_key("seller_name"), "actual_rate": rate, "label": label}
     rows = materialize(listings.withColumns(columns).select("id", "city", "locality", *columns, *features), "features")
 
     quantiles = rows.approxQuantile("label", [_TAIL, 0.5, 1 - _TAIL], _TAIL / 20)

@@ -37,16 +37,17 @@ def conform(df: DataFrame, schema: str, defaults: Mapping[str, object] | None =
     """
     present = set(df.columns)
     lacking = {name: F.lit(value) for name, value in (defaults or {}).items() if name not in present}
-    casts = (f"try_cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in parsed(schema))
+    casts = (f"try_cast(`{to.name}` AS {to.dataType.simpleString()}) AS `{to.name}`" for to in parsed(schema))
     return df.withColumns(lacking).selectExpr(*casts)
 
 
-def with_costly_column(df: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, even if later filters use it.
+def evaluated_once(df: DataFrame, *columns: str) -> DataFrame:
+    """The same table, but the costly ``columns`` are computed once per row even if later filters use them.
 
     Spark copies an ordinary column's expression into every filter it pushes down. It doesn't do so for a generator.
     """
-    return df.withColumn(name, F.explode(F.array(expression)))
+    others = [name for name in df.columns if name not in columns]
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def parse_json(df: DataFrame, source: str, target: str) -> DataFrame:

@@ -32,8 +32,18 @@ def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
 
 
 def new_members(candidates: DataFrame, known: DataFrame | None, on: Sequence[str]) -> DataFrame:
-    """The candidates that equal no known row in the given columns."""
-    return candidates if known is None else attach(candidates, known.select(*on).distinct(), on, "left_anti")
+    """Those of the distinct candidates that equal no known row in the given columns. Null equals null."""
+    if known is None:
+        return candidates
+    if set(on) == set(candidates.columns):
+        # Spark runs this as one aggregation over both tables, which saves a shuffle of the known rows.
+        return candidates.exceptAll(known.select(*candidates.columns))
+    return attach(candidates, known.select(*on).distinct(), on, "left_anti")
+
+
+def within_range_of(stored: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the arrivals' least and greatest value. A Parquet scan skips the files of all others."""
+    return stored.where(F.col(column).between(*arrivals.agg(F.min(column), F.max(column)).first()))
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:

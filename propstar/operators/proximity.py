@@ -67,7 +67,9 @@ def nearest(
 
     search = _Search(from_points, to_points, max_metres, max_metres + 1, max(_SMALL_CELL, needed), budget, prune)
     close = search.close_points()
-    return top_per_key(close.where("id != target_id") if exclude_self else close, ["id"], ["distance_m", "target_id"], count)
+    if exclude_self:
+        close = close.where("id != target_id")
+    return top_per_key(close, ["id"], ["distance_m", "target_id"], count)
 
 
 def proximity_links(points: DataFrame, on: str, max_metres: int, budget: int = COMPARISON_BUDGET) -> DataFrame:

@@ -135,7 +135,8 @@ def property_type_members(spark: SparkSession) -> DataFrame:
 def configuration_members(configurations: DataFrame) -> DataFrame:
     """The unit sizes and categories on offer."""
     complete = require_columns(configurations, *CONFIGURATION.identity)
-    return complete.select(F.trim("config_type"), title_case("config_category")).toDF(*CONFIGURATION.identity).distinct()
+    tidied = complete.select(F.trim("config_type"), title_case("config_category"))
+    return tidied.toDF(*CONFIGURATION.identity).distinct()
 
 
 def builder_members(properties: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from propstar import schemas
 from propstar.functions.json_values import (
@@ -13,7 +13,7 @@ from propstar.functions.json_values import (
     read_leaves,
     skeleton,
 )
-from propstar.operators.columns import parse_json, with_costly_column
+from propstar.operators.columns import evaluated_once, parse_json
 from propstar.runtime import checkpoint
 from propstar.sources.files import read_json
 
@@ -42,10 +42,15 @@ def read_documents(spark: SparkSession, path: str, arrays: bool = False) -> Data
     return typed.withColumn("record_id", F.coalesce("record_id", F.xxhash64(*declared.names)))
 
 
+def _payload_objects(feed: DataFrame, shape: DataType | str) -> DataFrame:
+    """Add ``document``: the payload in the given shape if it is exactly one JSON object, else null."""
+    parsed = parse_json(feed, "payload", "document")
+    return evaluated_once(parsed.withColumn("document", F.col("document").try_cast(shape)), "document")
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add ``accepted``, whether ``payload`` is exactly one JSON object, and the fields of that document."""
-    shape = skeleton(schemas.parsed(schemas.DOCUMENT))
-    documents = with_costly_column(parse_json(feed, "payload", "json"), "document", F.col("json").try_cast(shape))
+    documents = _payload_objects(feed, skeleton(schemas.parsed(schemas.DOCUMENT)))
     return documents.select(*feed.columns, F.isnotnull("document").alias("accepted"), *_typed_fields(F.col("document")))
 
 
@@ -57,9 +62,8 @@ def split_feed(parsed_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Per top-level field and JSON type: how many documents have it, their share, and when it was delivered."""
-    as_object = F.col("json").try_cast("map<string, variant>")
-    objects = with_costly_column(parse_json(feed, "payload", "json"), "fields", as_object).where("fields IS NOT NULL")
-    types = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
+    objects = _payload_objects(feed, "map<string, variant>").where("document IS NOT NULL")
+    types = F.map_entries(F.transform_values("document", lambda _, value: json_type(value)))
     # Every document also gives one null entry, so that the same pass counts the documents.
     entries = objects.select("delivered_at", F.inline(F.array_append(types, F.lit(None))).alias("field", "json_type"))
     seen = checkpoint(

@@ -43,9 +43,6 @@ _PATHS = {
 # Flat fields that are the description of a feature, by its label.
 _FEATURES = {"avg_price_per_sqft": "Avg. Price", "possession_date": "Possession Starts", "size_range": "Sizes"}
 
-# The fields of a nearby place, by their name in the document.
-_PLACE_FIELDS = {"type": "establishmentType", "name": "name", "distance_km": "distance", "travel_time_min": "duration"}
-
 _LANDED_NAME = "listings"
 
 
@@ -78,10 +75,7 @@ def with_media(documents: DataFrame) -> DataFrame:
 
 def flatten(documents: DataFrame, site: Site = DEFAULT_SITE, keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """One flat listing per document, after the ``keep`` columns. Nothing is trimmed, parsed or deduplicated."""
-    places = F.transform(
-        or_empty("near_by_places"),
-        lambda place: F.struct(*(place[source].alias(name) for name, source in _PLACE_FIELDS.items())),
-    )
+    declared = schemas.parsed(schemas.FLAT_LISTING)
     fields = {
         **{name: F.expr(path) for name, path in _PATHS.items()},
         **{name: first_description("features", label) for name, label in _FEATURES.items()},
@@ -92,9 +86,10 @@ def flatten(documents: DataFrame, site: Site = DEFAULT_SITE, keep: Sequence[str]
         "configurations": entries_to_map("details.config.propertyConfig", "label", "range", "string"),
         "amenities": entries_to_map("details.amenities", "type", "data", "array<string>"),
         "tags": F.struct(or_empty("property_tags").alias("all")),
-        "nearby_places": places,
+        # A cast renames a struct's fields by position.
+        "nearby_places": or_empty("near_by_places").cast(declared["nearby_places"].dataType),
     }
-    return with_seller(documents).withColumns(fields).select(*keep, *schemas.parsed(schemas.FLAT_LISTING).names)
+    return with_seller(documents).withColumns(fields).select(*keep, *declared.names)
 
 
 def land(flat: DataFrame, root: str) -> str:

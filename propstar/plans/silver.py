@@ -14,7 +14,7 @@ from propstar.functions.labels import split_config_label
 from propstar.functions.numbers import first_number, parse_number, parse_truncated, size_range
 from propstar.functions.prices import amount, amount_range, lakh_range, rate, repaired_amount_range
 from propstar.functions.text import strip_html, title_case
-from propstar.operators.columns import apply_to, conform, fill_constants, trim_strings
+from propstar.operators.columns import apply_to, conform, evaluated_once, fill_constants, trim_strings
 from propstar.operators.flags import flags_from_values
 from propstar.operators.impute import impute_by_type, impute_medians, impute_range
 from propstar.operators.quality import row_funnel
@@ -43,7 +43,8 @@ AMENITY_NAMES = {
 MEDIAN_FILLED = ("avg_price_per_sqft", "property_price", "min_size", "max_size")
 PRICE_BOUNDS = ("min_price_val", "max_price_val")
 
-_REQUIRED = ("id", "latitude", "longitude")
+_COORDINATES = ("latitude", "longitude")
+_REQUIRED = ("id", *_COORDINATES)
 _TITLE_CASED = ("city", "locality", "region", "state", "seller_name", "seller_type")
 _EMPTY_IF_MISSING = dict.fromkeys(("brochure_url", "image_url", "description_clean"), "")
 
@@ -91,7 +92,8 @@ def parse_prices(listings: DataFrame, repair: bool = False) -> DataFrame:
 def parse_sizes(listings: DataFrame) -> DataFrame:
     """Add the area and the size range as numbers. No unit is converted."""
     low, high = size_range("size_range")
-    return listings.withColumns({"property_area_sqft": first_number("property_area"), "min_size": low, "max_size": high})
+    area = first_number("property_area")
+    return listings.withColumns({"property_area_sqft": area, "min_size": low, "max_size": high})
 
 
 def parse_dates(listings: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def parse_dates(listings: DataFrame) -> DataFrame:
 
 def parse_coordinates(listings: DataFrame) -> DataFrame:
     """Type latitude and longitude."""
-    return apply_to(listings, ("latitude", "longitude"), parse_number)
+    return apply_to(listings, _COORDINATES, parse_number)
 
 
 def parse_rooms(listings: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def tidy_text(listings: DataFrame) -> DataFrame:
 
 def _located_listings(bronze_properties: DataFrame, repair_prices: bool) -> DataFrame:
     """Each listing's latest record in the silver schema, if it has coordinates. No older record stands in."""
-    listings = parse_prices(latest_records(bronze_properties), repair_prices)
-    for step in (parse_sizes, parse_dates, parse_coordinates, parse_rooms, tidy_text):
+    listings = parse_coordinates(parse_prices(latest_records(bronze_properties), repair_prices))
+    listings = evaluated_once(listings, *PRICE_BOUNDS, *_COORDINATES)
+    for step in (parse_sizes, parse_dates, parse_rooms, tidy_text):
         listings = step(listings)
     return conform(require_columns(listings, *_REQUIRED), schemas.SILVER_PROPERTIES)
 
@@ -138,7 +141,7 @@ def fill_gaps(properties: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Fill the gaps of silver listings by column type. Coordinates are never made up."""
     dated = properties.withColumn("posted_date", F.coalesce("posted_date", start_of_day(as_of)))
     dated = dated.withColumn("possession_date", F.coalesce("possession_date", utc_day("posted_date")))
-    return impute_by_type(dated, exclude=("latitude", "longitude"))
+    return impute_by_type(dated, exclude=_COORDINATES)
 
 
 def clean_properties_leniently(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from propstar import schemas
 from propstar.functions.csv_records import is_record, split_record, unquote
+from propstar.operators.joins import attach
+from propstar.operators.rows import union_all
 from propstar.plans.history import type_staged_fields
-from propstar.runtime import concurrently
+from propstar.runtime import checkpoint, concurrently
 from propstar.sources.loads import AppendTable
 
 _POSITION = ["file_name", "record_no"]
@@ -16,54 +18,53 @@ _HEADER_NO = 1
 
 
 class StagedLoader:
-    """The tables under ``root`` that staged records end up in. A record is known by its file and position.
+    """The tables under ``root`` that staged records end up in: ``history``, ``quarantine`` or ``headers``.
 
-    Each load first notes its unseen records in ``received`` and then derives ``history`` and ``quarantine`` from
-    that. A load that stopped in between is completed by the next one.
+    A record is known by its file and position, and is new until one of the three holds it. A load that stopped after
+    writing only some of them is therefore completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.received = AppendTable(spark, f"{root}/received")
-        self.history = AppendTable(spark, f"{root}/history")
-        self.quarantine = AppendTable(spark, f"{root}/quarantine")
+        self._tables = {name: AppendTable(spark, f"{root}/{name}") for name in ("history", "quarantine", "headers")}
+        self.history, self.quarantine = self._tables["history"], self._tables["quarantine"]
 
     def load(self, records: DataFrame, pattern: str = ".*") -> None:
         """Load the records not seen before, from the files whose whole name matches the regular expression."""
-        width = len(schemas.parsed(schemas.HISTORY_TABLE))
-        fresh = records.where(F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z")).dropDuplicates(_POSITION)
-        seen = self.received.read()
-        if seen is not None:
-            fresh = fresh.join(seen, _POSITION, "left_anti")
-        outcome = (
-            F.when(F.col("record_no") == _HEADER_NO, "header")
-            .when(is_record("csv_text", width), "loaded")
-            .otherwise("rejected")
-        )
-        self.received.append(fresh.withColumn("outcome", outcome), self.received.next_load())
-
-        complete = set(self.history.loads()) & set(self.quarantine.loads())
-        for load in set(self.received.loads()) - complete:
-            self._sort_out(load)
-
-    def _sort_out(self, load: str) -> None:
-        records = self.received.read_load(load)
+        matching = records.where(F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z"))
+        fresh = matching.dropDuplicates(_POSITION)
+        if (stored := self._stored_records()) is not None:
+            # Of all stored records, only those of files that came again need to be shuffled.
+            resent = attach(stored, matching.select("file_name").distinct(), ["file_name"], "left_semi")
+            fresh = fresh.join(resent, _POSITION, "left_anti")
         names = schemas.parsed(schemas.HISTORY_TABLE).names
-        split = records.where("outcome = 'loaded'").withColumn("fields", split_record("csv_text"))
-        fields = split.select(*_POSITION, *(unquote(F.get("fields", n)).alias(name) for n, name in enumerate(names)))
-        rejected = records.where("outcome = 'rejected'").drop("outcome")
-        writes = {
-            "history": partial(self.history.append, type_staged_fields(fields), load),
-            "quarantine": partial(self.quarantine.append, rejected, load),
+        fresh = checkpoint(fresh.withColumn("well_formed", is_record("csv_text", len(names))))
+
+        origin, is_header = [*_POSITION, "staged_at"], F.col("record_no") == _HEADER_NO
+        split = fresh.where(~is_header & F.col("well_formed")).withColumn("fields", split_record("csv_text"))
+        fields = (unquote(F.get("fields", index)).alias(name) for index, name in enumerate(names))
+        rows = {
+            "history": type_staged_fields(split.select(*origin, *fields)),
+            "quarantine": fresh.where(~is_header & ~F.col("well_formed")).select(*origin, "csv_text"),
+            "headers": fresh.where(is_header).select(*origin, "csv_text"),
         }
-        concurrently(self.received.spark, writes)
+        load = max(table.next_load() for table in self._tables.values())
+        writes = {name: partial(table.append, rows[name], load) for name, table in self._tables.items()}
+        concurrently(records.sparkSession, writes)
+
+    def _stored_records(self) -> DataFrame | None:
+        parts = [
+            table.read().select(*_POSITION, "staged_at", F.lit(name).alias("stored_in"))
+            for name, table in self._tables.items()
+            if table.loads()
+        ]
+        return union_all(parts) if parts else None
 
     def report(self) -> DataFrame | None:
         """Per file: when it was first staged, and its loaded and rejected records. None before the first load."""
-        received = self.received.read()
-        if received is None:
+        if (stored := self._stored_records()) is None:
             return None
-        return received.groupBy("file_name").agg(
+        return stored.groupBy("file_name").agg(
             F.min("staged_at").alias("staged_at"),
-            F.count_if(F.col("outcome") == "loaded").alias("loaded_records"),
-            F.count_if(F.col("outcome") == "rejected").alias("rejected_records"),
+            F.count_if(F.col("stored_in") == "history").alias("loaded_records"),
+            F.count_if(F.col("stored_in") == "quarantine").alias("rejected_records"),
         )

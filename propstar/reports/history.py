@@ -9,7 +9,7 @@ from propstar.defaults import EXPORT_TAKEN_AT
 from propstar.functions.dates import relative_time_pattern, resolve_relative_time
 from propstar.functions.numbers import is_positive, scrubbed_number
 from propstar.functions.text import folded
-from propstar.operators.columns import apply_to, with_costly_column
+from propstar.operators.columns import apply_to, evaluated_once
 from propstar.operators.ordering import group_median
 from propstar.operators.rows import require_columns, with_fingerprint
 from propstar.reports.common import PLACE, grouping_level, with_usable_rate
@@ -21,8 +21,9 @@ _HLL_BITS = 14
 
 def rated_offers(export: DataFrame) -> DataFrame:
     """The export's rows that have a usable ``rate``, with ``city`` and ``locality`` stripped and lower-cased."""
-    rated = with_costly_column(export, "rate", scrubbed_number("price_per_unit_area")).where(is_positive("rate"))
-    return rated.withColumns({"city": folded("city_name"), "locality": folded("locality_name")})
+    rated = evaluated_once(export.withColumn("rate", scrubbed_number("price_per_unit_area")), "rate")
+    place = {"city": folded("city_name"), "locality": folded("locality_name")}
+    return rated.where(is_positive("rate")).withColumns(place)
 
 
 def distinct_offers(export: DataFrame, *columns: str) -> DataFrame:

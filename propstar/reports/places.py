@@ -31,7 +31,8 @@ def listing_accessibility(properties: DataFrame, places: DataFrame) -> DataFrame
         F.sum(accessibility_score("place_type", "distance_km", ignore_case=True)).alias("total_score"),
         *(F.min(F.when(F.col("place_type") == kind, F.col("distance_km"))).alias(to) for to, kind in _NEAREST.items()),
     )
-    listings = checkpoint(properties.select("id", *PLACE).join(served, "id", "left").fillna(0, ["places", "total_score"]))
+    listings = properties.select("id", *PLACE).join(served, "id", "left")
+    listings = checkpoint(listings.fillna(0, ["places", "total_score"]))
     return rank_within(listings, PLACE, "total_score", "locality_rank").drop(*PLACE)
 
 
@@ -39,11 +40,13 @@ def landmark_price_profile(properties: DataFrame, places: DataFrame) -> DataFram
     """Per landmark and distance band: the listings that advertise it, their median rate and the closest of them."""
     band = first_fit(((F.col("distance_km") <= limit, name) for name, limit in _BANDS.items()), "far")
     rates = with_usable_rate(properties).select("id", "rate")
-    mentions = checkpoint(_least_distances(require_columns(places, *_LANDMARK)).join(rates, "id").withColumn("band", band))
+    distances = _least_distances(require_columns(places, *_LANDMARK))
+    mentions = checkpoint(distances.join(rates, "id").withColumn("band", band))
 
     keys = [*_LANDMARK, "band"]
     closest = mentions.groupBy(*keys).agg(F.min(F.struct("distance_km", "id"))["id"].alias("closest_id"))
-    return group_median(mentions, keys, "rate", "median_rate").withColumnRenamed("count", "listings").join(closest, keys)
+    medians = group_median(mentions, keys, "rate", "median_rate").withColumnRenamed("count", "listings")
+    return medians.join(closest, keys)
 
 
 def frequent_nearby_places(places: DataFrame, min_share: float = 0.002) -> DataFrame:

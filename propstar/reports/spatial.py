@@ -25,7 +25,8 @@ def misplaced_listings(properties: DataFrame, max_km: float = 50) -> DataFrame:
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"centre_{axis}") for axis in _POINT)
     )
     from_centre = distance_metres(_POINT, ("centre_latitude", "centre_longitude")) / 1000
-    measured = attach(properties, centres, ["city"]).withColumn("distance_km", F.when(has_valid_coordinates(), from_centre))
+    measured = attach(properties, centres, ["city"])
+    measured = measured.withColumn("distance_km", F.when(has_valid_coordinates(), from_centre))
     reason = F.when(F.col("distance_km") > max_km, "far").when(has_valid_coordinates(), None).otherwise("invalid")
     return measured.select("id", "city", reason.alias("reason"), "distance_km").where("reason IS NOT NULL")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location, for the few things that Spark's own API can't do."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -57,10 +64,12 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     Unlike after a checkpoint, later scans prune columns and the planner knows the real size, so it broadcasts the
-    table exactly when that size is under the session's threshold.
+    table exactly when that size is under the session's threshold. The table is removed when the application ends.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, mode="errorifexists")
+    file_system, made_here = hadoop_path(df.sparkSession, path)
+    file_system.deleteOnExit(made_here)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,15 +5,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from propstar.runtime import hadoop_path
+
 # RFC 4180: a quote inside a field is doubled, and padding belongs to the value.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
-    return [match.getPath().toString() for match in matches]
+    file_system, location = hadoop_path(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
 def read_json(spark: SparkSession, path: str, schema: str | StructType, arrays: bool = False) -> DataFrame:

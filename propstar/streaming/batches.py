@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propstar.operators.columns import apply_to
-from propstar.operators.joins import attach
+from propstar.operators.joins import attach, within_range_of
 from propstar.operators.rows import union_all
 from propstar.runtime import checkpoint
 from propstar.sources.loads import AppendTable, VersionedTable
@@ -35,7 +35,7 @@ class RunningTotals:
     and the totals lose the old and gain the new contribution of just the entities that the batch touches.
 
     Attributes:
-        entity: The columns, never null, that identify an entity.
+        entity: The columns, never null, that identify an entity. The log is scanned by a range of the first.
         groups: The columns that totals are kept by.
         reduce: Records to the states of their entities. It must also accept its own results as records.
         tally: States to ``groups`` and sums. The first sum counts rows, and a group goes when that is zero.
@@ -49,8 +49,9 @@ class RunningTotals:
     def update(self, log: AppendTable, totals: VersionedTable, batch: DataFrame, batch_id: int) -> None:
         """Work one batch into the totals."""
         log.append(self.reduce(batch), batch_id)
-        arrived = log.read_load(batch_id).select(*self.entity).distinct()
-        touched = checkpoint(attach(log.read(), arrived, self.entity, "left_semi"))
+        arrived = log.read_load(batch_id).select(*self.entity)
+        logged = within_range_of(log.read(), arrived, self.entity[0])
+        touched = checkpoint(attach(logged, arrived.distinct(), self.entity, "left_semi"))
 
         after = self.tally(self.reduce(touched))
         before = self.tally(self.reduce(touched.where(F.col("load") < batch_id)))

@@ -39,7 +39,8 @@ class BronzeFeed:
         accepted, rejected = split_feed(checkpoint(batch))
         bronze = split_listings(accepted.withColumnRenamed("feed_id", "record_id"), keep=["file_name"])
         rows = {**bronze._asdict(), "quarantine": rejected}
-        concurrently(batch.sparkSession, {name: partial(self.tables[name].append, rows[name], batch_id) for name in rows})
+        writes = {name: partial(table.append, rows[name], batch_id) for name, table in self.tables.items()}
+        concurrently(batch.sparkSession, writes)
 
     def read(self) -> DataFrame | None:
         """Per delivered file: its accepted and rejected documents, and the tags and places they brought."""

@@ -20,7 +20,7 @@ def _place_name(level: str) -> Column:
 
 
 class LocalityInventory:
-    """A dashboard under ``root`` of active listings and their mean price per locality, from each one's newest scrape."""
+    """A dashboard under ``root`` of active listings and their mean price per locality, by their newest scrapes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
@@ -31,7 +31,12 @@ class LocalityInventory:
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         states = require_columns(records, "id").select(
-            "id", "scraped_at", "record_id", "is_active_property", *map(_place_name, PLACE), positive("min_price").alias("price")
+            "id",
+            "scraped_at",
+            "record_id",
+            "is_active_property",
+            *map(_place_name, PLACE),
+            positive("min_price").alias("price"),
         )
         return start_batches(states, self.root, self._update, interval)
 
@@ -51,7 +56,9 @@ class LocalityInventory:
     def _tally(states: DataFrame) -> DataFrame:
         # Prices are summed per order of magnitude, so that withdrawing an absurd one leaves no trace in the others.
         groups = states.where(is_active()).groupBy(*PLACE, F.floor(F.log10("price")).alias("magnitude"))
-        return groups.agg(F.count("*").alias("listings"), F.count("price").alias("priced"), F.sum("price").alias("price_sum"))
+        return groups.agg(
+            F.count("*").alias("listings"), F.count("price").alias("priced"), F.sum("price").alias("price_sum")
+        )
 
     def read(self) -> DataFrame | None:
         """The dashboard as of the last finished batch."""

@@ -26,7 +26,10 @@ TIME_TEXTS = (
     *("2023-02-29T10:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T10:00:00.120Z", "2024-01-01T10:00:00+05:30"),
     *("2024-1-1T10:00:00Z", "1500-03-01T00:00:00Z", "2024-01-01T10:00:00Z\n", "2024-01-01", "", None),
 )
-NUMBER_TEXTS = ("1.005", "1.501", "1.504", " 12.9 ", "-3.7", "1e2", "3000000000", "1.2 km", "NaN", "1e999", "1d", "", None)
+NUMBER_TEXTS = (
+    *("1.005", "1.501", "1.504", " 12.9 ", "-3.7", "1e2", "3000000000"),
+    *("1.2 km", "NaN", "1e999", "1d", "", None),
+)
 ROOM_TEXTS = ("2", " 3\t", "2.5", "-1.9", "+4", "2+", "2, 3", "two", "1e1", "2147483647", "2147483648", "", None)
 FEATURES = {
     "Avg. Price": ("₹7.2 K/sq.ft", "₹6 K - 8 K/sq.ft", "4,493", "-5/x", "/", "On request", None),
@@ -42,7 +45,8 @@ UNIT_LABELS = (
 UNIT_RANGES = ("76.75 L - 1.44 Cr", "85 L", "1.2 - 1.5 Cr", "₹85 L", "5 Lakh", "50 L -", "\xa02Cr-3 L-4 L", "", None)
 TAGS = (
     *("RERA Approved", " Project ", "project", "Under Construction", "Ready to Move", "New Booking\t", None),
-    *("Possession: Mar 2026", "x Possession: jAN 20271", "Possession: Q3 2027 Possession: Dec 2030", "Possession: soon"),
+    *("Possession: Mar 2026", "x Possession: jAN 20271"),
+    *("Possession: Q3 2027 Possession: Dec 2030", "Possession: soon"),
 )
 AMENITIES = ("Gym", " Gym ", "GYM", "Pool", "Lift", "Parking", "Gated Community", "S.T.P. `x`", "Café", "id", "", None)
 SELLERS = (
@@ -53,13 +57,19 @@ SELLERS = (
     *("{'name': 'x'}", '{"name": "x"}]', '{"name": "x"', '"x"', "[]", "{}", "withheld", "", None),
 )
 DESCRIPTIONS = ("<p>Big  <b>flat</b></p>", "a<br>b &amp;\xa0c", "<a\nb> <<i>\v x < y", " తెలుగు\r\n", "<>", "", None)
-MEASURE_TEXTS = ("4,890", "5,100", "7000", "100", "1,00,000", "Rs. 500", "-7", "1,200 sq.ft.", "0", ".", "none", "", None)
+MEASURE_TEXTS = (
+    *("4,890", "5,100", "7000", "100", "1,00,000", "Rs. 500", "-7"),
+    *("1,200 sq.ft.", "0", ".", "none", "", None),
+)
 RELATIVE_TIMES = (
     *("1 month ago", "2 months ago", "13 Months ago", "1 year ago", "12 days ago", "11\xa0DAYS  ago", " 5 hours ago "),
     *("90 seconds ago", "129450 minutes ago", "999 years ago", "2020 years ago", "2021 years ago", "-3 days ago"),
     *("99999999999999999999 days ago", "2 weeks ago", "a day ago", "1 day AGO", "1 day", " ", "", None),
 )
-CSV_FIELDS = ("a", " b ", "17.5", "1e3", "n/a", "NaN", '"1,200"', '"q""q"', '"x\ny"', '""', "", "2021-05-28 23:00:00.000")
+CSV_FIELDS = (
+    *("a", " b ", "17.5", "1e3", "n/a", "NaN"),
+    *('"1,200"', '"q""q"', '"x\ny"', '""', "", "2021-05-28 23:00:00.000"),
+)
 INSTANTS = (
     *(utc(2019, 12, 31, 23, 59), utc(2020, 1, 1), utc(2024, 3, 31, 23), utc(2024, 4, 1, 1), utc(2024, 12, 31, 23)),
     *(utc(2025, 1, 1), utc(2025, 4, 2), utc(2025, 8, 1), utc(2030, 1, 1), utc(1969, 12, 31, 23), None),
@@ -157,7 +167,8 @@ class _Maker:
         }
 
     def delivery(self, number: int) -> dict:
-        misshapen = (5, 1.5, "True", " 12.5 ", "[1, 2]", "NaN", True, [], [1, [2]], {"name": "x"}, [{"name": "y"}], None)
+        scalars = (5, 1.5, "True", " 12.5 ", "[1, 2]", "NaN", True)
+        misshapen = (*scalars, [], [1, [2]], {"name": "x"}, [{"name": "y"}], None)
         document = self.document() | {"min_price": 7, "max_price": 7.5}
         for field in self.random.sample([*document, "ID", "tour"], 8):
             document[field] = self.pick(misshapen)
@@ -225,7 +236,8 @@ class _Maker:
         }
 
     def configuration(self) -> dict:
-        sizes = ("2 BHK", " 2 bhk ", "2bhk", "2.5 -_BHK", "2.5 BHK", "1 BHK", "big STUDIO", "3 bhk x", "Unknown", "", None)
+        spellings = ("2 BHK", " 2 bhk ", "2bhk", "2.5 -_BHK", "2.5 BHK", "1 BHK", "big STUDIO", "3 bhk x")
+        sizes = (*spellings, "Unknown", "", None)
         categories = ("Apartment", " APARTMENT", "duplex", "Duplex ", "VILLAMENT", "Builder Floor", "Hut", "", None)
         prices = (76.7, 100.0, 100.5, 0.0, -0.0, NAN, INF, None)
         return {
@@ -239,7 +251,8 @@ class _Maker:
     def places(self, count: int) -> list[dict]:
         kinds = ("hospital", "Hospital", "school", "metro station", "Mall", "bank", "park", None)
         distances = (0.0, 1.0, 1.005, 2.0, 3.0, 5.0, 10.0, 10.01, 999.994, 999.995, -1.0, -2000.0, NAN, INF, None)
-        drawn = ((self.listing_id(170), self.pick(kinds), self.pick(("A", "B", None)), self.pick(distances)) for _ in range(count))
+        pick = self.pick
+        drawn = ((self.listing_id(170), pick(kinds), pick(("A", "B", None)), pick(distances)) for _ in range(count))
         names = ("id", "place_type", "place_name", "distance_km")
         return [dict(zip(names, place), travel_time_min=-1) for place in dict.fromkeys(drawn)]
 
@@ -254,7 +267,8 @@ class _Maker:
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     make = _Maker(seed)
-    staged = [make.staged_record(file, number) for file, size in enumerate((1, 30, 90)) for number in range(1, size + 1)]
+    sizes = (1, 30, 90)
+    staged = [make.staged_record(file, number) for file, size in enumerate(sizes) for number in range(1, size + 1)]
     return {
         "raw_listings": [make.record(number) for number in make.random.sample(range(1_000), 500)],
         "listing_feed": [make.delivery(number) for number in range(200)],

@@ -26,7 +26,8 @@ def by_id(df):
 
 
 def test_median_fills_are_within_one_percent_of_the_middle(spark, data_dir):
-    given, filled = by_id(read_input(spark, data_dir, "silver_properties")), by_id(upkeep.impute_medians(spark, data_dir))
+    given = by_id(read_input(spark, data_dir, "silver_properties"))
+    filled = by_id(upkeep.impute_medians(spark, data_dir))
     assert filled.keys() == given.keys()
     for column in MEDIAN_FILLED:
         present = {key: row[column] for key, row in given.items() if is_present(row[column])}
@@ -63,7 +64,8 @@ def test_price_bounds_come_from_the_source_they_name(spark, data_dir):
 
 
 def test_filling_by_type_changes_only_nulls(spark, data_dir):
-    given, filled = by_id(read_input(spark, data_dir, "silver_properties")), by_id(upkeep.impute_by_type(spark, data_dir))
+    given = by_id(read_input(spark, data_dir, "silver_properties"))
+    filled = by_id(upkeep.impute_by_type(spark, data_dir))
     assert filled.keys() == given.keys()
     rates = [row["avg_price_per_sqft"] for row in given.values() if is_present(row["avg_price_per_sqft"])]
     for key, result in filled.items():

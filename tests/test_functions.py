@@ -118,7 +118,7 @@ def test_cases_hold_whatever_the_session_settings(spark, function, ansi):
 
 def test_tier_floors_are_exclusive(spark):
     listings = tuples(spark, "max_price BIGINT", [(10_000_001,), (10_000_000,), (5_000_000,), (None,)])
-    assert [tier for (tier,) in listings.select(labels.price_tier()).collect()] == ["Tier 1", "Tier 2", "Tier 3", "Tier 3"]
+    assert listings.select(labels.price_tier()).collect() == [("Tier 1",), ("Tier 2",), ("Tier 3",), ("Tier 3",)]
 
 
 def test_accessibility_scores_with_and_without_regard_to_case(spark):

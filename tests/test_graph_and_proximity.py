@@ -4,8 +4,6 @@ import math
 import random
 from itertools import combinations, pairwise
 
-import pytest
-
 from propstar.operators.components import connected_components
 from propstar.operators.proximity import nearest, proximity_links
 from tests.support import assert_rows, rows, tuples
@@ -64,7 +62,8 @@ def test_components_order_text_by_code_point(spark):
 
 
 def test_nearest_within_one_table_is_exact_when_cells_are_split(spark):
-    town, stack, date_line, pole = (400, 17.4, 78.5, 0.004), (60, 17.4, 78.5, 0), (80, 5, 180, 0.002), (40, 90, 0, 0.001)
+    town, stack = (400, 17.4, 78.5, 0.004), (60, 17.4, 78.5, 0)
+    date_line, pole = (80, 5, 180, 0.002), (40, 90, 0, 0.001)
     points = scatter(1, [town, stack, date_line, pole, (60, 17.4, 78.5, 0.03)])
     table = tuples(spark, POINTS, points)
     found = nearest(table, table, "kind", 5, 500, exclude_self=True, budget=0)

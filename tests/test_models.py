@@ -105,7 +105,7 @@ def test_segments_are_compact(spark, data_dir):
     found = np.array(rows(segmented.drop("city", "locality")))
     if len(found):
         points, segments = found[:, :3] / found[:, :3].std(axis=0), found[:, 3]
-        within = sum(points[segments == segment].var(axis=0).sum() * size for segment, size in Counter(segments).items())
+        within = sum(points[segments == label].var(axis=0).sum() * size for label, size in Counter(segments).items())
         assert set(segments) <= set(range(5))
         assert within <= 0.6 * 3 * len(points)
 
@@ -113,7 +113,8 @@ def test_segments_are_compact(spark, data_dir):
 def test_price_index_is_the_least_squares_solution(spark):
     data_dir = data_folder("sf0.01")
     _, listings = run_sql(
-        f"""SELECT city || '/' || locality, date_trunc('quarter', {t.POSTED_DAY})::DATE, ln(rate) FROM {t.RATED_IN_PLACE}
+        f"""SELECT city || '/' || locality, date_trunc('quarter', {t.POSTED_DAY})::DATE, ln(rate)
+            FROM {t.RATED_IN_PLACE}
             WHERE posted_date IS NOT NULL AND rate BETWEEN 100 AND 100000""",
         data_dir,
     )
@@ -129,13 +130,14 @@ def test_price_index_is_the_least_squares_solution(spark):
 
 
 def test_price_index_follows_chains_of_localities_and_no_further(spark, empty_dir):
-    postings = [("a", 2020, 1e3), ("a", 2020, 1e3), ("a", 2021, 2e3), ("b", 2021, 5e3), ("b", 2022, 15e3), ("c", 2023, 1e3)]
+    chained = [("a", 2020, 1e3), ("a", 2020, 1e3), ("a", 2021, 2e3), ("b", 2021, 5e3), ("b", 2022, 15e3)]
+    postings = [*chained, ("c", 2023, 1e3)]
     listings = (
         {"city": "x", "locality": locality, "posted_date": utc(year, 2, 1), "avg_price_per_sqft": rate}
         for locality, year, rate in postings
     )
     assert_rows(
         price_index.locality_adjusted_price_index(table(spark, schemas.SILVER_PROPERTIES, *listings)),
-        [(date(year, 1, 1), *values) for year, *values in [(2020, 2, 1e2), (2021, 2, 2e2), (2022, 1, 6e2), (2023, 1, None)]],
+        zip([date(year, 1, 1) for year in range(2020, 2024)], [2, 2, 1, 1], [100.0, 200.0, 600.0, None]),
     )
     assert jobs.locality_adjusted_price_index(spark, empty_dir).isEmpty()

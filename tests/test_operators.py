@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from propstar.operators import columns, flags, impute, joins, ordering, quality
 from propstar.operators.rows import require_columns, with_fingerprint
@@ -73,7 +72,8 @@ def test_salted_join_equals_the_plain_left_join(spark, rows_per_shard):
 def test_lookups_take_the_lowest_key_and_never_multiply_rows(spark):
     dimension = tuples(spark, "key BIGINT, name STRING", [(7, "acme"), (3, " ACME "), (9, "unknown")])
     names = tuples(spark, "seller STRING", [("Acme",), (None,), ("acme\t",)])
-    assert_rows(joins.lookup_by_name(names, "seller", dimension, "name", "key"), [("Acme", 3), (None, 9), ("acme\t", None)])
+    found = joins.lookup_by_name(names, "seller", dimension, "name", "key")
+    assert_rows(found, [("Acme", 3), (None, 9), ("acme\t", None)])
 
     flag_sets = tuples(spark, "key BIGINT, a BOOLEAN", [(5, False), (2, False), (4, True)])
     flagged = tuples(spark, "id INT, a BOOLEAN", [(1, None), (2, True)])
@@ -100,7 +100,8 @@ def test_nan_is_a_value_to_the_null_operators(spark):
 
 
 def test_fingerprints_are_equal_exactly_for_equal_rows(spark):
-    different = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, math.nan), ("a", None, None)]
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a")]
+    different = [(*pair, number) for pair in texts for number in (0.0, math.nan, None)]
     table = tuples(spark, "a STRING, b STRING, x DOUBLE", [*different, *different, ("a", None, -0.0)])
     assert with_fingerprint(table).select("fingerprint").distinct().count() == len(different)
 
@@ -117,7 +118,8 @@ def test_pivot_keeps_values_apart_and_returns_those_it_has_no_room_for(spark):
 
 
 def test_medians_fill_nulls_and_nans_and_leave_an_empty_column_null(spark):
-    table = tuples(spark, "a DOUBLE, b DOUBLE", [(1.0, None), (2.0, math.nan), (90.0, None), (None, None), (math.nan, None)])
+    values = [(1.0, None), (2.0, math.nan), (90.0, None), (None, None), (math.nan, None)]
+    table = tuples(spark, "a DOUBLE, b DOUBLE", values)
     assert_rows(impute.impute_medians(table, ["a", "b"]), [(value, None) for value in (1.0, 2.0, 90.0, 2.0, 2.0)])
 
 
@@ -159,5 +161,9 @@ def test_every_kind_of_constraint_violation_is_counted(spark):
     }
     assert_rows(
         quality.constraint_violations(tables, declared),
-        [("parent", "primary_key", "id", 4, 3), ("parent", "not_null", "size", 4, 1), ("child", "foreign_key", "id", 4, 2)],
+        [
+            ("parent", "primary_key", "id", 4, 3),
+            ("parent", "not_null", "size", 4, 1),
+            ("child", "foreign_key", "id", 4, 2),
+        ],
     )

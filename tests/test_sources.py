@@ -39,7 +39,7 @@ def test_json_files_hold_nulls_and_letters_as_they_are(spark, tmp_path):
 def test_documents_read_alike_from_arrays_and_lines(spark, tmp_path):
     documents = [
         {"id": 1, "name": "Élan", "coords": [17.5, "78.5"], "seller": [{"name": "a"}], "min_price": 7.0},
-        {"id": "2", "features": [3, {"label": "Sizes", "description": "9"}], "address": "none", "seller": {"name": "b"}},
+        {"id": "2", "features": [3, {"label": "Sizes", "description": "9"}], "address": "-", "seller": {"name": "b"}},
     ]
     (tmp_path / "array.json").write_text(json.dumps(documents, indent=2, ensure_ascii=False), "utf-8")
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, documents)))
@@ -137,7 +137,8 @@ def test_deleting_a_city_keeps_all_columns_and_is_not_repeated(spark, awkward_di
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def cluster(conf):
         return SimpleNamespace(
-            conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get("spark.checkpoint.dir"))
+            conf=conf,
+            sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get("spark.checkpoint.dir")),
         )
 
     assert runtime.scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")

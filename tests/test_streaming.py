@@ -134,11 +134,15 @@ def test_activity_corrects_earlier_days(spark, tmp_path):
 def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
     job = PriceDrops(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job)
-    drops = [scrape(day, key, day, price) for key in ("recovers", "stays", "sinks") for day, price in ((2, 100.0), (3, 95.0))]
+    falling = ((2, 100.0), (3, 95.0))
+    drops = [scrape(day, key, day, price) for key in ("recovers", "stays", "sinks") for day, price in falling]
     assert rows(inbox.deliver(*drops, scrape(4, "late", 3, 50.0)), "id") == [("recovers",), ("sinks",), ("stays",)]
 
     alerts = inbox.deliver(
-        scrape(5, "recovers", 4, 96.0), scrape(6, "sinks", 4, 80.0), scrape(7, "late", 1, 100.0), stop_at=(job.alerts, "write")
+        scrape(5, "recovers", 4, 96.0),
+        scrape(6, "sinks", 4, 80.0),
+        scrape(7, "late", 1, 100.0),
+        stop_at=(job.alerts, "write"),
     )
     assert_rows(
         alerts.select("id", "peak_at", "price_ratio"),

@@ -57,7 +57,9 @@ CORPUS = [
         places=[("Mall", "0.5")],
     ),
     document("3", None, "₹60 L - 90 L", 9_000_000, None, ["17.3", "78.3"], places=[("Park", None)]),
-    document("4", "2024-01-01", "₹85 L", 8_500_000, "beta", ["17.4", "78.4"], units=["Plot"], places=[("School", "12")]),
+    document(
+        *("4", "2024-01-01", "₹85 L", 8_500_000, "beta", ["17.4", "78.4"]), units=["Plot"], places=[("School", "12")]
+    ),
     document("5", "2024-01-01", "₹1 Cr - 2 Cr", 20_000_000, "beta", None),
 ]
 
@@ -79,7 +81,7 @@ def assert_is_the_star_of_the_corpus(gold):
     )
     assert_rows(
         gold[PLACE_FACT].select("property_id", "place_type", "distance_km", "accessibility_score"),
-        [("1", "hospital", Decimal("1.50"), 6), ("2", "mall", Decimal("0.50"), 9), ("4", "school", Decimal("12.00"), 2)],
+        [("1", "hospital", Decimal("1.5"), 6), ("2", "mall", Decimal("0.5"), 9), ("4", "school", Decimal("12"), 2)],
     )
     assert [gold[dimension.name].count() for dimension in dimensions.ALL] == [3653, 1, 2, 10, 4, 4, 1, 3]
 
@@ -121,7 +123,8 @@ def test_options_correct_the_build_and_a_new_run_replaces_it(spark, corpus, tmp_
 def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_dir, tmp_path):
     silver, root = Silver.read(spark, awkward_dir), str(tmp_path)
     early = Silver(*(part.where("id < '3' OR id IS NULL") for part in silver))
-    first = star.load_star(star.Refresh(spark, root), early._replace(nearby_places=early.nearby_places.where("id < '3'")))
+    early = early._replace(nearby_places=early.nearby_places.where("id IS NOT NULL"))
+    first = star.load_star(star.Refresh(spark, root), early)
     with stopping(star, "load_listing_facts"), pytest.raises(Stopped):
         star.load_star(star.Refresh(spark, root), silver)
     final = star.load_star(star.Refresh(spark, root), silver)
@@ -152,7 +155,8 @@ def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spar
     with stopping(AppendTable, "append"), pytest.raises(Stopped):
         run()
     run()
-    loaded = ("1", "café", 17.5, None, 4890.0, utc(2020, 2, 28), "Villa", None, 1750.0, 8_550_000.0, 'A "B",\nC', "pune")
+    posted = utc(2020, 2, 28)
+    loaded = ("1", "café", 17.5, None, 4890.0, posted, "Villa", None, 1750.0, 8_550_000.0, 'A "B",\nC', "pune")
     assert_rows(run(), [loaded] * 2)
 
     export.write_bytes(f"{header}{kept}".encode("latin-1"))
