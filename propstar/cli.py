@@ -14,6 +14,7 @@ from propstar import defaults
 from propstar.jobs import bronze, gold, history, market, models, silver, spatial, upkeep
 from propstar.operators.quality import row_counts
 from propstar.plans import star, warehouse
+from propstar.plans.dimensions import Calendar
 from propstar.plans.documents import read_documents
 from propstar.plans.flatten import DEFAULT_SITE, Site
 from propstar.plans.history import EXPORT_ENCODING, run_history
@@ -72,8 +73,9 @@ def _run(args: argparse.Namespace) -> DataFrame:
 def _listings(args: argparse.Namespace) -> DataFrame:
     """Take scraped JSON documents through bronze and silver to the gold star."""
     site = Site(args.origin, dict(args.rewrite_image or DEFAULT_SITE.image_rewrites))
-    options = Options(site, **{switch: getattr(args, switch) for switch in _SWITCHES})
-    documents = read_documents(build_session(), args.source, args.arrays)
+    switches = {switch: getattr(args, switch) for switch in _SWITCHES}
+    options = Options(site, Calendar(*args.calendar), args.trial_size, **switches)
+    documents = read_documents(build_session(), args.source, args.lines_only)
     return row_counts(run_listings(documents, args.output, args.as_of, args.run_id, options))
 
 
@@ -96,7 +98,8 @@ def _star(args: argparse.Namespace) -> DataFrame:
     """Load the gold star from the silver tables."""
     spark = build_session()
     load = star.Refresh(spark, args.output) if args.incremental else star.Rebuild(FolderStore(spark, args.output))
-    return row_counts(star.load_star(load, Silver.read(spark, args.data), args.as_of, args.ignore_place_case))
+    tables, calendar = Silver.read(spark, args.data), Calendar(*args.calendar)
+    return row_counts(star.load_star(load, tables, args.as_of, args.ignore_place_case, calendar))
 
 
 def _publish(args: argparse.Namespace) -> DataFrame:
@@ -124,6 +127,12 @@ def _stream(args: argparse.Namespace) -> DataFrame | None:
     return job.read()
 
 
+def _add_dates(command: argparse.ArgumentParser) -> None:
+    day = date.fromisoformat
+    command.add_argument("--as-of", type=day, required=True, help="the day on which ages are reckoned")
+    command.add_argument("--calendar", type=day, nargs=2, default=Calendar(), help="first and last day of dim_date")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="propstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -151,10 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=find_jobs(), metavar="job", help="one of the names that 'jobs' lists")
     sub.add_argument("--output", help=paths["output"])
 
-    as_of = {"type": date.fromisoformat, "required": True, "help": "the day on which ages are reckoned"}
     sub = command(_listings, "source", "output", switches=list(_SWITCHES))
-    sub.add_argument("--as-of", **as_of)
-    sub.add_argument("--arrays", action="store_true", help="each file is one JSON array, not one document per line")
+    _add_dates(sub)
+    sub.add_argument("--lines-only", action="store_true", help="don't look for files that are one JSON array")
+    sub.add_argument("--trial-size", type=int, help="build from only this many documents")
     sub.add_argument("--run-id", help="repeat a stopped run's id to skip the layers that it finished")
     sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="what relative links are prefixed with")
     sub.add_argument("--rewrite-image", nargs=2, action="append", metavar=("OLD", "NEW"), help="replace in image links")
@@ -169,12 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--pattern", default=".*", help="regular expression for the names of the files to load")
 
     sub = command(_star, "data", "output", switches=["incremental", "ignore_place_case"])
-    sub.add_argument("--as-of", **as_of)
+    _add_dates(sub)
 
     sub = command(_publish, "data")
     target = sub.add_mutually_exclusive_group(required=True)
     target.add_argument("--folder", help="publish as folders under this path")
-    target.add_argument("--namespace", help="publish as tables of this catalog namespace")
+    target.add_argument("--namespace", help="publish as tables in this namespace of a persistent catalog")
     target.add_argument("--connector", help="publish through this data source, such as jdbc")
     sub.add_argument("--format", default="parquet", help="format of folders and catalog tables")
     sub.add_argument("--options", type=Path, help="JSON file with the target's options, such as address and login")

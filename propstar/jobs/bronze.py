@@ -1,6 +1,7 @@
 """Jobs that take in scraped documents, up to the bronze layer."""
 
 import math
+import uuid
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from propstar.functions.numbers import parse_number
 from propstar.operators.joins import attach
-from propstar.operators.quality import counts_by_key
+from propstar.operators.quality import counts_by_key, row_counts
 from propstar.operators.rows import take_first
 from propstar.plans import bronze, documents, flatten
 from propstar.plans.crawls import CurrentListings
-from propstar.sources.stores import folder_or_scratch, save_all
+from propstar.sources.stores import CatalogStore, folder_or_scratch, save_all
 from propstar.sources.tables import read_input
 
 
@@ -64,6 +65,19 @@ def load_bronze(spark: SparkSession, data_dir: str, output: str | None = None) -
     return attach(counts_by_key(dict(zip(columns, tables, strict=True)), "id"), bathrooms, ["id"])
 
 
+def register_bronze_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Replace the five bronze tables in a catalog namespace, where SQL can query them by name; count their rows.
+
+    A namespace that doesn't exist yet is created with its files under ``output``.
+    """
+    namespace, location = namespace or f"bronze_{uuid.uuid4().hex}", folder_or_scratch(spark, output).root
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=namespace, path=location)
+    tables = bronze.split_listings(flatten.flatten(read_input(spark, data_dir, "raw_listings")))
+    return row_counts(save_all(CatalogStore(spark, namespace), tables.named()))
+
+
 def quarantine_bad_room_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the documents whose room counts are no numbers apart from the others; show where each went."""
     passed, failed = bronze.split_by_room_counts(read_input(spark, data_dir, "raw_listings"))

@@ -56,6 +56,14 @@ LEFT JOIN configurations c ON p.id IS NOT DISTINCT FROM c.id
 LEFT JOIN amenities a ON p.id IS NOT DISTINCT FROM a.id
 """
 
+BRONZE_TABLE_SIZES = f"""
+SELECT 'bronze_properties' AS table_name, count(*) AS row_count FROM raw_listings
+UNION ALL SELECT 'bronze_configurations', count(*) FROM {t.CONFIGURATION_ENTRIES}
+UNION ALL SELECT 'bronze_tags', count(*) FROM (SELECT unnest(property_tags) FROM raw_listings)
+UNION ALL SELECT 'bronze_amenities', count(*) FROM {t.SOCIETY_AMENITIES}
+UNION ALL SELECT 'bronze_places', count(*) FROM (SELECT unnest(near_by_places) FROM raw_listings)
+"""
+
 
 def _room_count(room: str) -> str:
     text = f"property_information.{room}"

@@ -11,6 +11,7 @@ from propstar.functions.labels import sought_property_type
 from propstar.functions.text import match_key
 from propstar.operators.joins import attach, lookup_by_name
 from propstar.operators.quality import constraint_violations, key_counts
+from propstar.operators.rows import union_all
 from propstar.plans import audits, facts, star
 from propstar.plans import dimensions as dims
 from propstar.plans.listings import run_listings
@@ -150,6 +151,16 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("id", "locality_key", "city_key", "builder_key", "locality_found", "builder_found")
 
 
+def shadowed_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known localities and builders that lookups never reach, and whether each is merely a copy."""
+    return union_all(
+        audits.shadowed_members(read_input(spark, data_dir, table), f"{member}_key", f"{member}_name").select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table, member in (("known_localities", "locality"), ("known_builders", "builder"))
+    )
+
+
 def gold_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken keys that loading the facts against the known dimensions would give, found without loading them."""
     silver = Silver.read(spark, data_dir)

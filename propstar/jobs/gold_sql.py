@@ -182,6 +182,17 @@ LEFT JOIN cities c ON c.sought = {t.name_key("city")}
 LEFT JOIN builders b ON b.sought = {t.name_key("seller_name")}
 """
 
+SHADOWED_MEMBERS = f"""
+WITH members(table_name, member_key, name, details) AS (
+    SELECT 'known_localities', locality_key, {t.name_key("locality_name")}, json_array(city_key) FROM known_localities
+    UNION ALL
+    SELECT 'known_builders', builder_key, {t.name_key("builder_name")}, json_array(builder_type, phone, is_paid_seller)
+    FROM known_builders)
+SELECT table_name, member_key, name, first(member_key) OVER namesakes AS reached_key,
+       details = first(details) OVER namesakes AS is_copy
+FROM members WINDOW namesakes AS (PARTITION BY table_name, name ORDER BY member_key) QUALIFY member_key <> reached_key
+"""
+
 _FACT_CHECKS = (
     ("date_outside_calendar", "fact", f"year({t.POSTED_DAY}) NOT BETWEEN 2020 AND 2029"),
     ("locality_miss", "fact", "NOT locality_found"),

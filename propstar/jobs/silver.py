@@ -83,6 +83,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.cleaning_funnel(_bronze(spark, data_dir).properties)
 
 
+def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that cleaning drops, why, and whether price repair or the lenient build would keep them."""
+    return silver.dropped_listings(_bronze(spark, data_dir).properties)
+
+
 def clean_properties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 37-column silver listing table; show its identifying and validated columns."""
     listings = silver.clean_properties(_bronze(spark, data_dir).properties)

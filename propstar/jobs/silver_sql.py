@@ -87,6 +87,16 @@ WITH steps(step_no, step, rows_left) AS (
 SELECT *, coalesce(lag(rows_left) OVER (ORDER BY step_no) - rows_left, 0) AS rows_dropped FROM steps
 """
 
+DROPPED_LISTINGS = f"""
+WITH checked AS (SELECT *, {t.IS_PRICED} AS priced, {t.IS_LOCATED} AS located FROM {t.LATEST_RECORDS})
+SELECT id, record_id, price_display_value,
+       CASE WHEN priced THEN 'no_coordinates' WHEN NOT priced THEN 'inverted_range' ELSE 'open_range' END AS reason,
+       coalesce(located AND min_price_val <= max_price_val, false) AS kept_by_repair,
+       located AND record_id IN (SELECT record_id FROM ({OPEN_PRICE_RANGES})) AS kept_by_lenient
+FROM checked JOIN ({REPAIRED_PRICE_RANGES}) USING (record_id)
+WHERE id IS NOT NULL AND NOT coalesce(priced AND located, false)
+"""
+
 VALID_LISTINGS = f"""
 SELECT id, trim(name, ' ') AS name,
        {t.tidy("polygons_hash.city.name")} AS city, {t.tidy("polygons_hash.locality.name")} AS locality,

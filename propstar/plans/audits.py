@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propstar.functions.dates import utc_day
-from propstar.operators.joins import lookup_by_name
+from propstar.functions.text import match_key
+from propstar.operators.joins import attach, lookup_by_name
 from propstar.operators.quality import Constraints, count_violations, rows_where
 from propstar.operators.rows import all_present
 from propstar.plans import dimensions as dims
@@ -41,7 +42,7 @@ def audit_listing_facts(silver: Silver, localities: DataFrame, builders: DataFra
     listings = lookup_by_name(listings, "locality", localities, "locality_name", "locality_key")
     listings = lookup_by_name(listings, "seller_name", builders, "builder_name", "builder_key")
     checks = {
-        "date_outside_calendar": rows_where(~dims.in_calendar(utc_day("posted_date"))),
+        "date_outside_calendar": rows_where(~utc_day("posted_date").between(*dims.Calendar())),
         "locality_miss": rows_where(F.isnull("locality_key")),
         "builder_miss": rows_where(F.isnull("builder_key")),
     }
@@ -66,3 +67,18 @@ def audit_place_facts(silver: Silver) -> DataFrame:
         "distance_overflow": F.col("overflowing"),
     }
     return count_violations(matched, checks)
+
+
+def shadowed_members(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """The members that no lookup by name ever reaches, since one with a lower key has that name too.
+
+    ``is_copy`` marks those that also agree with that member in all other columns, and so can safely be merged into
+    it. The others, such as a locality's namesake in another city, lose their facts to it.
+    """
+    details = F.struct(*(column for column in dimension.columns if column not in (key, name)))
+    members = dimension.select(F.col(key).alias("member_key"), match_key(name).alias("name"), details.alias("details"))
+    reached = members.groupBy("name").agg(
+        F.min("member_key").alias("reached_key"), F.min_by("details", "member_key").alias("reached_details")
+    )
+    shadowed = attach(members, reached, ["name"]).where("member_key > reached_key")
+    return shadowed.selectExpr("member_key", "name", "reached_key", "details = reached_details AS is_copy")

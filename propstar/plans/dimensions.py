@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propstar import schemas
@@ -18,8 +19,13 @@ from propstar.operators.ordering import assign_keys
 from propstar.operators.rows import require_columns
 from propstar.schemas import AMENITY_FLAGS, STATUS_FLAGS
 
-CALENDAR_START = date(2020, 1, 1)
-CALENDAR_DAYS = 3653
+
+class Calendar(NamedTuple):
+    """The span of the calendar dimension. Facts dated outside it point to no member."""
+
+    first: date = date(2020, 1, 1)
+    last: date = date(2029, 12, 31)
+
 
 # The fixed property types: key, name, category, and whether it counts as luxury.
 _PROPERTY_TYPES = """
@@ -78,17 +84,13 @@ class Dimension:
         return self.conform(missing)
 
 
-def in_calendar(day: Column) -> Column:
-    """Whether the calendar dimension has a row for the day."""
-    return day.between(CALENDAR_START, CALENDAR_START + timedelta(days=CALENDAR_DAYS - 1))
-
-
-def calendar_members(spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+def calendar_members(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day, with ISO weeks, Sunday as day 1 and fiscal years that start in April."""
     day = F.col("full_date")
     fiscal_year, fiscal_quarter = fiscal_period(day)
-    calendar = spark.range(days, numPartitions=1).select(F.date_add(F.lit(start), F.expr("int(id)")).alias("full_date"))
-    return calendar.withColumns(
+    offsets = spark.range((calendar.last - calendar.first).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(calendar.first), F.col("id").cast("int")).alias("full_date"))
+    return days.withColumns(
         {
             "date_key": date_key(day),
             "year": F.year(day),

@@ -27,15 +27,18 @@ def _typed_fields(document: Column) -> list[Column]:
     return [read_leaves(document[f.name], f.dataType, _READERS, f.name).alias(f.name) for f in declared]
 
 
-def read_documents(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
-    """The documents in JSON files, one per line or, with ``arrays``, one array per file.
+def read_documents(spark: SparkSession, path: str, lines_only: bool = False) -> DataFrame:
+    """The documents in JSON files. A source without any file is an error, since building on it would empty all tables.
 
     ``record_id`` settles ties between documents of one listing. One that brings none gets a hash of its content.
     """
     declared = schemas.parsed(schemas.DOCUMENT)
     unread = StructType([StructField(name, VariantType()) for name in ["record_id", *declared.names]])
+    source = read_json(spark, path, unread, lines_only)
+    if not source.inputFiles():
+        raise FileNotFoundError(f"There are no files to read in {path}")
     shaped = (f"try_cast({f.name} AS {skeleton(f.dataType).simpleString()}) AS {f.name}" for f in declared)
-    documents = read_json(spark, path, unread, arrays).selectExpr(
+    documents = source.selectExpr(
         "try_cast(record_id AS BIGINT) AS record_id", f"struct({', '.join(shaped)}) AS document"
     )
     typed = documents.select("record_id", *_typed_fields(F.col("document")))

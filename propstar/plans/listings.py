@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from propstar.defaults import AS_OF
+from propstar.operators.rows import take_first
 from propstar.plans.bronze import PARENT_CONSTANTS, Bronze, load_bronze
+from propstar.plans.dimensions import Calendar
 from propstar.plans.flatten import DEFAULT_SITE, Site, flatten, land, read_landed
 from propstar.plans.silver import Silver, load_silver
 from propstar.plans.star import Rebuild, Refresh, load_star
@@ -25,6 +27,8 @@ class Options:
 
     Attributes:
         site: How links are completed and rewritten.
+        calendar: The days that the calendar dimension covers.
+        trial_size: Build from only this many documents, those with the lowest ``record_id``.
         keep_bathrooms: Keep the scraped bathroom counts instead of giving every listing two.
         repair_prices: Recover single prices and ranges that share one unit.
         lenient: Fill missing price bounds and all other gaps instead of dropping listings.
@@ -33,6 +37,8 @@ class Options:
     """
 
     site: Site = DEFAULT_SITE
+    calendar: Calendar = Calendar()
+    trial_size: int | None = None
     keep_bathrooms: bool = False
     repair_prices: bool = False
     lenient: bool = False
@@ -49,6 +55,8 @@ def run_listings(
     is always safe. A restart under the same ``run_id`` also skips the layers before gold that the run had finished.
     """
     spark = documents.sparkSession
+    if options.trial_size:
+        documents = take_first(documents, options.trial_size, ["record_id"])
     bronze, silver, gold = (FolderStore(spark, f"{output}/{layer}") for layer in ("bronze", "silver", "gold"))
     constants = {} if options.keep_bathrooms else PARENT_CONSTANTS
     stages = {
@@ -59,11 +67,11 @@ def run_listings(
     _run_in_order(stages, VersionedTable(spark, f"{output}/progress"), run_id or uuid.uuid4().hex)
 
     load = Refresh(spark, gold.root) if options.incremental else Rebuild(gold)
-    return load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case)
+    return load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case, options.calendar)
 
 
 def _run_in_order(stages: Mapping[str, Callable[[], object]], progress: VersionedTable, run_id: str) -> None:
-    """Run the stages that this run hasn't finished. If another run has touched the output since, that is all."""
+    """Run the stages that this run hasn't finished. All are run again if another run has come in between."""
     record = progress.read()
     last = None if record is None else record.first()
     finished = last.finished if last and last.run_id == run_id else 0

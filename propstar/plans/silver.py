@@ -171,6 +171,22 @@ def cleaning_funnel(bronze_properties: DataFrame) -> DataFrame:
     return row_funnel(parse_coordinates(parse_prices(latest_records(bronze_properties))), steps)
 
 
+def dropped_listings(bronze_properties: DataFrame) -> DataFrame:
+    """The listings that :func:`clean_properties` drops, the first ``reason``, and which other build would keep them."""
+    listings = parse_coordinates(parse_prices(latest_records(require_columns(bronze_properties, "id"))))
+    checks = {"in_order": F.expr("min_price_val <= max_price_val"), "located": all_present(*_COORDINATES)}
+    dropped = evaluated_once(listings.withColumns(checks), *checks).where("(in_order AND located) IS NOT TRUE")
+    repaired = repaired_amount_range("price_display_value")
+    return dropped.withColumn("repairable", repaired.low <= repaired.high).selectExpr(
+        "id",
+        "record_id",
+        "price_display_value",
+        "if(in_order IS NULL, 'open_range', if(in_order, 'no_coordinates', 'inverted_range')) AS reason",
+        "located AND repairable IS TRUE AS kept_by_repair",
+        "located AND in_order IS NOT FALSE AS kept_by_lenient",
+    )
+
+
 def unparsed_price_texts(listings: DataFrame) -> DataFrame:
     """The displayed prices that yield neither bound, with their records and listings."""
     low, high = amount_range("price_display_value")

@@ -78,10 +78,10 @@ def load_locations(load: StarLoad, properties: DataFrame) -> tuple[DataFrame, Da
     return cities, load_dimension(load, dims.LOCALITY, dims.locality_members(properties, cities))
 
 
-def load_dimensions(load: StarLoad, silver: Silver) -> dict[str, DataFrame]:
+def load_dimensions(load: StarLoad, silver: Silver, calendar: dims.Calendar = dims.Calendar()) -> dict[str, DataFrame]:
     """Load all eight dimensions and return them by name."""
     independent = (
-        (dims.DATE, dims.calendar_members(load.spark)),
+        (dims.DATE, dims.calendar_members(load.spark, calendar)),
         (dims.PROPERTY_TYPE, dims.property_type_members(load.spark)),
         (dims.CONFIGURATION, dims.configuration_members(silver.configurations)),
         (dims.STATUS, dims.status_members(silver.status)),
@@ -118,10 +118,14 @@ def load_place_facts(load: StarLoad, nearby_places: DataFrame, ignore_case: bool
 
 
 def load_star(
-    load: StarLoad, silver: Silver, as_of: date = AS_OF, ignore_place_case: bool = False
+    load: StarLoad,
+    silver: Silver,
+    as_of: date = AS_OF,
+    ignore_place_case: bool = False,
+    calendar: dims.Calendar = dims.Calendar(),
 ) -> dict[str, DataFrame]:
     """Load the eight dimensions and then the two facts. Returns all ten tables by name."""
-    dimensions = load_dimensions(load, silver)
+    dimensions = load_dimensions(load, silver, calendar)
     facts = {
         LISTING_FACT: partial(load_listing_facts, load, silver, dimensions, as_of),
         PLACE_FACT: partial(load_place_facts, load, silver.nearby_places, ignore_place_case),

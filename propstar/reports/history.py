@@ -14,8 +14,8 @@ from propstar.operators.ordering import group_median
 from propstar.operators.rows import require_columns, with_fingerprint
 from propstar.reports.common import PLACE, grouping_level, with_usable_rate
 
-# Sketch sizes: ranks within 0.1%, and distinct counts with a standard error of 0.8%.
-_QUANTILE_ACCURACY = 1_000
+# Sketch sizes: ranks within about 0.15%, and distinct counts with a standard error of 0.8%.
+_KLL_SIZE = 2_000
 _HLL_BITS = 14
 
 
@@ -67,12 +67,16 @@ def locality_appreciation(export: DataFrame, properties: DataFrame, years_apart:
 
 
 def approx_rate_quantiles(export: DataFrame) -> DataFrame:
-    """The approximate 10th, 50th and 90th percentile of the rate per locality, per city and overall."""
-    levels = require_columns(rated_offers(export), *PLACE).rollup(*PLACE)
-    bands = levels.agg(
+    """The approximate 10th, 50th and 90th percentile of the rate per locality, per city and overall.
+
+    The rows are sketched once, by locality. Cities and the total merge those sketches.
+    """
+    offers = require_columns(rated_offers(export), *PLACE).groupBy(*PLACE)
+    localities = offers.agg(F.count("*").alias("offers"), F.kll_sketch_agg_double("rate", _KLL_SIZE).alias("sketch"))
+    bands = localities.rollup(*PLACE).agg(
         grouping_level({0b00: "locality", 0b01: "city", 0b11: "total"}),
-        F.count("*").alias("offers"),
-        F.percentile_approx("rate", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("rates"),
+        F.sum("offers").alias("offers"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit([0.1, 0.5, 0.9])).alias("rates"),
     )
     return bands.selectExpr("level", *PLACE, "offers", "rates[0] AS p10", "rates[1] AS p50", "rates[2] AS p90")
 

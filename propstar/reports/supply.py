@@ -12,7 +12,7 @@ from propstar.functions.text import match_key
 from propstar.operators.joins import attach
 from propstar.operators.ordering import rank_within
 from propstar.operators.rows import require_columns
-from propstar.plans.dimensions import in_calendar
+from propstar.plans.dimensions import Calendar
 from propstar.plans.facts import with_fact_rows
 from propstar.reports.common import PLACE, grouping_level, is_active, with_named_place
 from propstar.runtime import checkpoint
@@ -37,7 +37,7 @@ def fiscal_supply_rollup(properties: DataFrame, configurations: DataFrame, as_of
     """New listings by city, fiscal year and quarter, with subtotals. A listing counts once, not once per unit type."""
     day = F.coalesce(utc_day("posted_date"), F.lit(as_of))
     fiscal_year, fiscal_quarter = fiscal_period(day)
-    listings = with_fact_rows(with_named_place(properties).where(in_calendar(day)), configurations)
+    listings = with_fact_rows(with_named_place(properties).where(day.between(*Calendar())), configurations)
     periods = listings.withColumns({"fiscal_year": fiscal_year, "fiscal_quarter": fiscal_quarter})
     totals = periods.rollup("city", "fiscal_year", "fiscal_quarter").agg(
         grouping_level({0b000: "quarter", 0b001: "year", 0b011: "city", 0b111: "total"}),

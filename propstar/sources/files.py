@@ -3,6 +3,7 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propstar.runtime import hadoop_path
@@ -17,12 +18,27 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
-def read_json(spark: SparkSession, path: str, schema: str | StructType, arrays: bool = False) -> DataFrame:
-    """UTF-8 JSON files with one document per line or, with ``arrays``, one array per file. Broken JSON fails the job.
+def _multi_line_arrays(spark: SparkSession, path: str) -> list[str]:
+    """The files whose first line opens a JSON array without closing it. Only each file's first split is read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
+    opens_array = F.col("value").rlike(r"\A\x{FEFF}?\s*\[") & F.json_array_length("value").isNull()
+    marked = lines.select("_metadata.file_path", opens_array.alias("opens"), F.monotonically_increasing_id().alias("n"))
+    first_lines = marked.groupBy("file_path").agg(F.min_by("opens", "n").alias("opens"))
+    return [row.file_path for row in first_lines.where("opens").collect()]
 
-    Only files with one document per line can be split between tasks.
+
+def read_json(spark: SparkSession, path: str, schema: str | StructType, lines_only: bool = False) -> DataFrame:
+    """UTF-8 JSON files, each either one array of documents or one document per line. Broken JSON fails the job.
+
+    ``lines_only`` saves the pass that tells the two apart. Only files of the second kind can be split between tasks.
     """
-    return spark.read.json(path, schema, multiLine=arrays, mode="FAILFAST")
+    by_line = spark.read.json(path, schema, mode="FAILFAST")
+    arrays = [] if lines_only else _multi_line_arrays(spark, path)
+    if not arrays:
+        return by_line
+    by_file = spark.read.json(path, schema, mode="FAILFAST", multiLine=True)
+    is_array = F.col("_metadata.file_path").isin(arrays)
+    return by_line.where(~is_array).unionByName(by_file.where(is_array))
 
 
 def write_json(df: DataFrame, root: str, name: str) -> str:

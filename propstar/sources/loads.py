@@ -24,9 +24,11 @@ class _Subfolders:
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         return f"{self.path}/{self.prefix}={label}"
 
-    def _finished(self) -> list[str]:
-        markers = find_files(self.spark, f"{self.path}/{self.prefix}=*/_SUCCESS")
-        return [marker.split("/")[-2].removeprefix(f"{self.prefix}=") for marker in markers]
+    def _begun(self) -> list[str]:
+        return [folder.rpartition("=")[2] for folder in find_files(self.spark, f"{self.path}/{self.prefix}=*")]
+
+    def _last_finished(self) -> int | None:
+        return next(filter(self.has, sorted(map(int, self._begun()), reverse=True)), None)
 
     def _write_once(self, df: DataFrame, label: int | str) -> None:
         if not self.has(label):
@@ -43,21 +45,21 @@ class AppendTable(_Subfolders):
 
     prefix = "load"
 
-    def loads(self) -> list[str]:
-        """The labels of the finished loads."""
-        return self._finished()
+    def loads(self, after: int | None = None) -> list[str]:
+        """The labels of the finished loads, or of those with a number above ``after``."""
+        return [load for load in self._begun() if (after is None or int(load) > after) and self.has(load)]
 
     def next_load(self) -> int:
         """The next free label of a table whose loads are numbered."""
-        return max(map(int, self.loads()), default=0) + 1
+        return (self._last_finished() or 0) + 1
 
     def append(self, df: DataFrame, load: int | str) -> None:
         """Add the rows, unless that load has finished before."""
         self._write_once(df, load)
 
-    def read(self) -> DataFrame | None:
-        """The rows of all finished loads, with a ``load`` column. None before the first load."""
-        folders = [self._folder(load) for load in self.loads()]
+    def read(self, after: int | None = None) -> DataFrame | None:
+        """The rows of those :meth:`loads`, with a ``load`` column. None if there is no such load."""
+        folders = [self._folder(load) for load in self.loads(after)]
         return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
 
     def read_load(self, load: int | str) -> DataFrame:
@@ -75,7 +77,7 @@ class VersionedTable(_Subfolders):
 
     def version(self) -> int | None:
         """The number of the newest finished version."""
-        return max(map(int, self._finished()), default=None)
+        return self._last_finished()
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Make ``df`` the table's content. A version that is given and has finished before is left as it is."""

@@ -40,7 +40,10 @@ class FolderStore:
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """Tables in an existing namespace of the session's catalog."""
+    """Tables in an existing namespace of the session's catalog.
+
+    Later sessions can replace them only if the catalog is persistent; Spark's default one forgets its tables.
+    """
 
     spark: SparkSession
     namespace: str

@@ -1,9 +1,8 @@
 """What the streaming jobs share: starting a query, and keeping totals up to date batch by batch."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,35 +26,59 @@ def start_batches(
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
-@dataclass(frozen=True)
 class RunningTotals:
-    """Totals over entities whose state later records may revise, however late they come.
+    """Totals under ``root`` over entities whose state later records may revise, however late they come.
 
     Spark can't chain two aggregations without a watermark, which would drop late records. So each batch is logged,
-    and the totals lose the old and gain the new contribution of just the entities that the batch touches.
+    and the totals lose the old and gain the new contribution of just the entities that the batch touches. Now and
+    then the log is folded into one table of states, so the work per batch doesn't grow with the age of the stream.
 
-    Attributes:
-        entity: The columns, never null, that identify an entity. The log is scanned by a range of the first.
+    Args:
+        entity: The columns, never null, that identify an entity. The states are scanned by a range of the first.
         groups: The columns that totals are kept by.
         reduce: Records to the states of their entities. It must also accept its own results as records.
         tally: States to ``groups`` and sums. The first sum counts rows, and a group goes when that is zero.
     """
 
-    entity: Sequence[str]
-    groups: Sequence[str]
-    reduce: Callable[[DataFrame], DataFrame]
-    tally: Callable[[DataFrame], DataFrame]
+    BATCHES_PER_FOLD = 50
 
-    def update(self, log: AppendTable, totals: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        entity: Sequence[str],
+        groups: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        tally: Callable[[DataFrame], DataFrame],
+    ):
+        self._entity, self._groups, self._reduce, self._tally = entity, groups, reduce, tally
+        self._log = AppendTable(spark, f"{root}/log")
+        self._states = VersionedTable(spark, f"{root}/states")
+        self.table = VersionedTable(spark, f"{root}/totals")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Work one batch into the totals."""
-        log.append(self.reduce(batch), batch_id)
-        arrived = log.read_load(batch_id).select(*self.entity)
-        logged = within_range_of(log.read(), arrived, self.entity[0])
-        touched = checkpoint(attach(logged, arrived.distinct(), self.entity, "left_semi"))
-
-        after = self.tally(self.reduce(touched))
-        before = self.tally(self.reduce(touched.where(F.col("load") < batch_id)))
-        sums = [name for name in after.columns if name not in self.groups]
-        parts = (part for part in (after, apply_to(before, sums, F.negative), totals.read()) if part is not None)
-        revised = union_all(parts).groupBy(*self.groups).agg(*(F.sum(name).alias(name) for name in sums))
-        totals.write(revised.where(F.col(sums[0]) > 0), batch_id)
+        if self.table.has(batch_id):
+            return
+        self._log.append(self._reduce(batch), batch_id)
+        arrived, records = self._log.read_load(batch_id).select(*self._entity), self._records()
+        nearby = within_range_of(records, arrived, self._entity[0])
+        touched = checkpoint(attach(nearby, arrived.distinct(), self._entity, "left_semi"))
+
+        after = self._tally(self._reduce(touched))
+        before = self._tally(self._reduce(touched.where(F.col("load") < batch_id)))
+        sums = [name for name in after.columns if name not in self._groups]
+        parts = (part for part in (after, apply_to(before, sums, F.negative), self.table.read()) if part is not None)
+        revised = union_all(parts).groupBy(*self._groups).agg(*(F.sum(name).alias(name) for name in sums))
+        self.table.write(revised.where(F.col(sums[0]) > 0), batch_id)
+
+        if (batch_id + 1) % self.BATCHES_PER_FOLD == 0:
+            self._states.write(self._reduce(records.drop("load")), batch_id)
+
+    def _records(self) -> DataFrame:
+        """The folded states and all that was logged since, each with the number of its ``load``."""
+        folded_up_to = self._states.version()
+        logged = self._log.read(after=folded_up_to)
+        if folded_up_to is None:
+            return logged
+        return logged.unionByName(self._states.read().withColumn("load", F.lit(folded_up_to)))

@@ -11,7 +11,7 @@ from propstar.operators.rows import first_per_key, require_columns
 from propstar.reports.common import PLACE, is_active
 from propstar.reports.crawls import priced_scrapes
 from propstar.runtime import checkpoint
-from propstar.sources.loads import AppendTable, VersionedTable
+from propstar.sources.loads import VersionedTable
 from propstar.streaming.batches import RunningTotals, start_batches
 
 
@@ -24,8 +24,7 @@ class LocalityInventory:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.states = AppendTable(spark, f"{root}/states")
-        self.totals = VersionedTable(spark, f"{root}/totals")
+        self.totals = RunningTotals(spark, root, ["id"], [*PLACE, "magnitude"], self._newest, self._tally)
         self.dashboard = VersionedTable(spark, f"{root}/dashboard")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -41,9 +40,8 @@ class LocalityInventory:
         return start_batches(states, self.root, self._update, interval)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        running = RunningTotals(["id"], [*PLACE, "magnitude"], self._newest, self._tally)
-        running.update(self.states, self.totals, batch, batch_id)
-        localities = self.totals.read().groupBy(*PLACE)
+        self.totals.update(batch, batch_id)
+        localities = self.totals.table.read().groupBy(*PLACE)
         mean_price = F.try_divide(F.sum("price_sum"), F.sum("priced"))
         dashboard = localities.agg(F.sum("listings").alias("active_listings"), mean_price.alias("mean_min_price"))
         self.dashboard.write(dashboard, batch_id)
@@ -70,19 +68,15 @@ class ScrapeActivity:
 
     def __init__(self, spark: SparkSession, root: str, late_after_days: int = 7):
         self.root, self.late_after_days = root, late_after_days
-        self.scrapes = AppendTable(spark, f"{root}/scrapes")
-        self.daily = VersionedTable(spark, f"{root}/daily")
+        groups = ["day", "city"]
+        self.totals = RunningTotals(spark, root, [*groups, "id"], groups, self._first_deliveries, self._tally)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         scrapes = require_columns(records, "id", "scraped_at").select(
             utc_day("scraped_at").alias("day"), _place_name("city"), "id", "scraped_at", "crawl_date"
         )
-        return start_batches(scrapes, self.root, self._update, interval)
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        running = RunningTotals(["day", "city", "id"], ["day", "city"], self._first_deliveries, self._tally)
-        running.update(self.scrapes, self.daily, batch, batch_id)
+        return start_batches(scrapes, self.root, self.totals.update, interval)
 
     @staticmethod
     def _first_deliveries(scrapes: DataFrame) -> DataFrame:
@@ -97,7 +91,7 @@ class ScrapeActivity:
 
     def read(self) -> DataFrame | None:
         """The daily table as of the last finished batch."""
-        return self.daily.read()
+        return self.totals.table.read()
 
 
 class PriceDrops:

@@ -55,7 +55,8 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
 
-def _plain(value):
+def in_utc(value):
+    """A time as UTC, which one without a zone is taken to be. Any other value stays as it is."""
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     return value
@@ -69,7 +70,7 @@ def _order(row: tuple) -> list[str]:
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a repeatable order, with times in UTC."""
     found = (df.select(*columns) if columns else df).toArrow()
-    return sorted(zip(*([_plain(value) for value in column.to_pylist()] for column in found.columns)), key=_order)
+    return sorted(zip(*([in_utc(value) for value in column.to_pylist()] for column in found.columns)), key=_order)
 
 
 def _same(left, right) -> bool:
@@ -80,7 +81,7 @@ def _same(left, right) -> bool:
 
 def assert_rows(df: DataFrame, expected) -> None:
     """Assert that the table holds these rows, in any order. Doubles may differ in their last digits."""
-    found, expected = rows(df), sorted((tuple(map(_plain, row)) for row in expected), key=_order)
+    found, expected = rows(df), sorted((tuple(map(in_utc, row)) for row in expected), key=_order)
     wrong = [(a, b) for a, b in zip(found, expected) if len(a) != len(b) or not all(map(_same, a, b))]
     assert not wrong, f"{len(wrong)} rows differ; first found and expected: {wrong[0]}"
     assert len(found) == len(expected)

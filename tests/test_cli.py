@@ -19,7 +19,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_reports_run_on_the_silver_layer_that_the_workflow_wrote(spark, tmp_path):
     listing = {"id": 1, "price_display_value": "₹85 L", "max_price": 8.5e6, "coords": [17, 78], "url": "/p/1"}
     (tmp_path / "scraped.json").write_text(json.dumps([listing], indent=2))
-    switches = ["--arrays", "--repair-prices", "--incremental", "--origin", "https://other.example"]
+    switches = ["--repair-prices", "--incremental", "--origin", "https://other.example"]
     paths = ["--source", f"{tmp_path}/scraped.json", "--output", str(tmp_path)]
     main(["listings", *paths, "--as-of", "2026-01-02", *switches])
     fact = spark.read.parquet(f"{tmp_path}/gold/fact_property_listings")

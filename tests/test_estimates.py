@@ -8,7 +8,7 @@ from propstar.jobs import history, silver, silver_sql, upkeep
 from propstar.jobs import sql_terms as t
 from propstar.plans.silver import MEDIAN_FILLED
 from propstar.sources.tables import read_input
-from tests.support import rows, run_sql, utc
+from tests.support import in_utc, rows, run_sql, utc
 
 
 def assert_near_rank(value, values, fraction, error):
@@ -87,6 +87,26 @@ def test_filling_by_type_changes_only_nulls(spark, data_dir):
                 assert value is not None
 
 
+def test_stored_listings_hold_their_parsed_values_with_gaps_at_the_median(spark, data_dir, tmp_path):
+    silver.clean_properties(spark, data_dir, str(tmp_path))
+    stored = by_id(spark.read.parquet(f"{tmp_path}/silver_properties.parquet"))
+    steps = ("PRICES", "SIZES", "DATES", "TEXTS", "SELLERS")
+    columns, records = run_sql(
+        f"""SELECT * EXCLUDE (record_id) RENAME (posted_at AS posted_date)
+            FROM (SELECT id, record_id FROM {t.LATEST_RECORDS} WHERE {t.IS_PRICED} AND {t.IS_LOCATED})"""
+        + "".join(f" JOIN ({getattr(silver_sql, f'LISTING_{step}')}) USING (record_id)" for step in steps),
+        data_dir,
+    )
+    assert len(stored) == len(records)
+    for index, (column, _) in enumerate(columns):
+        present = [record[index] for record in records if record[index] is not None]
+        for record in records:
+            if record[index] is None and column in MEDIAN_FILLED:
+                assert_near_rank(stored[record[0]][column], present, 0.5, 0.01)
+            else:
+                assert stored[record[0]][column] == in_utc(record[index])
+
+
 def test_lenient_build_keeps_open_ranges_and_leaves_no_gap(spark, data_dir):
     built = silver.clean_properties_lenient(spark, data_dir)
     assert built.schema == schemas.parsed(schemas.SILVER_PROPERTIES)

@@ -26,6 +26,7 @@ STATED_IN_SQL = {
     bronze.first_documents: bronze_sql.FIRST_DOCUMENTS,
     bronze.pick_listing_media: bronze_sql.LISTING_MEDIA,
     bronze.load_bronze: bronze_sql.BRONZE_ROWS_PER_ID,
+    bronze.register_bronze_tables: bronze_sql.BRONZE_TABLE_SIZES,
     bronze.quarantine_bad_room_counts: bronze_sql.ROOM_COUNT_OUTCOMES,
     bronze.upsert_crawls: bronze_sql.CURRENT_LISTINGS,
     silver.parse_listing_prices: silver_sql.LISTING_PRICES,
@@ -38,6 +39,7 @@ STATED_IN_SQL = {
     silver.extract_sellers: silver_sql.LISTING_SELLERS,
     silver.possession_from_tags: silver_sql.PROMISED_POSSESSION,
     silver.cleaning_funnel: silver_sql.CLEANING_FUNNEL,
+    silver.dropped_listings: silver_sql.DROPPED_LISTINGS,
     silver.clean_properties: silver_sql.VALID_LISTINGS,
     silver.clean_configurations: silver_sql.UNIT_TYPES,
     silver.clean_status_flags: silver_sql.STATUS_FLAGS,
@@ -62,6 +64,7 @@ STATED_IN_SQL = {
     gold.fact_listing_members: gold_sql.LISTING_MEMBERS,
     gold.fact_nearby_places: gold_sql.SCORED_PLACES,
     gold.resolve_dimension_keys: gold_sql.RESOLVED_KEYS,
+    gold.shadowed_dimension_members: gold_sql.SHADOWED_MEMBERS,
     gold.gold_constraint_audit: gold_sql.BROKEN_FACT_KEYS,
     history.clean_history: history_sql.CLEAN_CITY_HISTORY,
     history.history_bedrooms_and_flags: history_sql.BEDROOMS_AND_FLAGS,

@@ -41,10 +41,11 @@ def test_documents_read_alike_from_arrays_and_lines(spark, tmp_path):
         {"id": 1, "name": "Élan", "coords": [17.5, "78.5"], "seller": [{"name": "a"}], "min_price": 7.0},
         {"id": "2", "features": [3, {"label": "Sizes", "description": "9"}], "address": "-", "seller": {"name": "b"}},
     ]
-    (tmp_path / "array.json").write_text(json.dumps(documents, indent=2, ensure_ascii=False), "utf-8")
+    (tmp_path / "an array.json").write_text("\n" + json.dumps(documents, indent=2, ensure_ascii=False), "utf-8")
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, documents)))
-    from_array = read_documents(spark, f"{tmp_path}/array.json", arrays=True)
-    assert rows(from_array) == rows(read_documents(spark, f"{tmp_path}/lines.json"))
+    (tmp_path / "array-per-line.json").write_text("\n".join(json.dumps([document]) for document in documents))
+    from_array = read_documents(spark, f"{tmp_path}/an array.json")
+    assert_rows(read_documents(spark, str(tmp_path)), rows(from_array) * 3)
     assert_rows(
         flatten(from_array).select("id", "name", "latitude", "seller_name", "min_price", "size_range"),
         [("1", "Élan", "17.5", "a", 7, None), ("2", None, None, "b", None, "9")],
@@ -57,6 +58,11 @@ def test_a_broken_json_file_fails_the_job(spark, tmp_path):
         read_documents(spark, str(tmp_path)).collect()
 
 
+def test_a_source_without_files_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_documents(spark, str(tmp_path))
+
+
 def test_the_last_of_repeated_keys_counts_and_nan_is_no_json(spark):
     repeated = '{"id": "1", "id": 2, "polygons_hash": {"city": {"name": "a", "name": "b"}}}'
     feed = table(spark, LISTING_FEED, {"payload": repeated}, {"payload": '{"id": NaN}'}, {"payload": '{"id": 1,}'})

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from propstar import schemas
+from propstar.streaming.batches import RunningTotals
 from propstar.streaming.ingest import BronzeFeed, BuilderKeys, StagedHistoryFeed
 from propstar.streaming.monitors import LocalityInventory, PriceDrops, ScrapeActivity
 from tests.support import assert_rows, rows, stopping, table, utc, write_parquet
@@ -30,6 +31,11 @@ class Inbox:
         return self.job.read()
 
 
+@pytest.fixture(params=[1, 50], ids=["folded", "logged"])
+def either_way_of_keeping_states(request, monkeypatch):
+    monkeypatch.setattr(RunningTotals, "BATCHES_PER_FOLD", request.param)
+
+
 def scrape(record_id, key, day, price=None, locality="a", active=None, crawl_day=12):
     return {
         "record_id": record_id,
@@ -100,6 +106,7 @@ def test_builder_keys_never_change(spark, tmp_path):
     assert sorted(rows(job.dimension.read(), "builder_key")) == [(4,), (997,), (998,), (1000,)]
 
 
+@pytest.mark.usefixtures("either_way_of_keeping_states")
 def test_inventory_replaces_states_and_drops_emptied_localities(spark, tmp_path):
     job = LocalityInventory(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job)
@@ -116,6 +123,7 @@ def test_inventory_replaces_states_and_drops_emptied_localities(spark, tmp_path)
     assert_rows(dashboard, [("TOWN", "A", 2, 20.0)])
 
 
+@pytest.mark.usefixtures("either_way_of_keeping_states")
 def test_activity_corrects_earlier_days(spark, tmp_path):
     job = ScrapeActivity(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job)
@@ -126,7 +134,7 @@ def test_activity_corrects_earlier_days(spark, tmp_path):
         scrape(5, "x", 1, crawl_day=8),
         scrape(6, "x", 1, crawl_day=8) | {"scraped_at": utc(2025, 5, 1)},
         scrape(7, "y", 2),
-        stop_at=(job.daily, "write"),
+        stop_at=(job.totals.table, "write"),
     )
     assert_rows(daily, [(date(2025, 5, 1), "TOWN", 2, 1, 0), (date(2025, 5, 2), "TOWN", 1, 1, 1)])
 

@@ -12,6 +12,7 @@ from propstar.plans import dimensions, listings, star
 from propstar.plans.audits import star_constraints
 from propstar.plans.crawls import CurrentListings
 from propstar.plans.facts import LISTING_FACT, LOOKED_UP, PLACE_FACT
+from propstar.plans.flatten import read_landed
 from propstar.plans.history import bulk_load, run_history
 from propstar.plans.silver import Silver
 from propstar.plans.staged import StagedLoader
@@ -113,8 +114,13 @@ def test_listings_workflow_resumes_after_a_stop_and_builds_the_hand_worked_star(
 
 
 def test_options_correct_the_build_and_a_new_run_replaces_it(spark, corpus, tmp_path):
-    options = listings.Options(keep_bathrooms=True, repair_prices=True, ignore_place_case=True)
+    leap_year = dimensions.Calendar(date(2024, 1, 1), date(2024, 12, 31))
+    options = listings.Options(
+        calendar=leap_year, trial_size=5, keep_bathrooms=True, repair_prices=True, ignore_place_case=True
+    )
     gold = listings.run_listings(corpus, str(tmp_path), options=options)
+    assert gold["dim_date"].count() == 366
+    assert read_landed(spark, str(tmp_path)).count() == 5
     assert rows(Silver.read(spark, f"{tmp_path}/silver").properties, "id", "bathrooms") == [(key, 3) for key in "1234"]
     assert dict(rows(gold[PLACE_FACT], "place_type", "accessibility_score")) == {"hospital": 10, "mall": 7, "school": 2}
     assert_is_the_star_of_the_corpus(listings.run_listings(corpus, str(tmp_path)))
