@@ -27,7 +27,8 @@ def is_positive(number: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """The number, or null where it is NaN or infinite."""
-    return F.when(is_finite(number), as_column(number))
+    # The remainder is the number itself, but NaN for an infinity. A condition would compute the number twice.
+    return F.nanvl(as_column(number) % float("inf"), F.lit(None))
 
 
 def positive(number: ColumnOrName) -> Column:

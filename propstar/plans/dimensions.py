@@ -194,6 +194,6 @@ BUILDER = Dimension(
     ("builder_name", "builder_type", "phone", "is_paid_seller"),
     {"is_verified": False, "reputation_score": 3},
 )
-AMENITIES = Dimension("dim_amenities", schemas.DIM_AMENITIES, ("is_default", *AMENITY_FLAGS))
+AMENITIES = Dimension("dim_amenities", schemas.DIM_AMENITIES, ("is_default", *AMENITY_FLAGS, "amenity_score"))
 
 ALL = (DATE, CITY, LOCALITY, PROPERTY_TYPE, CONFIGURATION, STATUS, BUILDER, AMENITIES)

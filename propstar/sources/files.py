@@ -60,10 +60,13 @@ def read_csv(
     return reader.csv(path, schema, enforceSchema=schema is not None)
 
 
-def write_csv(df: DataFrame, root: str, name: str, encoding: str = "UTF-8") -> str:
-    """Replace ``<root>/csv/<name>`` with CSV files that have a header. Returns the path."""
+def write_csv(df: DataFrame, root: str, name: str, encoding: str = "UTF-8", rows_per_file: int = 500_000) -> str:
+    """Replace ``<root>/csv/<name>`` with CSV files that have a header. Returns the path.
+
+    A file is read back by a single task, so a new one is begun after ``rows_per_file`` rows.
+    """
     path = f"{root}/csv/{name}"
-    df.write.options(**_CSV_DIALECT, encoding=encoding).csv(path, mode="overwrite")
+    df.write.options(**_CSV_DIALECT, encoding=encoding, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
     return path
 
 

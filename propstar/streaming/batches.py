@@ -10,6 +10,7 @@ from propstar.operators.columns import apply_to
 from propstar.operators.joins import attach, within_range_of
 from propstar.operators.rows import union_all
 from propstar.runtime import checkpoint
+from propstar.sources.files import find_files
 from propstar.sources.loads import AppendTable, VersionedTable
 
 
@@ -19,8 +20,12 @@ def start_batches(
     """Hand each batch to ``handle``, every ``interval`` or, without one, until all that has arrived is done.
 
     After a stop Spark repeats the last batch under the same number. Handlers label their writes with that number,
-    which makes the repetition harmless.
+    which makes the repetition harmless. Without its checkpoint a stream would count from 0 again and take new batches
+    for repeated ones, so that is refused.
     """
+    spark = stream.sparkSession
+    if find_files(spark, f"{root}/*/*=[0-9]*") and not find_files(spark, f"{root}/checkpoint/offsets/*"):
+        raise RuntimeError(f"{root} holds tables but no stream checkpoint. Restore it, or use a new folder.")
     writer = stream.writeStream.foreachBatch(handle).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()

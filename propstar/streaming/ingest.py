@@ -42,6 +42,10 @@ class BronzeFeed:
         writes = {name: partial(table.append, rows[name], batch_id) for name, table in self.tables.items()}
         concurrently(batch.sparkSession, writes)
 
+    def bronze(self) -> Bronze:
+        """The five tables as they stand, for building silver from."""
+        return Bronze(*(self.tables[name].read() for name in Bronze._fields))
+
     def read(self) -> DataFrame | None:
         """Per delivered file: its accepted and rejected documents, and the tags and places they brought."""
         if not all(table.loads() for table in self.tables.values()):

@@ -5,6 +5,8 @@ from propstar.sources.tables import INPUT_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, data_folder, settings, write_inputs
 
+DATA_KINDS = ("typical", "awkward", "empty")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,11 +37,20 @@ def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, []))
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
-def data_dir(request, spark):
+def _each_data_dir(request, spark):
     """Each folder of input tables. The awkward ones run in many partitions and in a time zone far from UTC."""
     if request.param == "awkward":
         with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
             yield request.getfixturevalue("awkward_dir")
     else:
         yield request.getfixturevalue("empty_dir") if request.param == "empty" else data_folder("sf0.01")
+
+
+@pytest.fixture(params=DATA_KINDS)
+def data_dir(request, spark):
+    yield from _each_data_dir(request, spark)
+
+
+@pytest.fixture(params=DATA_KINDS, scope="module")
+def module_data_dir(request, spark):
+    yield from _each_data_dir(request, spark)

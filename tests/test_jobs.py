@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL: on typical tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from propstar.jobs import (
@@ -95,14 +97,26 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, module_data_dir):
+    """The selected jobs' comparisons, run side by side, since one small job alone leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, module_data_dir), STATED_IN_SQL[job], module_data_dir)
+
+    selected = {item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(compare, job) for job in STATED_IN_SQL if job in selected}
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_gives_what_its_sql_states(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATED_IN_SQL[job], data_dir)
+def test_job_gives_what_its_sql_states(comparisons, job):
+    comparisons[job].result()
 
 
-def test_listing_fact_has_the_stated_measures_and_unique_keys(spark, data_dir):
-    fact = gold.fact_listings(spark, data_dir)
-    assert_matches_sql(fact.drop("listing_key"), gold_sql.LISTING_MEASURES, data_dir)
+def test_listing_fact_has_the_stated_measures_and_unique_keys(spark, module_data_dir):
+    fact = gold.fact_listings(spark, module_data_dir)
+    assert_matches_sql(fact.drop("listing_key"), gold_sql.LISTING_MEASURES, module_data_dir)
     keys = [key for (key,) in rows(fact, "listing_key")]
     assert len(set(keys)) == len(keys)
     assert all(key > 0 for key in keys)

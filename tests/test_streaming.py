@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from propstar import schemas
+from propstar.plans.silver import load_silver
+from propstar.sources.stores import FolderStore
 from propstar.streaming.batches import RunningTotals
 from propstar.streaming.ingest import BronzeFeed, BuilderKeys, StagedHistoryFeed
 from propstar.streaming.monitors import LocalityInventory, PriceDrops, ScrapeActivity
@@ -70,6 +72,16 @@ def test_feed_reaches_bronze_exactly_once(spark, tmp_path):
     assert rows(job.tables["amenities"].read(), "amenity") == [("Gym",)] * 2
     assert rows(job.tables["quarantine"].read(), "feed_id", "payload") == [(2, "{"), (5, None)]
 
+    silver = load_silver(job.bronze(), FolderStore(spark, f"{tmp_path}/silver"))
+    assert rows(silver.configurations) == [("1", "2 BHK", "Unknown", 2.0, 2.0)]
+
+
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
+    job = PriceDrops(spark, str(tmp_path))
+    job.alerts.write(spark.range(1), 7)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job).deliver(scrape(1, "x", 1, 5.0))
+
 
 def test_resent_staged_records_load_once(spark, tmp_path):
     def record(name, number, text="," * 11):
