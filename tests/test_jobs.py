@@ -50,6 +50,7 @@ STATED_IN_SQL = {
     silver.pivot_all_amenities: silver_sql.AMENITY_COVERAGE,
     upkeep.null_profile: upkeep_sql.NULL_PROFILE,
     upkeep.silver_constraint_audit: upkeep_sql.CONSTRAINT_VIOLATIONS,
+    upkeep.impute_price_bounds: upkeep_sql.FILLED_PRICE_BOUNDS,
     upkeep.delete_city_listings: upkeep_sql.REMAINING_LISTINGS,
     upkeep.rehearse_publishing: upkeep_sql.PUBLISHED_TABLE_SIZES,
     gold.listings_to_star: gold_sql.FACT_ROWS_PER_LISTING,

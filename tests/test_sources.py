@@ -58,8 +58,11 @@ def test_a_broken_json_file_fails_the_job(spark, tmp_path):
         read_documents(spark, str(tmp_path)).collect()
 
 
-def test_a_source_without_files_is_refused(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+@pytest.mark.parametrize("content", [None, "", "[\n]"])
+def test_a_source_without_documents_is_refused(spark, tmp_path, content):
+    if content is not None:
+        (tmp_path / "nothing.json").write_text(content)
+    with pytest.raises(ValueError, match="no documents"):
         read_documents(spark, str(tmp_path))
 
 
