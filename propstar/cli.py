@@ -81,8 +81,9 @@ def _listings(args: argparse.Namespace) -> DataFrame:
 
 def _history(args: argparse.Namespace) -> DataFrame:
     """Clean one city of a CSV export and load it into the history table, once."""
-    spark = build_session()
-    loaded = run_history(spark, args.source, args.output, args.city, args.anchor, args.encoding, args.delivery)
+    loaded = run_history(
+        build_session(), args.source, args.output, args.city, args.anchor, args.encoding, args.delivery, args.split
+    )
     return history_totals(loaded)
 
 
@@ -172,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--city", default=defaults.HISTORY_CITY, help="the city to keep")
     sub.add_argument("--anchor", type=datetime.fromisoformat, default=defaults.EXPORT_TAKEN_AT, help="time of export")
     sub.add_argument("--encoding", default=EXPORT_ENCODING, help="character set of the export")
+    sub.add_argument("--split", action="store_true", help="share huge files between tasks; needs strict quoting")
     sub.add_argument("--delivery", help="a name by which this export is recognised if it comes again")
 
     sub = command(_staged, "data", "output")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from propstar.functions import ColumnOrName, as_column
 from propstar.functions.text import null_if_empty
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
 
 
 def is_record(text: ColumnOrName, width: int) -> Column:
@@ -14,6 +15,11 @@ def is_record(text: ColumnOrName, width: int) -> Column:
     return F.rlike(text, F.lit(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")).eqNullSafe(True)
 
 
+def is_record_start(text: ColumnOrName) -> Column:
+    """Whether the text is well-formed up to its end, which lies inside a quoted field."""
+    return F.rlike(text, F.lit(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"))
+
+
 def split_record(text: ColumnOrName) -> Column:
     """The fields of a well-formed record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)

@@ -83,8 +83,7 @@ def resolve_relative_time(text: ColumnOrName, anchor: datetime) -> Column:
     def offset(sizes: dict[str, int], least: int, most: int) -> Column:
         entries = ", ".join(f"'{name}', {size}" for name, size in sizes.items())
         steps = F.try_element_at(F.expr(f"map({entries})"), unit) * quantity
-        in_calendar = F.abs(steps - (least + most) / 2) <= (most - least) / 2
-        return F.coalesce((steps * in_calendar.cast("int")).try_cast("bigint"), F.lit(0))
+        return F.when(steps.between(least, most), steps.cast("bigint")).otherwise(0)
 
     second = timedelta(seconds=1)
     month_number = anchor.year * 12 + anchor.month

@@ -23,7 +23,8 @@ def cartesian(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "lo
 def arc_metres(squared_chord: Column) -> Column:
     """The great-circle distance of two points, given the square of the straight line between them."""
     diameter = 2 * EARTH_RADIUS_M
-    return F.asin(F.least(F.sqrt(squared_chord) / diameter, F.when(squared_chord.isNotNull(), 1.0))) * diameter
+    # Floating-point error can make the chord between antipodes a little too long for the arcsine.
+    return F.nanvl(F.asin(F.sqrt(squared_chord) / diameter), F.pi() / 2) * diameter
 
 
 def distance_metres(start: tuple[ColumnOrName, ColumnOrName], end: tuple[ColumnOrName, ColumnOrName]) -> Column:

@@ -14,6 +14,7 @@ from propstar.functions.text import null_if_empty, parse_yes_no
 from propstar.operators.columns import apply_to, select_by_header
 from propstar.operators.rows import filter_any_equals
 from propstar.sources.files import read_csv, write_csv
+from propstar.sources.large_csv import read_large_csv
 from propstar.sources.loads import AppendTable
 
 EXPORT_ENCODING = "ISO-8859-1"
@@ -47,10 +48,13 @@ def type_staged_fields(fields: DataFrame) -> DataFrame:
     return numbers.withColumn("posted_on", parse_millis_instant("posted_on"))
 
 
-def read_export(spark: SparkSession, path: str, encoding: str = EXPORT_ENCODING) -> DataFrame:
-    """The twelve columns of a CSV export that the history table needs, picked by their header."""
-    rows = select_by_header(read_csv(spark, path, encoding=encoding), schemas.parsed(schemas.HISTORY_CSV).names)
-    return apply_to(rows, _COORDINATES, parse_number)
+def read_export(spark: SparkSession, path: str, encoding: str = EXPORT_ENCODING, split: bool = False) -> DataFrame:
+    """The twelve columns of a CSV export that the history table needs, picked by their header.
+
+    Each file is read by one task. For an export in few huge files, ``split`` shares every file between tasks.
+    """
+    rows = (read_large_csv if split else read_csv)(spark, path, encoding=encoding)
+    return apply_to(select_by_header(rows, schemas.parsed(schemas.HISTORY_CSV).names), _COORDINATES, parse_number)
 
 
 def bulk_load(table: AppendTable, stage: str, delivery: str, pattern: str = "*") -> None:
@@ -74,6 +78,7 @@ def run_history(
     anchor: datetime = EXPORT_TAKEN_AT,
     encoding: str = EXPORT_ENCODING,
     delivery: str | None = None,
+    split: bool = False,
 ) -> DataFrame:
     """Stage the export's cleaned rows under ``<target>/csv``, append them to ``<target>/history`` and return that.
 
@@ -83,6 +88,6 @@ def run_history(
     table = AppendTable(spark, f"{target}/history")
     delivery = delivery or _delivery_name(spark, source, city, anchor)
     if not table.has(delivery):
-        stage = write_csv(clean_history(read_export(spark, source, encoding), city, anchor), target, delivery)
+        stage = write_csv(clean_history(read_export(spark, source, encoding, split), city, anchor), target, delivery)
         bulk_load(table, stage, delivery)
     return table.read()

@@ -1,6 +1,8 @@
 """Files, stores and restart-safe tables. All names and texts are made up."""
 
+import csv
 import json
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +17,10 @@ from propstar.plans.flatten import flatten
 from propstar.plans.silver import Silver
 from propstar.schemas import LISTING_FEED
 from propstar.sources import files
+from propstar.sources.large_csv import read_large_csv
 from propstar.sources.loads import AppendTable, VersionedTable
 from propstar.sources.stores import CatalogStore, ConnectorStore, FolderStore
-from tests.support import assert_rows, rows, table, tuples
+from tests.support import assert_rows, rows, settings, table, tuples
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -31,6 +34,32 @@ def test_csv_keeps_quotes_padding_line_breaks_and_letters(spark, tmp_path):
     assert_rows(files.read_csv(spark, path, "a STRING, n INT, b STRING"), rows(written))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_is_read_exactly_wherever_its_splits_fall(spark, tmp_path, as_if_large, line_end):
+    texts = ["plain", " é ", "", 'a "b"', '"\n"', "a,b,c\nd,e,f\ng", "\r\n\r\n", "many\n" * 200]
+    draw = random.Random(0)
+    records = [[str(number), draw.choice(texts), draw.choice(texts)] for number in range(120)]
+    for name, part in (("one.csv", records[:80]), ("two.csv", records[80:])):
+        with open(tmp_path / name, "w", encoding="latin-1", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["n", "a.b", "c"], *part])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = read_large_csv(spark, str(tmp_path), "ISO-8859-1")
+        assert found.columns == ["n", "a.b", "c"]
+        assert_rows(found, [[text or None for text in record] for record in records])
+
+
+@pytest.mark.parametrize(
+    ("content", "problem"),
+    [('a,b\n5" pipe,1\nx,2\n', "stray quote"), ("a,b\n1,2,3\n", "MALFORMED_RECORD"), ("b,a\n1,2\n", "Another header")],
+)
+def test_a_large_csv_that_is_not_strict_fails_the_job(spark, tmp_path, content, problem):
+    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text(content)
+    with pytest.raises(SPARK_ERRORS, match=problem):
+        read_large_csv(spark, str(tmp_path)).collect()
+
+
 def test_json_files_hold_nulls_and_letters_as_they_are(spark, tmp_path):
     files.write_json(tuples(spark, "a STRING, b STRING", [("₹é", None)]), str(tmp_path), "t")
     assert "".join(part.read_text("utf-8") for part in tmp_path.glob("json/t/*.json")) == '{"a":"₹é","b":null}\n'

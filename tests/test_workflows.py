@@ -146,7 +146,8 @@ def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_
     assert final[PLACE_FACT].count() == silver.nearby_places.where("distance_km IS NOT NULL").count()
 
 
-def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spark, tmp_path, split):
     header = (
         "City_name, Property_id ,Extra,Locality_Name,Latitude,Longitude,Price_per_unit_area,Posted_On,"
         "Property_type,Property_status,Size,Price,Builder_name\r\n"
@@ -156,7 +157,8 @@ def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spar
     export.write_bytes(f"{header}{kept}{kept}Other,2,x,Vale,,,,,,,,,\r\n".encode("latin-1"))
 
     def run():
-        return run_history(spark, str(export), f"{tmp_path}/out", "PUNE", datetime(2020, 3, 1)).drop("load")
+        history = run_history(spark, str(export), f"{tmp_path}/out", "PUNE", datetime(2020, 3, 1), split=split)
+        return history.drop("load")
 
     with stopping(AppendTable, "append"), pytest.raises(Stopped):
         run()
