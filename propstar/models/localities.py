@@ -16,7 +16,7 @@ from propstar.operators.ordering import group_median
 from propstar.operators.rows import first_per_key
 from propstar.plans.silver import Silver
 from propstar.reports.common import PLACE, rated_in_place
-from propstar.runtime import checkpoint
+from propstar.runtime import checkpoint, materialize
 from propstar.schemas import AMENITY_FLAGS
 
 # Map resolutions in cells per degree, from about 200 m to 14 km.
@@ -50,7 +50,7 @@ def infer_missing_locality(properties: DataFrame, cutoff: date = TRAINING_CUTOFF
         F.max(F.struct("votes", "locality"))["locality"].alias("winner"),
         (F.max("votes") / (F.sum("votes") + _OWN_VOTES)).alias("confidence"),
     )
-    guesses = attach(_in_cells(others).select("id", *cell), winners, cell, "inner").groupBy("id")
+    guesses = attach(_in_cells(others).select("id", *cell), materialize(winners, "winners"), cell).groupBy("id")
     by_map = guesses.agg(F.max(F.struct("confidence", "resolution", "winner"))["winner"].alias("by_map"))
 
     most_frequent = [F.desc("count"), "locality"]

@@ -78,7 +78,7 @@ def proximity_links(points: DataFrame, on: str, max_metres: int, budget: int = C
     Cells are so small that all points in one are linked: they hang from its first id. Two cells need only one edge.
     """
     side = max_metres / math.sqrt(3)
-    located = _points(points, on).withColumn("cell", _cell(side, "0"))
+    located = _points(points, on).withColumn("cell", _cell(side, 0))
     heads = located.groupBy("cell").agg(F.min("id").alias("head"))
     members = materialize(attach(located, heads, ["cell"]).drop("cell"), "members")
     spots = materialize(members.select(*_AXES, "kind", F.col("head").alias("id")).distinct(), "spots")
@@ -100,9 +100,9 @@ def _points(df: DataFrame, on: str) -> DataFrame:
     return require_columns(df, on).select(*position, F.col(on).cast("string").alias("kind"), "id")
 
 
-def _cell(top_side: float, level: str) -> Column:
-    """The name of a point's cell after the top cells were halved as often as the SQL ``level`` says."""
-    indices = ", ".join(f"floor({axis} / {top_side}D * shiftleft(1L, {level}))" for axis in _AXES)
+def _cell(top_side: float, level: int) -> Column:
+    """The name of a point's cell after the top cells were halved ``level`` times."""
+    indices = ", ".join(f"floor({axis} / {top_side / 2**level}D)" for axis in _AXES)
     return F.expr(f"concat_ws(' ', {indices}, {level}, kind)")
 
 
@@ -136,12 +136,12 @@ class _Search:
             level += 1
             settled.append(pairs.where("crowding IS NULL"))
             pairs = self._pruned(self._halved(pairs.where("crowding IS NOT NULL"), level))
-        return self._compare_points(union_all([*settled, pairs]), level)
+        return self._compare_points([*settled, pairs])
 
     def _cells(self, points: DataFrame, role: str, level: int, *carry: str) -> DataFrame:
         """The occupied cells with their size, first id and bounding box."""
         box = (F.expr(f"{end}({axis}) AS {role}_{end}_{axis}") for axis in _AXES for end in ("min", "max"))
-        cells = points.groupBy(_cell(self.top_side, str(level)).alias(f"{role}_cell"), *carry)
+        cells = points.groupBy(_cell(self.top_side, level).alias(f"{role}_cell"), *carry)
         return cells.agg(F.count("*").alias(f"{role}_size"), F.min("id").alias(f"{role}_first_id"), *box)
 
     def _neighbouring_cells(self) -> DataFrame:
@@ -162,7 +162,7 @@ class _Search:
         parents = parts = pairs.selectExpr("origin_cell AS origin_parent", "target_cell AS target_parent", "reach")
         for role, points in (("origin", self.origins), ("target", self.targets)):
             parent = f"{role}_parent"
-            inside = points.withColumn(parent, _cell(self.top_side, str(level - 1)))
+            inside = points.withColumn(parent, _cell(self.top_side, level - 1))
             inside = attach(inside, parents.select(parent).distinct(), [parent], "left_semi")
             parts = parts.join(self._cells(inside, role, level, parent), parent)
         return parts
@@ -177,13 +177,17 @@ class _Search:
         kept = self.prune(bounded.where("near <= reach")).withColumn("crowding", F.when(is_crowded, comparisons))
         return materialize(kept.select("origin_cell", "target_cell", "reach", "crowding"), "cell-pairs")
 
-    def _compare_points(self, pairs: DataFrame, deepest: int) -> DataFrame:
-        def in_cells(points: DataFrame, role: str) -> DataFrame:
-            at_every_level = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
-            columns = at_every_level.select(_cell(self.top_side, "level").alias("cell"), "id", *_AXES)
-            return columns.toDF(*(f"{role}_{name}" for name in columns.columns))
+    def _compare_points(self, pairs_by_level: list[DataFrame]) -> DataFrame:
+        """Bring each origin its candidates in one task, so that a top-k can drop most before the next shuffle."""
 
-        compared = in_cells(self.origins, "origin").join(pairs, "origin_cell")
-        compared = compared.join(in_cells(self.targets, "target"), "target_cell")
+        def in_paired_cells(points: DataFrame, role: str) -> DataFrame:
+            names = [f"{role}_{name}" for name in ("cell", "id", *_AXES)]
+            return union_all(
+                points.select(_cell(self.top_side, level), "id", *_AXES).toDF(*names).join(pairs, names[0], "left_semi")
+                for level, pairs in enumerate(pairs_by_level)
+            )
+
+        candidates = union_all(pairs_by_level).join(in_paired_cells(self.targets, "target"), "target_cell")
+        compared = in_paired_cells(self.origins, "origin").join(candidates, "origin_cell")
         measured = compared.withColumn("distance_m", _metres("origin_{axis} - target_{axis}"))
         return measured.where("distance_m <= reach").selectExpr("origin_id AS id", "target_id", "distance_m")

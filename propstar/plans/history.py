@@ -82,8 +82,8 @@ def run_history(
 ) -> DataFrame:
     """Stage the export's cleaned rows under ``<target>/csv``, append them to ``<target>/history`` and return that.
 
-    Each delivery is loaded once. By default it is known by the paths, sizes and times of the export's files; name it
-    in ``delivery`` to have it recognised after the files were copied or touched.
+    All files of ``source`` together are one delivery, which is loaded once. By default it is known by their paths,
+    sizes and times; name it in ``delivery`` to have it recognised after the files were copied or touched.
     """
     table = AppendTable(spark, f"{target}/history")
     delivery = delivery or _delivery_name(spark, source, city, anchor)
