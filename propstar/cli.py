@@ -76,6 +76,8 @@ def _listings(args: argparse.Namespace) -> DataFrame:
     switches = {switch: getattr(args, switch) for switch in _SWITCHES}
     options = Options(site, Calendar(*args.calendar), args.trial_size, **switches)
     documents = read_documents(build_session(), args.source, args.lines_only)
+    if documents.isEmpty():
+        raise SystemExit(f"There are no documents in {args.source}; building on that would empty all tables.")
     return row_counts(run_listings(documents, args.output, args.as_of, args.run_id, options))
 
 

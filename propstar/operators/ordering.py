@@ -29,18 +29,22 @@ def _sliced(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(clustered(df, order_by).withColumns(places))
 
 
+def _position(rows: DataFrame) -> Column:
+    """A sliced row's position among all rows, from 0."""
+    slice_count = rows.rdd.getNumPartitions()
+    if slice_count <= 1:
+        return F.col("_row")
+    shifts, rows_before = [0] * slice_count, 0
+    for index, first_row, size in sorted(rows.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()):
+        shifts[index] = rows_before - first_row
+        rows_before += size
+    return F.expr(f"_row + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+
+
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
     """Number the rows densely from ``after + 1`` in the given order, nulls last, passing over ``MISSING_KEY``."""
     rows = _sliced(df, [F.asc_nulls_last(name) for name in order_by])
-    slices = rows.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
-
-    shifts = [0] * (max((index for index, _, _ in slices), default=0) + 1)
-    next_key = after + 1
-    for index, first_row, size in sorted(slices):
-        shifts[index] = next_key - first_row
-        next_key += size
-
-    number = F.expr(f"_row + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+    number = _position(rows) + (after + 1)
     if after < MISSING_KEY:
         number += (number >= MISSING_KEY).cast("bigint")
     return rows.select(number.alias(key), *df.columns)

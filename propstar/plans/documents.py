@@ -28,17 +28,14 @@ def _typed_fields(document: Column) -> list[Column]:
 
 
 def read_documents(spark: SparkSession, path: str, lines_only: bool = False) -> DataFrame:
-    """The documents in JSON files. A source without any is an error, since building on it would empty all tables.
+    """The documents in JSON files, each of which is one array or has one document per line.
 
     ``record_id`` settles ties between documents of one listing. One that brings none gets a hash of its content.
     """
     declared = schemas.parsed(schemas.DOCUMENT)
     unread = StructType([StructField(name, VariantType()) for name in ["record_id", *declared.names]])
-    source = read_json(spark, path, unread, lines_only)
-    if source.isEmpty():
-        raise ValueError(f"There are no documents in {path}")
     shaped = (f"try_cast({f.name} AS {skeleton(f.dataType).simpleString()}) AS {f.name}" for f in declared)
-    documents = source.selectExpr(
+    documents = read_json(spark, path, unread, lines_only).selectExpr(
         "try_cast(record_id AS BIGINT) AS record_id", f"struct({', '.join(shaped)}) AS document"
     )
     typed = documents.select("record_id", *_typed_fields(F.col("document")))

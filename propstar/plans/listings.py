@@ -1,7 +1,6 @@
 """The listings workflow: scraped documents through the flat, bronze and silver layers to the gold star."""
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -64,25 +63,27 @@ def run_listings(
         "bronze": lambda: load_bronze(read_landed(spark, output), bronze, constants),
         "silver": lambda: load_silver(Bronze.read(bronze), silver, as_of, options.lenient, options.repair_prices),
     }
-    _run_in_order(stages, VersionedTable(spark, f"{output}/progress"), run_id or uuid.uuid4().hex)
+    _run_in_order(stages, VersionedTable(spark, f"{output}/progress"), run_id)
 
     load = Refresh(spark, gold.root) if options.incremental else Rebuild(gold)
     return load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case, options.calendar)
 
 
-def _run_in_order(stages: Mapping[str, Callable[[], object]], progress: VersionedTable, run_id: str) -> None:
+def _run_in_order(stages: Mapping[str, Callable[[], object]], progress: VersionedTable, run_id: str | None) -> None:
     """Run the stages that this run hasn't finished. All are run again if another run has come in between."""
-    record = progress.read()
-    last = None if record is None else record.first()
-    finished = last.finished if last and last.run_id == run_id else 0
 
-    def note(count: int) -> None:
-        progress.write(progress.spark.sql("SELECT ? AS run_id, ? AS finished", args=[run_id, count]))
+    def note(finished: int) -> None:
+        progress.write(progress.spark.sql("SELECT string(?) AS run_id, ? AS finished", args=[run_id, finished]))
+
+    record = progress.read()
+    last_run_id, finished = (None, 0) if record is None else record.first()
+    if finished and last_run_id != run_id:
+        finished = 0
+        note(finished)
 
-    if last and not finished:
-        note(0)
     for number, (name, stage) in enumerate(stages.items(), start=1):
         if number > finished:
-            logger.info("Run %s: writing the %s layer", run_id, name)
+            logger.info("Writing the %s layer", name)
             stage()
-            note(number)
+            if run_id:
+                note(number)

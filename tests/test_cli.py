@@ -29,6 +29,15 @@ def test_reports_run_on_the_silver_layer_that_the_workflow_wrote(spark, tmp_path
     assert rows(spark.read.parquet(f"{tmp_path}/tiers")) == [("Unknown", "Unknown", "Tier 2", 1, None, 1.0)]
 
 
+@pytest.mark.parametrize("content", [None, "", "[\n]"])
+def test_the_workflow_refuses_a_source_without_documents(spark, tmp_path, content):
+    if content is not None:
+        (tmp_path / "nothing.json").write_text(content)
+    with pytest.raises(SystemExit, match="no documents"):
+        main(["listings", "--source", str(tmp_path), "--output", f"{tmp_path}/lake", "--as-of", "2026-01-02"])
+    assert not (tmp_path / "lake").exists()
+
+
 def test_a_stream_takes_what_has_arrived_and_shows_its_result(spark, tmp_path, capsys):
     write_parquet(tmp_path / "inbox" / "1.parquet", schemas.SILVER_PROPERTIES, [{"id": "1", "seller_name": "Acme"}])
     main(["stream", "builder-keys", "--inbox", f"{tmp_path}/inbox", "--output", str(tmp_path)])

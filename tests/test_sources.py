@@ -87,14 +87,6 @@ def test_a_broken_json_file_fails_the_job(spark, tmp_path):
         read_documents(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("content", [None, "", "[\n]"])
-def test_a_source_without_documents_is_refused(spark, tmp_path, content):
-    if content is not None:
-        (tmp_path / "nothing.json").write_text(content)
-    with pytest.raises(ValueError, match="no documents"):
-        read_documents(spark, str(tmp_path))
-
-
 def test_the_last_of_repeated_keys_counts_and_nan_is_no_json(spark):
     repeated = '{"id": "1", "id": 2, "polygons_hash": {"city": {"name": "a", "name": "b"}}}'
     feed = table(spark, LISTING_FEED, {"payload": repeated}, {"payload": '{"id": NaN}'}, {"payload": '{"id": 1,}'})

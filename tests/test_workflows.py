@@ -113,6 +113,13 @@ def test_listings_workflow_resumes_after_a_stop_and_builds_the_hand_worked_star(
     }
 
 
+@pytest.mark.parametrize("other_run_id", ["other", None])
+def test_a_run_starts_over_if_another_has_come_in_between(corpus, tmp_path, other_run_id):
+    for run_id, stage in (("nightly", "load_bronze"), (other_run_id, "land"), ("nightly", "land")):
+        with stopping(listings, stage), pytest.raises(Stopped):
+            listings.run_listings(corpus, str(tmp_path), run_id=run_id)
+
+
 def test_options_correct_the_build_and_a_new_run_replaces_it(spark, corpus, tmp_path):
     leap_year = dimensions.Calendar(date(2024, 1, 1), date(2024, 12, 31))
     options = listings.Options(
