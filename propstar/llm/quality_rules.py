@@ -31,10 +31,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     trusted text all are 0.
     """
     both = texts(docs).withColumn("trusted", F.lit(0)).union(texts(trusted).withColumn("trusted", F.lit(1)))
-    grams = both.select("trusted", F.explode(_gram_hashes(F.col("text"))).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
-        F.sum("trusted").alias("target"), F.sum(1 - F.col("trusted")).alias("raw")
-    )
+    split = evaluated_once(both.select("trusted", _tokens(F.col("text")).alias("tokens")), "tokens")
+    ending_here = F.array(*_gram_buckets(F.col("tokens"), F.col("pos"), buckets))
+    grams = split.select("*", F.posexplode("tokens")).select("trusted", F.explode(ending_here).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.sum("trusted").alias("target"), F.sum(1 - F.col("trusted")).alias("raw"))
+
     # The window spans one row per bucket.
     predicted = F.expr("raw * coalesce(try_divide(sum(target) OVER (), sum(raw) OVER ()), 0)")
     log_ratio = F.round(_PER_NAT * F.log((F.col("target") + smoothing) / (predicted + smoothing))).cast("int")
@@ -66,28 +67,28 @@ def apply_rules(docs: DataFrame, log_ratios: Sequence[int], threshold: float = -
     )
 
 
-def _gram_hashes(text: Column) -> Column:
-    """A hash of each word or run of punctuation, and of each pair of adjacent ones."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 0)
 
-    def with_pairs(tokens: Column) -> Column:
-        pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-        firsts, seconds = F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs)
-        return F.concat(tokens, F.zip_with(firsts, seconds, lambda first, second: F.hash(first, second)))
 
-    tokens = F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
+def _gram_buckets(tokens: Column, place: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and the bigram that end at a place. The first token pairs with the text's start."""
+    token, previous = F.get(tokens, place), F.coalesce(F.get(tokens, place - 1), F.lit(""))
+    return [F.pmod(gram, F.lit(buckets)) for gram in (F.hash(token), F.hash(previous, token))]
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[int]) -> Column:
     # Spark folds this into one array constant. A literal per bucket would take seconds to build.
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
 
-    def mean(grams: Column) -> Column:
-        zero, buckets = F.lit(0).cast("bigint"), F.lit(len(log_ratios))
-        total = F.aggregate(grams, zero, lambda so_far, gram: so_far + F.get(table, F.pmod(gram, buckets)))
-        return total / F.greatest(F.size(grams), F.lit(1)) / _PER_NAT
+    def mean(tokens: Column) -> Column:
+        def add(total: Column, place: Column) -> Column:
+            return sum((F.get(table, bucket) for bucket in _gram_buckets(tokens, place, len(log_ratios))), total)
 
-    return let(_gram_hashes(text), mean)
+        total = F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), F.lit(0).cast("bigint"), add)
+        return F.when(F.size(tokens) > 0, total / F.size(tokens) / (2 * _PER_NAT)).otherwise(0.0)
+
+    return let(_tokens(text), mean)
 
 
 def _counts(text: Column) -> Column:
@@ -113,14 +114,14 @@ def _repeated_words(tokens: Column) -> Column:
     with their place in its lower half. Only those that share their hash are then compared word for word.
     """
 
-    def hash_and_place(place: Column) -> Column:
-        return F.shiftleft(F.hash(tokens[place], tokens[place + 1], tokens[place + 2]).cast("bigint"), 32) + place
+    def hash_and_place(third: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.get(tokens, place), F.get(tokens, place + 1), third), 32).bitwiseOR(place)
 
     def spelled_out(key: Column) -> Column:
         place = key.bitwiseAND(0x7FFFFFFF).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(tokens, place + 1, 3)).alias("run"), place.alias("place"))
 
-    hashed = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), hash_and_place)
+    hashed = F.transform(F.slice(tokens, 3, F.size(tokens)), hash_and_place)
     suspects = _with_an_equal(hashed, lambda key: F.shiftright(key, 32))
     repeated = _with_an_equal(F.transform(suspects, spelled_out), lambda suspect: suspect["run"])
     covered = F.transform(repeated, lambda run: F.sequence(run["place"], run["place"] + 2))
@@ -131,6 +132,9 @@ def _with_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another one has too. The key must be what the items sort by first."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
+        def has_equal(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal)
 
     return let(F.sort_array(items), beside_an_equal)
