@@ -1,8 +1,8 @@
 """The corpus operators as jobs over a folder of tables, with the settings that they have in production.
 
 ``documents`` has ``doc_id`` and ``text``. ``labels`` marks some of them by ``quality`` and ``toxic``, 0 or 1. ``pages``
-has ``page_id``, ``url`` and ``html``. Vocabularies lie in the folder that the variable ``TOKENIZER_DIR`` names. Jobs that
-write files do so under ``spark.checkpoint.dir``, and report what they read back from there.
+has ``page_id``, ``url`` and ``html``. Vocabularies lie in the folder that the variable ``TOKENIZER_DIR`` names. Jobs
+that write files put them in ``output``, or else under ``spark.checkpoint.dir``, and report what they read back.
 """
 
 import os
@@ -98,9 +98,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sharded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharded_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as token shards, each ending with the id 2, and report where each one lies in them."""
-    folder = scratch_path(spark, "token-shards")
+    folder = output or scratch_path(spark, "token-shards")
     token_shards.write_shards(read_table(spark, data_dir, "documents"), folder, vocabulary_path(BYTE_BPE), end_id=2)
     return token_shards.read_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -122,9 +122,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.select("doc_id", fingerprints.to_text(F.col("sketch")).alias("fingerprint"), "n_shingles")
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the pages as WARC files, and report the record that each one has in them."""
-    folder = scratch_path(spark, "warc")
+    folder = output or scratch_path(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
     captures = warc.read_warc(spark, folder)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
