@@ -74,7 +74,7 @@ def _listings(args: argparse.Namespace) -> DataFrame:
     """Take scraped JSON documents through bronze and silver to the gold star."""
     site = Site(args.origin, dict(args.rewrite_image or DEFAULT_SITE.image_rewrites))
     switches = {switch: getattr(args, switch) for switch in _SWITCHES}
-    options = Options(site, Calendar(*args.calendar), args.trial_size, **switches)
+    options = Options(site, Calendar(*args.calendar), **switches)
     documents = read_documents(build_session(), args.source, args.lines_only)
     if documents.isEmpty():
         raise SystemExit(f"There are no documents in {args.source}; building on that would empty all tables.")
@@ -166,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_listings, "source", "output", switches=list(_SWITCHES))
     _add_dates(sub)
     sub.add_argument("--lines-only", action="store_true", help="don't look for files that are one JSON array")
-    sub.add_argument("--trial-size", type=int, help="build from only this many documents")
     sub.add_argument("--run-id", help="repeat a stopped run's id to skip the layers that it finished")
     sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="what relative links are prefixed with")
     sub.add_argument("--rewrite-image", nargs=2, action="append", metavar=("OLD", "NEW"), help="replace in image links")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from propstar.defaults import AS_OF
 from propstar.functions.prices import repaired_amount_range
-from propstar.operators.flags import pivot_flags
+from propstar.operators.flags import flag_coverage, pivot_flags
 from propstar.operators.rows import drop_inverted_range, require_columns
 from propstar.plans import silver
 from propstar.plans.bronze import Bronze, split_listings
 from propstar.plans.flatten import flatten
 from propstar.runtime import checkpoint
-from propstar.sources.stores import folder_or_scratch, save, save_all
+from propstar.sources.stores import folder_or_scratch, save
 from propstar.sources.tables import read_input
 
 
@@ -131,8 +131,6 @@ def clean_nearby_places(spark: SparkSession, data_dir: str, output: str | None =
 def pivot_all_amenities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a wide table with a flag for every amenity in the data; show how many listings have each."""
     pairs = checkpoint(_bronze(spark, data_dir).amenities.withColumn("amenity", F.trim("amenity")).distinct())
-    wide, overflow = pivot_flags(pairs, "id", "amenity", {text: flag for flag, text in silver.AMENITY_NAMES.items()})
-    stored = save_all(folder_or_scratch(spark, output), {"all_amenities": wide, "rare_amenities": overflow})
-
-    coverage = require_columns(pairs, "amenity").groupBy("amenity").agg(F.count("*").alias("listings_with"))
-    return coverage.withColumn("listings_without", stored["all_amenities"].count() - F.col("listings_with"))
+    wide = pivot_flags(pairs, "id", "amenity", {text: flag for flag, text in silver.AMENITY_NAMES.items()})
+    stored = save(folder_or_scratch(spark, output), "all_amenities", wide)
+    return flag_coverage(stored, "id").toDF("amenity", "listings_with", "listings_without")

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from propstar.defaults import AS_OF
-from propstar.operators.rows import take_first
 from propstar.plans.bronze import PARENT_CONSTANTS, Bronze, load_bronze
 from propstar.plans.dimensions import Calendar
 from propstar.plans.flatten import DEFAULT_SITE, Site, flatten, land, read_landed
@@ -27,7 +26,6 @@ class Options:
     Attributes:
         site: How links are completed and rewritten.
         calendar: The days that the calendar dimension covers.
-        trial_size: Build from only this many documents, those with the lowest ``record_id``.
         keep_bathrooms: Keep the scraped bathroom counts instead of giving every listing two.
         repair_prices: Recover single prices and ranges that share one unit.
         lenient: Fill missing price bounds and all other gaps instead of dropping listings.
@@ -37,7 +35,6 @@ class Options:
 
     site: Site = DEFAULT_SITE
     calendar: Calendar = Calendar()
-    trial_size: int | None = None
     keep_bathrooms: bool = False
     repair_prices: bool = False
     lenient: bool = False
@@ -54,8 +51,6 @@ def run_listings(
     is always safe. A restart under the same ``run_id`` also skips the layers before gold that the run had finished.
     """
     spark = documents.sparkSession
-    if options.trial_size:
-        documents = take_first(documents, options.trial_size, ["record_id"])
     bronze, silver, gold = (FolderStore(spark, f"{output}/{layer}") for layer in ("bronze", "silver", "gold"))
     constants = {} if options.keep_bathrooms else PARENT_CONSTANTS
     stages = {

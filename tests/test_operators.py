@@ -106,15 +106,19 @@ def test_fingerprints_are_equal_exactly_for_equal_rows(spark):
     assert with_fingerprint(table).select("fingerprint").distinct().count() == len(different)
 
 
-def test_pivot_keeps_values_apart_and_returns_those_it_has_no_room_for(spark):
+def test_pivot_keeps_values_apart_and_fails_rather_than_leave_one_out(spark, monkeypatch):
     values = ["Gym", "GYM", "S.T.P. `x`", "id", ""]
-    pairs = [*((key, value) for key in ("1", None) for value in values), ("2", None), ("3", "rare")]
-    wide, rest = flags.pivot_flags(tuples(spark, "id STRING, a STRING", pairs), "id", "a", {"Gym": "has_gym"}, 5)
-    assert sorted(field.metadata["comment"] for field in wide.schema[1:]) == sorted(values)
+    pairs = [*((key, value) for key in ("1", None) for value in values), ("2", None)]
+    table = tuples(spark, "id STRING, a STRING", pairs)
+    wide = flags.pivot_flags(table, "id", "a", {"Gym": "has_gym"})
     assert wide.schema["has_gym"].metadata["comment"] == "Gym"
     assert all(name.isidentifier() for name in wide.columns) and len(set(wide.columns)) == 6
-    assert_rows(wide, [(key, *[key in ("1", None)] * 5) for key in ("1", None, "2", "3")])
-    assert_rows(rest, [("3", "rare")])
+    assert_rows(wide, [(key, *[key != "2"] * 5) for key in ("1", None, "2")])
+    assert_rows(flags.flag_coverage(wide, "id"), [(value, 2, 1) for value in values])
+
+    monkeypatch.setattr(flags, "WIDEST_TABLE", 4)
+    with pytest.raises(ValueError, match="too many for a column each"):
+        flags.pivot_flags(table, "id", "a", {})
 
 
 def test_medians_fill_nulls_and_nans_and_leave_an_empty_column_null(spark):

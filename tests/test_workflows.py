@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from propstar import schemas
+from propstar.jobs.silver import pivot_all_amenities
 from propstar.operators.quality import constraint_violations
 from propstar.plans import dimensions, listings, star
 from propstar.plans.audits import star_constraints
@@ -14,10 +15,10 @@ from propstar.plans.crawls import CurrentListings
 from propstar.plans.facts import LISTING_FACT, LOOKED_UP, PLACE_FACT
 from propstar.plans.flatten import read_landed
 from propstar.plans.history import bulk_load, run_history
-from propstar.plans.silver import Silver
+from propstar.plans.silver import AMENITY_NAMES, Silver
 from propstar.plans.staged import StagedLoader
 from propstar.sources.loads import AppendTable, VersionedTable
-from tests.support import Stopped, assert_rows, rows, stopping, table, tuples, utc
+from tests.support import Stopped, assert_rows, rows, stopping, table, tuples, utc, write_parquet
 
 
 def document(key, posted, price, max_price, locality, coords, seller=None, units=(), tags=(), amenities=(), places=()):
@@ -122,17 +123,28 @@ def test_a_run_starts_over_if_another_has_come_in_between(corpus, tmp_path, othe
 
 def test_options_correct_the_build_and_a_new_run_replaces_it(spark, corpus, tmp_path):
     leap_year = dimensions.Calendar(date(2024, 1, 1), date(2024, 12, 31))
-    options = listings.Options(
-        calendar=leap_year, trial_size=5, keep_bathrooms=True, repair_prices=True, ignore_place_case=True
-    )
+    options = listings.Options(calendar=leap_year, keep_bathrooms=True, repair_prices=True, ignore_place_case=True)
     gold = listings.run_listings(corpus, str(tmp_path), options=options)
     assert gold["dim_date"].count() == 366
-    assert read_landed(spark, str(tmp_path)).count() == 5
+    assert read_landed(spark, str(tmp_path)).count() == len(CORPUS)
     assert rows(Silver.read(spark, f"{tmp_path}/silver").properties, "id", "bathrooms") == [(key, 3) for key in "1234"]
     assert dict(rows(gold[PLACE_FACT], "place_type", "accessibility_score")) == {"hospital": 10, "mall": 7, "school": 2}
     assert_is_the_star_of_the_corpus(listings.run_listings(corpus, str(tmp_path)))
 
 
+def test_every_one_of_over_a_thousand_amenities_gets_its_stored_flag(spark, tmp_path):
+    common, rare = [f"Court {number}" for number in range(1_001)], list(AMENITY_NAMES.values())
+    offered = {"1": common, "2": common, "3": rare}
+    records = [document(key, None, None, None, None, None, amenities=names) for key, names in offered.items()]
+    write_parquet(tmp_path / "raw_listings.parquet", schemas.RAW_LISTINGS, records)
+
+    coverage = pivot_all_amenities(spark, str(tmp_path), str(tmp_path))
+    assert_rows(coverage, [*((name, 2, 1) for name in common), *((name, 1, 2) for name in rare)])
+    stored = spark.read.parquet(f"{tmp_path}/all_amenities.parquet")
+    assert len(stored.columns) == 1 + 1_006
+    assert_rows(stored.select("id", *AMENITY_NAMES), [(key, *[key == "3"] * 5) for key in offered])
+
+
 def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_dir, tmp_path):
     silver, root = Silver.read(spark, awkward_dir), str(tmp_path)
     early = Silver(*(part.where("id < '3' OR id IS NULL") for part in silver))
