@@ -1,5 +1,6 @@
 """Bulk loading of staged CSV records into the history table, with a quarantine for those that are broken."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from propstar.operators.joins import attach
 from propstar.operators.rows import union_all
 from propstar.plans.history import type_staged_fields
 from propstar.runtime import checkpoint, concurrently
-from propstar.sources.loads import AppendTable
+from propstar.sources.loads import AppendTable, FoldedLog
 
 _POSITION = ["file_name", "record_no"]
 _HEADER_NO = 1
@@ -21,23 +22,25 @@ class StagedLoader:
     """The tables under ``root`` that staged records end up in: ``history``, ``quarantine`` or ``headers``.
 
     A record is known by its file and position, and is new until one of the three holds it. A load that stopped after
-    writing only some of them is therefore completed by running it again.
+    writing only some of them is therefore completed by running it again. Each load first notes the names of its files,
+    so that a later one has to search only the loads with a file that has come again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._tables = {name: AppendTable(spark, f"{root}/{name}") for name in ("history", "quarantine", "headers")}
         self.history, self.quarantine = self._tables["history"], self._tables["quarantine"]
+        self._files = FoldedLog(spark, f"{root}/files")
 
     def load(self, records: DataFrame, pattern: str = ".*") -> None:
         """Load the records not seen before, from the files whose whole name matches the regular expression."""
         matching = records.where(F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z"))
-        fresh = matching.dropDuplicates(_POSITION)
-        if (stored := self._stored_records()) is not None:
-            # Of all stored records, only those of files that came again need to be shuffled.
-            resent = attach(stored, matching.select("file_name").distinct(), ["file_name"], "left_semi")
-            fresh = fresh.join(resent, _POSITION, "left_anti")
+        fresh, files = matching.dropDuplicates(_POSITION), matching.select("file_name").distinct()
+        if (loads := self._loads_with(files)) and (stored := self._stored_records(loads)) is not None:
+            fresh = fresh.join(attach(stored, files, ["file_name"], "left_semi"), _POSITION, "left_anti")
         names = schemas.parsed(schemas.HISTORY_TABLE).names
         fresh = checkpoint(fresh.withColumn("well_formed", is_record("csv_text", len(names))))
+        if loads and fresh.isEmpty():
+            return
 
         origin, is_header = [*_POSITION, "staged_at"], F.col("record_no") == _HEADER_NO
         split = fresh.where(~is_header & F.col("well_formed")).withColumn("fields", split_record("csv_text"))
@@ -47,15 +50,21 @@ class StagedLoader:
             "quarantine": fresh.where(~is_header & ~F.col("well_formed")).select(*origin, "csv_text"),
             "headers": fresh.where(is_header).select(*origin, "csv_text"),
         }
-        load = max(table.next_load() for table in self._tables.values())
+        load = self._files.next_load()
+        self._files.append(fresh.select("file_name").distinct(), load)
         writes = {name: partial(table.append, rows[name], load) for name, table in self._tables.items()}
         concurrently(records.sparkSession, writes)
 
-    def _stored_records(self) -> DataFrame | None:
+    def _loads_with(self, files: DataFrame) -> list[int]:
+        if (noted := self._files.read()) is None:
+            return []
+        return [load for (load,) in noted.join(files, "file_name", "left_semi").select("load").distinct().collect()]
+
+    def _stored_records(self, loads: Sequence[int] | None = None) -> DataFrame | None:
         parts = [
-            table.read().select(*_POSITION, "staged_at", F.lit(name).alias("stored_in"))
+            rows.select(*_POSITION, "staged_at", F.lit(name).alias("stored_in"))
             for name, table in self._tables.items()
-            if table.loads()
+            if (rows := table.read(loads)) is not None
         ]
         return union_all(parts) if parts else None
 

@@ -5,9 +5,12 @@ that stops midway is therefore invisible, and one that finished is never repeate
 """
 
 import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propstar.runtime import hadoop_path
 from propstar.sources.files import find_files
 
 
@@ -45,9 +48,11 @@ class AppendTable(_Subfolders):
 
     prefix = "load"
 
-    def loads(self, after: int | None = None) -> list[str]:
-        """The labels of the finished loads, or of those with a number above ``after``."""
-        return [load for load in self._begun() if (after is None or int(load) > after) and self.has(load)]
+    def loads(self, among: Iterable[int] | None = None) -> list[str]:
+        """The labels of the finished loads, or of those ``among`` the given ones."""
+        wanted = "*" if among is None else f"{{{','.join(map(str, among))}}}"
+        markers = find_files(self.spark, f"{self.path}/{self.prefix}={wanted}/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS").rpartition("=")[2] for marker in markers]
 
     def next_load(self) -> int:
         """The next free label of a table whose loads are numbered."""
@@ -57,15 +62,11 @@ class AppendTable(_Subfolders):
         """Add the rows, unless that load has finished before."""
         self._write_once(df, load)
 
-    def read(self, after: int | None = None) -> DataFrame | None:
+    def read(self, among: Iterable[int] | None = None) -> DataFrame | None:
         """The rows of those :meth:`loads`, with a ``load`` column. None if there is no such load."""
-        folders = [self._folder(load) for load in self.loads(after)]
+        folders = [self._folder(load) for load in self.loads(among)]
         return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
 
-    def read_load(self, load: int | str) -> DataFrame:
-        """The rows of one finished load."""
-        return self.spark.read.parquet(self._folder(load))
-
 
 class VersionedTable(_Subfolders):
     """A table that is changed by writing its next version, which may be computed from the current one.
@@ -87,3 +88,63 @@ class VersionedTable(_Subfolders):
         """The newest finished version. None before the first write."""
         version = self.version()
         return None if version is None else self.spark.read.parquet(self._folder(version))
+
+
+class VersionedFolder(_Subfolders):
+    """Several tables that must change together. Readers see the new ones only once all of them are written."""
+
+    prefix = "version"
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A new folder to fill, which becomes the current one if the block ends without an error."""
+        folder = self._folder(max(map(int, self._begun()), default=0) + 1)
+        yield folder
+        file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        file_system.createNewFile(marker)
+
+    def current(self) -> str | None:
+        """The folder of the newest finished version. None before the first."""
+        version = self._last_finished()
+        return None if version is None else self._folder(version)
+
+
+class FoldedLog:
+    """A table that takes numbered loads for years. Every ``LOADS_PER_FOLD`` loads, all its rows are folded into one.
+
+    So adding a load lists and reads a bounded number of folders, and rewrites nothing unless a fold is due. ``fold``
+    may sort the rows, or merge those that later loads have superseded; it must keep their ``load`` column.
+    """
+
+    LOADS_PER_FOLD = 50
+
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark, self.path, self._fold = spark, path, fold
+        self._folded = VersionedTable(spark, f"{path}/folded")
+
+    def last_load(self) -> int | None:
+        """The number of the newest finished load."""
+        return max(map(int, self._recent().loads()), default=self._folded.version())
+
+    def next_load(self) -> int:
+        """The number after the newest finished load's."""
+        return (self.last_load() or 0) + 1
+
+    def append(self, df: DataFrame, load: int) -> None:
+        """Add the rows, unless that load or a later one has finished before."""
+        recent, last = self._recent(), self.last_load()
+        if last is None or load > last:
+            recent.append(df, load)
+            if len(recent.loads()) >= self.LOADS_PER_FOLD:
+                self._folded.write(self._fold(self.read()), load)
+
+    def read(self) -> DataFrame | None:
+        """The folded rows and all that were added since, with a ``load`` column. None before the first load."""
+        folded, recent = self._folded.read(), self._recent().read()
+        if folded is None or recent is None:
+            return recent if folded is None else folded
+        return recent.unionByName(folded)
+
+    def _recent(self) -> AppendTable:
+        folded_up_to = self._folded.version()
+        return AppendTable(self.spark, f"{self.path}/since={0 if folded_up_to is None else folded_up_to + 1}")

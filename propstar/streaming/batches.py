@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propstar.operators.columns import apply_to
 from propstar.operators.joins import attach, within_range_of
+from propstar.operators.ordering import clustered
 from propstar.operators.rows import union_all
 from propstar.runtime import checkpoint
 from propstar.sources.files import find_files
-from propstar.sources.loads import AppendTable, VersionedTable
+from propstar.sources.loads import FoldedLog, VersionedTable
 
 
 def start_batches(
@@ -31,22 +32,28 @@ def start_batches(
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
+def revise_totals(totals: VersionedTable, groups: Sequence[str], gained: DataFrame, lost: DataFrame, batch_id: int) -> None:
+    """Add one table of sums per group to the totals and take another away. A group goes when its first sum is zero."""
+    sums = [name for name in gained.columns if name not in groups]
+    parts = (part for part in (gained, apply_to(lost, sums, F.negative), totals.read()) if part is not None)
+    revised = union_all(parts).groupBy(*groups).agg(*(F.sum(name).alias(name) for name in sums))
+    totals.write(revised.where(F.col(sums[0]) > 0), batch_id)
+
+
 class RunningTotals:
     """Totals under ``root`` over entities whose state later records may revise, however late they come.
 
     Spark can't chain two aggregations without a watermark, which would drop late records. So each batch is logged,
-    and the totals lose the old and gain the new contribution of just the entities that the batch touches. Now and
-    then the log is folded into one table of states, so the work per batch doesn't grow with the age of the stream.
+    and the totals lose the old and gain the new contribution of just the entities that the batch touches. It scans the
+    stored states between its least and greatest value of the first entity column, which should therefore be a time.
 
     Args:
-        entity: The columns, never null, that identify an entity. The states are scanned by a range of the first.
+        entity: The columns, never null, that identify an entity.
         groups: The columns that totals are kept by.
         reduce: Records to the states of their entities. It must also accept its own results as records.
         tally: States to ``groups`` and sums. The first sum counts rows, and a group goes when that is zero.
     """
 
-    BATCHES_PER_FOLD = 50
-
     def __init__(
         self,
         spark: SparkSession,
@@ -57,33 +64,19 @@ class RunningTotals:
         tally: Callable[[DataFrame], DataFrame],
     ):
         self._entity, self._groups, self._reduce, self._tally = entity, groups, reduce, tally
-        self._log = AppendTable(spark, f"{root}/log")
-        self._states = VersionedTable(spark, f"{root}/states")
+        self._states = FoldedLog(spark, f"{root}/states", lambda states: clustered(states, entity))
         self.table = VersionedTable(spark, f"{root}/totals")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Work one batch into the totals."""
         if self.table.has(batch_id):
             return
-        self._log.append(self._reduce(batch), batch_id)
-        arrived, records = self._log.read_load(batch_id).select(*self._entity), self._records()
-        nearby = within_range_of(records, arrived, self._entity[0])
+        self._states.append(self._reduce(batch), batch_id)
+        states = self._states.read()
+        arrived = states.where(F.col("load") == batch_id).select(*self._entity)
+        nearby = within_range_of(states, arrived, self._entity[0])
         touched = checkpoint(attach(nearby, arrived.distinct(), self._entity, "left_semi"))
 
         after = self._tally(self._reduce(touched))
         before = self._tally(self._reduce(touched.where(F.col("load") < batch_id)))
-        sums = [name for name in after.columns if name not in self._groups]
-        parts = (part for part in (after, apply_to(before, sums, F.negative), self.table.read()) if part is not None)
-        revised = union_all(parts).groupBy(*self._groups).agg(*(F.sum(name).alias(name) for name in sums))
-        self.table.write(revised.where(F.col(sums[0]) > 0), batch_id)
-
-        if (batch_id + 1) % self.BATCHES_PER_FOLD == 0:
-            self._states.write(self._reduce(records.drop("load")), batch_id)
-
-    def _records(self) -> DataFrame:
-        """The folded states and all that was logged since, each with the number of its ``load``."""
-        folded_up_to = self._states.version()
-        logged = self._log.read(after=folded_up_to)
-        if folded_up_to is None:
-            return logged
-        return logged.unionByName(self._states.read().withColumn("load", F.lit(folded_up_to)))
+        revise_totals(self.table, self._groups, after, before, batch_id)

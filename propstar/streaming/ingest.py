@@ -18,7 +18,7 @@ from propstar.plans.documents import parse_feed, split_feed
 from propstar.plans.flatten import DEFAULT_SITE, Site, flatten
 from propstar.plans.staged import StagedLoader
 from propstar.runtime import checkpoint, concurrently
-from propstar.sources.loads import AppendTable
+from propstar.sources.loads import AppendTable, FoldedLog
 from propstar.streaming.batches import start_batches
 
 
@@ -86,12 +86,13 @@ class BuilderKeys:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.dimension = AppendTable(spark, f"{root}/{BUILDER.name}")
+        self.dimension = FoldedLog(spark, f"{root}/{BUILDER.name}")
         self.listings = AppendTable(spark, f"{root}/listings")
 
     def adopt(self, known_builders: DataFrame) -> None:
         """Let the dimension start as a copy of an earlier one, with its keys. Later calls change nothing."""
-        if self.dimension.loads() and not self.dimension.has(self._STARTING_LOAD):
+        stored = self.dimension.read()
+        if stored is not None and (stored.agg(F.min("load")).first()[0] not in (None, self._STARTING_LOAD)):
             raise ValueError("The stream has given out keys already, which the known builders' keys could clash with.")
         self.dimension.append(BUILDER.conform(known_builders), self._STARTING_LOAD)
 
@@ -100,9 +101,8 @@ class BuilderKeys:
         return start_batches(listings.select(*self.COLUMNS), self.root, self._append, interval)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self.dimension.append(self._unseen_builders(batch), batch_id)
-
-        found = lookup_by_name(batch, "seller_name", self.dimension.read(), "builder_name", BUILDER.key, ["load"])
+        builders = self._with_unseen_builders(batch, batch_id)
+        found = lookup_by_name(batch, "seller_name", builders, "builder_name", BUILDER.key, ["load"])
         was_known = F.col("load").eqNullSafe(self._STARTING_LOAD)
         is_new = ~was_known & F.isnotnull("seller_name")
         keyed = found.select(
@@ -114,11 +114,16 @@ class BuilderKeys:
         )
         self.listings.append(keyed, batch_id)
 
-    def _unseen_builders(self, batch: DataFrame) -> DataFrame:
+    def _with_unseen_builders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The dimension, once it holds the batch's sellers. A batch without new ones adds no load to it."""
         stored, name = self.dimension.read(), match_key("builder_name")
         sellers = first_per_key(builder_members(batch).withColumn("name", name), ["name"], BUILDER.identity)
         unseen = sellers if stored is None else new_members(sellers, stored.withColumn("name", name), ["name"])
-        return BUILDER.conform(assign_keys(unseen, BUILDER.key, ["name"], after=last_key(stored, BUILDER.key)))
+        keyed = assign_keys(unseen, BUILDER.key, ["name"], after=last_key(stored, BUILDER.key))
+        if stored is not None and keyed.isEmpty():
+            return stored
+        self.dimension.append(BUILDER.conform(keyed), batch_id)
+        return self.dimension.read()
 
     def read(self) -> DataFrame | None:
         """The keyed listings."""

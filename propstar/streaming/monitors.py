@@ -11,8 +11,11 @@ from propstar.operators.rows import first_per_key, require_columns
 from propstar.reports.common import PLACE, is_active
 from propstar.reports.crawls import priced_scrapes
 from propstar.runtime import checkpoint
-from propstar.sources.loads import VersionedTable
-from propstar.streaming.batches import RunningTotals, start_batches
+from propstar.sources.loads import FoldedLog, VersionedTable
+from propstar.streaming.batches import RunningTotals, revise_totals, start_batches
+from propstar.streaming.newest import newest_changes
+
+_OLDEST = -(2**63)
 
 
 def _place_name(level: str) -> Column:
@@ -24,32 +27,31 @@ class LocalityInventory:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.totals = RunningTotals(spark, root, ["id"], [*PLACE, "magnitude"], self._newest, self._tally)
+        self.totals = VersionedTable(spark, f"{root}/totals")
         self.dashboard = VersionedTable(spark, f"{root}/dashboard")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
+        """Start or resume the stream. Spark's state store keeps each listing's newest state."""
         states = require_columns(records, "id").select(
             "id",
-            "scraped_at",
+            F.coalesce(F.unix_micros("scraped_at"), F.lit(_OLDEST)).alias("scraped_at"),
             "record_id",
             "is_active_property",
             *map(_place_name, PLACE),
             positive("min_price").alias("price"),
         )
-        return start_batches(states, self.root, self._update, interval)
+        return start_batches(newest_changes(states, "id", ["scraped_at", "record_id"]), self.root, self._update, interval)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.update(batch, batch_id)
-        localities = self.totals.table.read().groupBy(*PLACE)
+        # Computing the batch is what commits its state, so it happens even if the totals are written already.
+        changes = checkpoint(batch)
+        gained, lost = self._tally(changes.where("is_new")), self._tally(changes.where("NOT is_new"))
+        revise_totals(self.totals, [*PLACE, "magnitude"], gained, lost, batch_id)
+        localities = self.totals.read().groupBy(*PLACE)
         mean_price = F.try_divide(F.sum("price_sum"), F.sum("priced"))
         dashboard = localities.agg(F.sum("listings").alias("active_listings"), mean_price.alias("mean_min_price"))
         self.dashboard.write(dashboard, batch_id)
 
-    @staticmethod
-    def _newest(states: DataFrame) -> DataFrame:
-        return first_per_key(states, ["id"], [F.desc_nulls_last("scraped_at"), F.desc("record_id")])
-
     @staticmethod
     def _tally(states: DataFrame) -> DataFrame:
         # Prices are summed per order of magnitude, so that withdrawing an absurd one leaves no trace in the others.
@@ -99,7 +101,7 @@ class PriceDrops:
 
     def __init__(self, spark: SparkSession, root: str, max_percent: float = 95):
         self.root, self.max_percent = root, max_percent
-        self.alerts = VersionedTable(spark, f"{root}/alerts")
+        self.alerts = FoldedLog(spark, f"{root}/alerts", self._standing)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Spark's state store keeps two prices per listing."""
@@ -119,12 +121,14 @@ class PriceDrops:
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what commits its state, so it happens even if the alerts are written already.
-        changed, earlier = checkpoint(batch), self.alerts.read()
-        alerts = changed.where(100 * F.col("latest_price") <= self.max_percent * F.col("peak_price"))
-        if earlier is not None:
-            alerts = alerts.unionByName(earlier.join(changed, "id", "left_anti"))
-        self.alerts.write(alerts, batch_id)
+        is_alert = 100 * F.col("latest_price") <= self.max_percent * F.col("peak_price")
+        self.alerts.append(checkpoint(batch).withColumn("is_alert", is_alert), batch_id)
+
+    @staticmethod
+    def _standing(changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, ["id"], [F.desc("load")]).where("is_alert")
 
     def read(self) -> DataFrame | None:
-        """The alerts as of the last finished batch."""
-        return self.alerts.read()
+        """The alerts as of the last finished batch: each listing's last change, unless that withdrew its alert."""
+        changes = self.alerts.read()
+        return None if changes is None else self._standing(changes).drop("is_alert", "load")

@@ -3,13 +3,16 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from propstar import schemas
+from propstar.plans.crawls import CurrentListings
 from propstar.plans.silver import load_silver
+from propstar.sources import loads
+from propstar.sources.loads import FoldedLog
 from propstar.sources.stores import FolderStore
-from propstar.streaming.batches import RunningTotals
 from propstar.streaming.ingest import BronzeFeed, BuilderKeys, StagedHistoryFeed
 from propstar.streaming.monitors import LocalityInventory, PriceDrops, ScrapeActivity
 from tests.support import assert_rows, rows, stopping, table, utc, write_parquet
@@ -35,7 +38,7 @@ class Inbox:
 
 @pytest.fixture(params=[1, 50], ids=["folded", "logged"])
 def either_way_of_keeping_states(request, monkeypatch):
-    monkeypatch.setattr(RunningTotals, "BATCHES_PER_FOLD", request.param)
+    monkeypatch.setattr(FoldedLog, "LOADS_PER_FOLD", request.param)
 
 
 def scrape(record_id, key, day, price=None, locality="a", active=None, crawl_day=12):
@@ -78,7 +81,7 @@ def test_feed_reaches_bronze_exactly_once(spark, tmp_path):
 
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
     job = PriceDrops(spark, str(tmp_path))
-    job.alerts.write(spark.range(1), 7)
+    job.alerts.append(spark.range(1), 7)
     with pytest.raises(RuntimeError, match="checkpoint"):
         Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job).deliver(scrape(1, "x", 1, 5.0))
 
@@ -118,8 +121,8 @@ def test_builder_keys_never_change(spark, tmp_path):
     assert sorted(rows(job.dimension.read(), "builder_key")) == [(4,), (997,), (998,), (1000,)]
 
 
-@pytest.mark.usefixtures("either_way_of_keeping_states")
-def test_inventory_replaces_states_and_drops_emptied_localities(spark, tmp_path):
+@pytest.mark.parametrize("unwritten", ["totals", "dashboard"])
+def test_inventory_replaces_states_and_drops_emptied_localities(spark, tmp_path, unwritten):
     job = LocalityInventory(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job)
     dashboard = inbox.deliver(scrape(1, "x", 5, 1e300), scrape(2, "y", 5, 10.0), scrape(3, "z", 5, locality="b"))
@@ -130,7 +133,7 @@ def test_inventory_replaces_states_and_drops_emptied_localities(spark, tmp_path)
         scrape(5, "y", 4, 99.0, locality="late"),
         scrape(6, "y", None, 99.0, locality="undated"),
         scrape(7, "z", 5, locality="b", active=False),
-        stop_at=(job.dashboard, "write"),
+        stop_at=(getattr(job, unwritten), "write"),
     )
     assert_rows(dashboard, [("TOWN", "A", 2, 20.0)])
 
@@ -151,6 +154,7 @@ def test_activity_corrects_earlier_days(spark, tmp_path):
     assert_rows(daily, [(date(2025, 5, 1), "TOWN", 2, 1, 0), (date(2025, 5, 2), "TOWN", 1, 1, 1)])
 
 
+@pytest.mark.usefixtures("either_way_of_keeping_states")
 def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
     job = PriceDrops(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path, schemas.RAW_LISTINGS, job)
@@ -162,9 +166,55 @@ def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
         scrape(5, "recovers", 4, 96.0),
         scrape(6, "sinks", 4, 80.0),
         scrape(7, "late", 1, 100.0),
-        stop_at=(job.alerts, "write"),
+        stop_at=(job.alerts, "append"),
     )
     assert_rows(
         alerts.select("id", "peak_at", "price_ratio"),
         [("stays", utc(2025, 5, 2, 23), 0.95), ("sinks", utc(2025, 5, 2, 23), 0.8), ("late", utc(2025, 5, 1, 23), 0.5)],
     )
+
+
+def record_of(schema, number):
+    if schema == schemas.STAGED_RECORDS:
+        return {"file_name": str(number), "record_no": 2, "staged_at": utc(2025, 5, 1), "csv_text": "," * 11}
+    if schema == schemas.SILVER_PROPERTIES:
+        return {"id": str(number), "seller_name": f"Builder {number}"}
+    return scrape(number, str(number // 2), 1 + number % 2, 100.0 - 50 * (number % 2))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "schema", "final_rows"),
+    [
+        (StagedHistoryFeed, schemas.STAGED_RECORDS, 402),
+        (BuilderKeys, schemas.SILVER_PROPERTIES, 402),
+        (LocalityInventory, schemas.RAW_LISTINGS, 1),
+        (PriceDrops, schemas.RAW_LISTINGS, 201),
+        (CurrentListings, schemas.RAW_LISTINGS, 201),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_neither_visits_earlier_loads_nor_rewrites_them(
+    spark, tmp_path, monkeypatch, job_type, schema, final_rows
+):
+    monkeypatch.setattr(FoldedLog, "LOADS_PER_FOLD", 2)
+    job, root, matched = job_type(spark, f"{tmp_path}/job"), tmp_path / "job", set()
+
+    def deliver(numbers):
+        records = [record_of(schema, number) for number in numbers]
+        if job_type is CurrentListings:
+            job.merge(table(spark, schema, *records))
+        else:
+            write_parquet(tmp_path / "inbox" / f"{numbers[0]}.parquet", schema, records)
+            job.start(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")).awaitTermination()
+
+    for first in range(0, 400, 100):
+        deliver(range(first, first + 100))
+    before, find_files = set(root.rglob("*.parquet")), loads.find_files
+    with monkeypatch.context() as watched:
+        watched.setattr(loads, "find_files", lambda *query: matched.update(found := find_files(*query)) or found)
+        deliver(range(400, 402))
+
+    earlier_loads = {str(file.parent) for file in before if file.parent.name.startswith("load=")}
+    assert not [path for path in matched if any(folder in path for folder in earlier_loads)]
+    assert sum(pq.read_metadata(file).num_rows for file in set(root.rglob("*.parquet")) - before) <= 4
+    assert job.read().count() == final_rows

@@ -17,7 +17,7 @@ from propstar.plans.flatten import read_landed
 from propstar.plans.history import bulk_load, run_history
 from propstar.plans.silver import AMENITY_NAMES, Silver
 from propstar.plans.staged import StagedLoader
-from propstar.sources.loads import AppendTable, VersionedTable
+from propstar.sources.loads import AppendTable
 from tests.support import Stopped, assert_rows, rows, stopping, table, tuples, utc, write_parquet
 
 
@@ -220,7 +220,7 @@ def test_merging_crawls_ignores_replays_and_late_records_and_survives_a_stop(spa
     second = [scrape(4, "a", 19, 2), scrape(5, "a", 19, None), scrape(6, "b", 19, 18), scrape(7, "c", 19, None)]
     current = CurrentListings(spark, str(tmp_path))
     current.merge(table(spark, schemas.RAW_LISTINGS, *first))
-    with stopping(VersionedTable, "write"), pytest.raises(Stopped):
+    with stopping(current.table, "append"), pytest.raises(Stopped):
         current.merge(table(spark, schemas.RAW_LISTINGS, *second))
     current.merge(table(spark, schemas.RAW_LISTINGS, *first))
     current.merge(table(spark, schemas.RAW_LISTINGS, *first, *second))
