@@ -100,9 +100,9 @@ def _staged(args: argparse.Namespace) -> DataFrame:
 def _star(args: argparse.Namespace) -> DataFrame:
     """Load the gold star from the silver tables."""
     spark = build_session()
-    load = star.Refresh(spark, args.output) if args.incremental else star.Rebuild(FolderStore(spark, args.output))
     tables, calendar = Silver.read(spark, args.data), Calendar(*args.calendar)
-    return row_counts(star.load_star(load, tables, args.as_of, args.ignore_place_case, calendar))
+    with star.loading(spark, args.output, args.incremental) as load:
+        return row_counts(star.load_star(load, tables, args.as_of, args.ignore_place_case, calendar))
 
 
 def _publish(args: argparse.Namespace) -> DataFrame:

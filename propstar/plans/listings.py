@@ -1,18 +1,18 @@
 """The listings workflow: scraped documents through the flat, bronze and silver layers to the gold star."""
 
 import logging
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from propstar.defaults import AS_OF
 from propstar.plans.bronze import PARENT_CONSTANTS, Bronze, load_bronze
 from propstar.plans.dimensions import Calendar
 from propstar.plans.flatten import DEFAULT_SITE, Site, flatten, land, read_landed
 from propstar.plans.silver import Silver, load_silver
-from propstar.plans.star import Rebuild, Refresh, load_star
+from propstar.plans.star import load_star, loading
 from propstar.sources.loads import VersionedTable
 from propstar.sources.stores import FolderStore
 
@@ -47,38 +47,49 @@ def run_listings(
 ) -> dict[str, DataFrame]:
     """Write ``json/``, ``bronze/``, ``silver/`` and ``gold/`` under ``output``, and return the ten gold tables.
 
-    A stage that fails ends the run with its error. Every stage can be repeated without doubling a row, so a restart
-    is always safe. A restart under the same ``run_id`` also skips the layers before gold that the run had finished.
+    A stage that fails ends the run with its error, and readers keep the star that they had. Every stage can be repeated
+    without doubling a row, so a restart is always safe. If the last run stopped, a restart with its ``run_id``, records
+    and options skips the layers before gold that it had finished.
     """
     spark = documents.sparkSession
-    bronze, silver, gold = (FolderStore(spark, f"{output}/{layer}") for layer in ("bronze", "silver", "gold"))
+    bronze, silver = (FolderStore(spark, f"{output}/{layer}") for layer in ("bronze", "silver"))
     constants = {} if options.keep_bathrooms else PARENT_CONSTANTS
     stages = {
         "json": lambda: land(flatten(documents, options.site), output),
         "bronze": lambda: load_bronze(read_landed(spark, output), bronze, constants),
         "silver": lambda: load_silver(Bronze.read(bronze), silver, as_of, options.lenient, options.repair_prices),
     }
-    _run_in_order(stages, VersionedTable(spark, f"{output}/progress"), run_id)
-
-    load = Refresh(spark, gold.root) if options.incremental else Rebuild(gold)
-    return load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case, options.calendar)
-
-
-def _run_in_order(stages: Mapping[str, Callable[[], object]], progress: VersionedTable, run_id: str | None) -> None:
-    """Run the stages that this run hasn't finished. All are run again if another run has come in between."""
-
-    def note(finished: int) -> None:
-        progress.write(progress.spark.sql("SELECT string(?) AS run_id, ? AS finished", args=[run_id, finished]))
-
-    record = progress.read()
-    last_run_id, finished = (None, 0) if record is None else record.first()
-    if finished and last_run_id != run_id:
-        finished = 0
-        note(finished)
-
-    for number, (name, stage) in enumerate(stages.items(), start=1):
-        if number > finished:
-            logger.info("Writing the %s layer", name)
-            stage()
-            if run_id:
-                note(number)
+    records = run_id and tuple(documents.agg(F.count("*"), F.sum(F.hash("record_id"))).first())
+    progress = _Progress(VersionedTable(spark, f"{output}/progress"), run_id and repr((run_id, records, as_of, options)))
+    for name, stage in list(stages.items())[progress.finished :]:
+        logger.info("Writing the %s layer", name)
+        stage()
+        progress.advance()
+
+    with loading(spark, f"{output}/gold", options.incremental) as load:
+        gold = load_star(load, Silver.read(spark, silver.root), as_of, options.ignore_place_case, options.calendar)
+    progress.close()
+    return gold
+
+
+class _Progress:
+    """How many stages a run has ``finished``. It is stored for a named run, until that ends or another one begins."""
+
+    def __init__(self, table: VersionedTable, run: str | None):
+        self._table, self._run = table, run
+        record = table.read()
+        last_run, self.finished = (None, 0) if record is None else record.first()
+        if last_run != run:
+            self.close()
+
+    def advance(self) -> None:
+        if self._run:
+            self._note(self.finished + 1)
+
+    def close(self) -> None:
+        if self.finished:
+            self._note(0)
+
+    def _note(self, finished: int) -> None:
+        self._table.write(self._table.spark.sql("SELECT string(?) AS run, ? AS finished", args=[self._run, finished]))
+        self.finished = finished

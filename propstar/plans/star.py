@@ -1,6 +1,7 @@
 """Loading the gold star schema, either afresh or by adding what it lacks. Both run the same loads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from typing import Protocol
@@ -14,8 +15,8 @@ from propstar.plans import dimensions as dims
 from propstar.plans.facts import LISTING_FACT, PLACE_FACT, listing_facts, place_facts
 from propstar.plans.silver import Silver
 from propstar.runtime import concurrently
-from propstar.sources.loads import AppendTable
-from propstar.sources.stores import Store, save
+from propstar.sources.loads import AppendTable, VersionedFolder
+from propstar.sources.stores import FolderStore, Store, save
 
 GOLD_TABLES = (*(dimension.name for dimension in dims.ALL), LISTING_FACT, PLACE_FACT)
 
@@ -67,6 +68,27 @@ class Refresh:
         return table.read()
 
 
+@contextmanager
+def loading(spark: SparkSession, root: str, incremental: bool = False) -> Iterator[StarLoad]:
+    """The next load of the star under ``root``.
+
+    A rebuild gives out new keys, so old facts would point to the wrong members. It therefore fills a new version of the
+    star, which counts only once the block has ended.
+    """
+    if incremental:
+        yield Refresh(spark, root)
+    else:
+        with VersionedFolder(spark, root).next_version() as folder:
+            yield Rebuild(FolderStore(spark, folder))
+
+
+def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
+    """The ten tables of the last finished rebuild under ``root``, or else of the star that grows there."""
+    folder = VersionedFolder(spark, root).current()
+    read = FolderStore(spark, folder).read if folder else Refresh(spark, root).stored
+    return {name: read(name) for name in GOLD_TABLES}
+
+
 def load_dimension(load: StarLoad, dimension: dims.Dimension, members: DataFrame) -> DataFrame:
     """Add the members that the dimension lacks, and return all of it."""
     return load.add(dimension.name, dimension.missing_rows(members, load.stored(dimension.name)))

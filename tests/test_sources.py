@@ -18,7 +18,7 @@ from propstar.plans.silver import Silver
 from propstar.schemas import LISTING_FEED
 from propstar.sources import files
 from propstar.sources.large_csv import read_large_csv
-from propstar.sources.loads import AppendTable, VersionedTable
+from propstar.sources.loads import AppendTable, FoldedLog, VersionedTable
 from propstar.sources.stores import CatalogStore, ConnectorStore, FolderStore
 from tests.support import assert_rows, rows, settings, table, tuples
 
@@ -122,6 +122,16 @@ def test_a_load_counts_once_and_only_when_finished(spark, tmp_path):
         loads.append(spark.range(1), "../elsewhere")
 
 
+def test_a_folded_log_keeps_every_load_once_and_reads_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedLog, "LOADS_PER_FOLD", 3)
+    log = FoldedLog(spark, str(tmp_path))
+    assert log.read() is None
+    for load in (0, 1, 1, 2, 2, 0, 5, 6, 7, 8):
+        log.append(spark.range(load, load + 1), load)
+    assert_rows(log.read(), [(load, load) for load in (0, 1, 2, 5, 6, 7, 8)])
+    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"version=7", "load=8"}
+
+
 def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     versions.write(spark.range(2))

@@ -114,6 +114,32 @@ def test_listings_workflow_resumes_after_a_stop_and_builds_the_hand_worked_star(
     }
 
 
+def test_a_finished_run_is_not_resumed_and_a_stopped_rebuild_leaves_the_old_star(spark, corpus, tmp_path):
+    def builders():
+        gold = star.read_star(spark, f"{tmp_path}/gold")
+        return set(rows(gold[LISTING_FACT].join(gold["dim_builder"], "builder_key"), "property_id", "builder_name"))
+
+    newcomer = document("6", "2024-01-01", "₹1 L - 2 L", 1, "beta", ["17", "78"], {"name": "Aaa"}) | {"record_id": 9}
+    grown = corpus.union(table(spark, schemas.RAW_LISTINGS, newcomer))
+    listings.run_listings(corpus, str(tmp_path), run_id="nightly")
+    with stopping(listings, "land"), pytest.raises(Stopped):
+        listings.run_listings(corpus, str(tmp_path), run_id="nightly")
+
+    with stopping(star, "load_listing_facts"), pytest.raises(Stopped):
+        listings.run_listings(grown, str(tmp_path), run_id="nightly")
+    assert builders() == {("1", "Acme"), ("2", "Acme")}
+    listings.run_listings(grown, str(tmp_path), run_id="nightly")
+    assert builders() == {("1", "Acme"), ("2", "Acme"), ("6", "Aaa")}
+
+
+@pytest.mark.parametrize(("kept", "options"), [("true", listings.Options(lenient=True)), ("id > 1", listings.Options())])
+def test_a_stopped_run_starts_over_with_other_options_or_records(corpus, tmp_path, kept, options):
+    with stopping(listings, "load_bronze"), pytest.raises(Stopped):
+        listings.run_listings(corpus, str(tmp_path), run_id="nightly")
+    with stopping(listings, "land"), pytest.raises(Stopped):
+        listings.run_listings(corpus.where(kept), str(tmp_path), run_id="nightly", options=options)
+
+
 @pytest.mark.parametrize("other_run_id", ["other", None])
 def test_a_run_starts_over_if_another_has_come_in_between(corpus, tmp_path, other_run_id):
     for run_id, stage in (("nightly", "load_bronze"), (other_run_id, "land"), ("nightly", "land")):
