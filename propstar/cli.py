@@ -82,10 +82,9 @@ def _listings(args: argparse.Namespace) -> DataFrame:
 
 
 def _history(args: argparse.Namespace) -> DataFrame:
-    """Clean one city of a CSV export and load it into the history table, once."""
-    loaded = run_history(
-        build_session(), args.source, args.output, args.city, args.anchor, args.encoding, args.delivery, args.split
-    )
+    """Clean one city of the CSV export's new files and add it to the history table."""
+    reading = {"encoding": args.encoding, "utf8_files": args.utf8_files, "split": args.split}
+    loaded = run_history(build_session(), args.source, args.output, args.city, args.anchor, run_id=args.run_id, **reading)
     return history_totals(loaded)
 
 
@@ -175,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--anchor", type=datetime.fromisoformat, default=defaults.EXPORT_TAKEN_AT, help="time of export")
     sub.add_argument("--encoding", default=EXPORT_ENCODING, help="character set of the export")
     sub.add_argument("--split", action="store_true", help="share huge files between tasks; needs strict quoting")
-    sub.add_argument("--delivery", help="a name by which this export is recognised if it comes again")
+    sub.add_argument("--utf8-files", default="", help="pattern of the files that are UTF-8 instead, like '*.utf8.csv'")
+    sub.add_argument("--run-id", help="a name that is recorded with the files that this run loads")
 
     sub = command(_staged, "data", "output")
     sub.add_argument("--pattern", default=".*", help="regular expression for the names of the files to load")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propstar.functions import ColumnOrName
@@ -12,6 +12,11 @@ from propstar.functions.text import folded
 from propstar.operators.columns import apply_to
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table of the schema that the planner knows to be empty."""
+    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

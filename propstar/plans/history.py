@@ -1,7 +1,8 @@
 """The history workflow: another platform's CSV export, cut to one city, cleaned, staged and loaded once."""
 
-import hashlib
+from collections.abc import Sequence
 from datetime import datetime
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,17 @@ from propstar.functions.dates import format_millis, parse_millis_instant, resolv
 from propstar.functions.numbers import first_integer, parse_number, scrubbed_number
 from propstar.functions.text import null_if_empty, parse_yes_no
 from propstar.operators.columns import apply_to, select_by_header
-from propstar.operators.rows import filter_any_equals
-from propstar.sources.files import read_csv, write_csv
+from propstar.operators.rows import filter_any_equals, no_rows, union_all
+from propstar.sources.files import literal_path, read_csv, write_csv
 from propstar.sources.large_csv import read_large_csv
 from propstar.sources.loads import AppendTable
 
 EXPORT_ENCODING = "ISO-8859-1"
 
+# One load takes at most this many files, which bounds the list of their names. A run makes as many as it needs.
+FILES_PER_LOAD = 10_000
+
+_SOURCE_FILES = "path STRING, length BIGINT, run_id STRING"
 _COORDINATES = ("latitude", "longitude")
 _MEASURES = ("price_per_unit_area", "size", "price")
 
@@ -48,7 +53,9 @@ def type_staged_fields(fields: DataFrame) -> DataFrame:
     return numbers.withColumn("posted_on", parse_millis_instant("posted_on"))
 
 
-def read_export(spark: SparkSession, path: str, encoding: str = EXPORT_ENCODING, split: bool = False) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str | list[str], encoding: str = EXPORT_ENCODING, split: bool = False
+) -> DataFrame:
     """The twelve columns of a CSV export that the history table needs, picked by their header.
 
     Each file is read by one task. For an export in few huge files, ``split`` shares every file between tasks.
@@ -57,17 +64,18 @@ def read_export(spark: SparkSession, path: str, encoding: str = EXPORT_ENCODING,
     return apply_to(select_by_header(rows, schemas.parsed(schemas.HISTORY_CSV).names), _COORDINATES, parse_number)
 
 
-def bulk_load(table: AppendTable, stage: str, delivery: str, pattern: str = "*") -> None:
+def bulk_load(table: AppendTable, stage: str, delivery: int | str, pattern: str = "*") -> None:
     """Append the staged CSV files whose names match ``pattern``, unless the table holds that delivery already."""
     as_text = ", ".join(f"{name} STRING" for name in schemas.parsed(schemas.HISTORY_CSV).names)
     table.append(type_staged_fields(read_csv(table.spark, stage, as_text, pattern=pattern)), delivery)
 
 
-def _delivery_name(spark: SparkSession, source: str, city: str, anchor: datetime) -> str:
-    """A name that stays the same as long as the export's files, the city and the anchor do."""
-    files = spark.read.format("binaryFile").load(source)
-    fingerprint = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return "export-" + hashlib.sha256(repr((fingerprint, city.strip().lower(), anchor)).encode()).hexdigest()[:16]
+def loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    """``path`` and ``length`` of each export file in the history table, and the ``run_id`` and ``load`` that took it."""
+    next_load, schema = AppendTable(spark, f"{target}/history").next_load(), f"{_SOURCE_FILES}, load INT"
+    if next_load == 1:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(f"{target}/files").where(F.col("load") < next_load)
 
 
 def run_history(
@@ -77,17 +85,33 @@ def run_history(
     city: str = HISTORY_CITY,
     anchor: datetime = EXPORT_TAKEN_AT,
     encoding: str = EXPORT_ENCODING,
-    delivery: str | None = None,
+    utf8_files: str = "",
     split: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Stage the export's cleaned rows under ``<target>/csv``, append them to ``<target>/history`` and return that.
+    """Clean the new files of ``source``, stage them under ``<target>/csv``, and add them to ``<target>/history``.
 
-    All files of ``source`` together are one delivery, which is loaded once. By default it is known by their paths,
-    sizes and times; name it in ``delivery`` to have it recognised after the files were copied or touched.
+    Returns that table. A file is known by its path and size, so touching it doesn't make it new; deliver files whole.
+    Those whose path matches the pattern ``utf8_files`` are read as UTF-8 instead of ``encoding``. A load's files are
+    recorded before its rows but count only once those are stored, so a stop at any point loses and doubles nothing.
     """
     table = AppendTable(spark, f"{target}/history")
-    delivery = delivery or _delivery_name(spark, source, city, anchor)
-    if not table.has(delivery):
-        stage = write_csv(clean_history(read_export(spark, source, encoding, split), city, anchor), target, delivery)
-        bulk_load(table, stage, delivery)
-    return table.read()
+    delivered = spark.read.format("binaryFile").load(source).select("path", "length")
+    more = True
+    while more:
+        unseen = delivered.join(loaded_files(spark, target), delivered.columns, "left_anti")
+        files = unseen.orderBy("path").limit(FILES_PER_LOAD).withColumn("run_id", F.lit(run_id).cast("string")).toArrow()
+        if files.num_rows:
+            load, export = table.next_load(), _read_exports(spark, files["path"].to_pylist(), encoding, utf8_files, split)
+            spark.createDataFrame(files).coalesce(1).write.parquet(f"{target}/files/load={load}", mode="overwrite")
+            bulk_load(table, write_csv(clean_history(export, city, anchor), target, f"load-{load}"), load)
+        more = files.num_rows == FILES_PER_LOAD
+    history = table.read()
+    return no_rows(spark, f"{schemas.HISTORY_TABLE}, load INT") if history is None else history
+
+
+def _read_exports(spark: SparkSession, paths: Sequence[str], encoding: str, utf8_files: str, split: bool) -> DataFrame:
+    by_encoding = {}
+    for path in paths:
+        by_encoding.setdefault("UTF-8" if fnmatchcase(path, utf8_files) else encoding, []).append(literal_path(path))
+    return union_all(read_export(spark, alike, name, split) for name, alike in by_encoding.items())

@@ -1,5 +1,6 @@
 """JSON, CSV and Parquet files on any file system that Spark can reach."""
 
+import re
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from propstar.runtime import hadoop_path
 
 # RFC 4180: a quote inside a field is doubled, and padding belongs to the value.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -18,6 +19,11 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
+def literal_path(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _multi_line_arrays(spark: SparkSession, path: str) -> list[str]:
     """The files whose first line opens a JSON array without closing it. Only each file's first split is read."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
@@ -49,14 +55,14 @@ def write_json(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, encoding: str = "UTF-8", pattern: str = "*"
+    spark: SparkSession, path: str | list[str], schema: str | None = None, encoding: str = "UTF-8", pattern: str = "*"
 ) -> DataFrame:
     """The CSV files whose names match ``pattern``. Each starts with a header; quoted fields may hold line breaks.
 
     With a schema, fields are read by position and an unreadable value is null. Without one, all columns are strings
     named by the header, and files whose headers differ fail the job.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, encoding=encoding, pathGlobFilter=pattern)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, encoding=encoding, pathGlobFilter=pattern)
     return reader.csv(path, schema, enforceSchema=schema is not None)
 
 
@@ -66,7 +72,7 @@ def write_csv(df: DataFrame, root: str, name: str, encoding: str = "UTF-8", rows
     A file is read back by a single task, so a new one is begun after ``rows_per_file`` rows.
     """
     path = f"{root}/csv/{name}"
-    df.write.options(**_CSV_DIALECT, encoding=encoding, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
+    df.write.options(**CSV_DIALECT, encoding=encoding, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
     return path
 
 

@@ -13,7 +13,7 @@ from propstar.functions.csv_records import is_record_start
 from propstar.operators.columns import evaluated_once
 
 
-def read_large_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """CSV files in an ASCII-based encoding, as string columns named by their common header. Costs one shuffle.
 
     Quoting must follow RFC 4180. A stray quote or a record of another width fails the job.

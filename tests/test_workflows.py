@@ -1,6 +1,7 @@
 """The workflows end to end, with stops and restarts. All listings are made up."""
 
 import json
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from propstar.plans.audits import star_constraints
 from propstar.plans.crawls import CurrentListings
 from propstar.plans.facts import LISTING_FACT, LOOKED_UP, PLACE_FACT
 from propstar.plans.flatten import read_landed
-from propstar.plans.history import bulk_load, run_history
+from propstar.plans.history import bulk_load, loaded_files, run_history
 from propstar.plans.silver import AMENITY_NAMES, Silver
 from propstar.plans.staged import StagedLoader
 from propstar.sources.loads import AppendTable
@@ -191,15 +192,17 @@ def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_
     assert final[PLACE_FACT].count() == silver.nearby_places.where("distance_km IS NOT NULL").count()
 
 
+HEADER = (
+    "City_name, Property_id ,Extra,Locality_Name,Latitude,Longitude,Price_per_unit_area,Posted_On,"
+    "Property_type,Property_status,Size,Price,Builder_name\r\n"
+)
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spark, tmp_path, split):
-    header = (
-        "City_name, Property_id ,Extra,Locality_Name,Latitude,Longitude,Price_per_unit_area,Posted_On,"
-        "Property_type,Property_status,Size,Price,Builder_name\r\n"
-    )
     kept = ' Pune\xa0,1,x,Café,17.5,n/a,"4,890",2 days ago,Villa,,"1,750 sq ft","85,50,000","A ""B"",\nC"\r\n'
     export = tmp_path / "export.csv"
-    export.write_bytes(f"{header}{kept}{kept}Other,2,x,Vale,,,,,,,,,\r\n".encode("latin-1"))
+    export.write_bytes(f"{HEADER}{kept}{kept}Other,2,x,Vale,,,,,,,,,\r\n".encode("latin-1"))
 
     def run():
         history = run_history(spark, str(export), f"{tmp_path}/out", "PUNE", datetime(2020, 3, 1), split=split)
@@ -212,10 +215,41 @@ def test_history_workflow_reads_latin_1_by_header_and_loads_a_delivery_once(spar
     loaded = ("1", "café", 17.5, None, 4890.0, posted, "Villa", None, 1750.0, 8_550_000.0, 'A "B",\nC', "pune")
     assert_rows(run(), [loaded] * 2)
 
-    export.write_bytes(f"{header}{kept}".encode("latin-1"))
+    export.write_bytes(f"{HEADER}{kept}".encode("latin-1"))
     assert_rows(run(), [loaded] * 3)
 
 
+def test_a_folder_that_gains_files_has_each_loaded_once_despite_touches_and_stops(spark, tmp_path, monkeypatch):
+    inbox, target = tmp_path / "in box", f"{tmp_path}/out"
+    inbox.mkdir()
+
+    def deliver(name, city="Pune", encoding="latin-1"):
+        (inbox / name).write_bytes(f"{HEADER}{city},{name[0]}é{',' * 11}\r\n".encode(encoding))
+
+    def run(run_id):
+        history = run_history(spark, str(inbox), target, "pune", utf8_files="*.utf8.csv", run_id=run_id)
+        return "".join(key.removesuffix("é") for (key,) in rows(history, "property_id"))
+
+    assert run("nothing yet") == ""
+    deliver("a.csv")
+    assert run("first") == "a"
+    deliver("b [1]{x}.csv")
+    deliver("c.utf8.csv", encoding="utf-8")
+    assert run("second") == "abc"
+    os.utime(inbox / "a.csv", (0, 0))
+    assert run("touched") == "abc"
+
+    monkeypatch.setattr("propstar.plans.history.FILES_PER_LOAD", 2)
+    deliver("f.csv")
+    with stopping(AppendTable, "append"), pytest.raises(Stopped):
+        run("stopped")
+    deliver("d.csv")
+    deliver("e.csv", city="Elsewhere")
+    assert run("third") == run("fourth") == "abcdf"
+    recorded = [(os.path.basename(path)[0], *load) for path, _, *load in rows(loaded_files(spark, target))]
+    assert recorded == list(zip("abcdef", ["first", *["second"] * 2, *["third"] * 3], [1, 2, 2, 3, 3, 4]))
+
+
 def test_bulk_load_takes_only_the_matching_files(spark, tmp_path):
     for name in ("a.csv", "b.txt"):
         (tmp_path / name).write_text(f"header\n{name}{',' * 11}\n")
