@@ -45,12 +45,15 @@ def nearest(
 
     Returns ``id``, ``target_id``, ``distance_m`` and ``position``; ties go to the smaller target id. Target ids must
     be unique. So must origin ids, unless ``count`` is 1: then an origin may stand in several places.
+
+    The search runs once for each distinct spot, however many origins stand on it.
     """
     needed = count + exclude_self
-    from_points = materialize(_points(origins, on), "origins")
+    located = _points(origins, on).withColumn("spot", F.concat_ws(" ", *_AXES, "kind"))
+    from_points = materialize(located.select(*_AXES, "kind", F.col("spot").alias("id")).distinct(), "spots")
     # Of targets on one spot only those with the smallest ids can be anyone's nearest.
-    candidates = from_points if targets is origins else _points(targets, on)
-    to_points = materialize(top_per_key(candidates, [*_AXES, "kind"], ["id"], needed).drop("position"), "targets")
+    candidates = top_per_key(_points(targets, on), [*_AXES, "kind"], ["id"], needed)
+    to_points = materialize(candidates.drop("position"), "targets")
 
     def prune(pairs: DataFrame) -> DataFrame:
         """Drop the target cells that can't beat the ``needed`` targets an origin cell is already sure to have."""
@@ -66,7 +69,9 @@ def nearest(
         return limited.where("near <= reach AND (last_needed IS NULL OR struct(near, target_first_id) <= last_needed)")
 
     search = _Search(from_points, to_points, max_metres, max_metres + 1, max(_SMALL_CELL, needed), budget, prune)
-    close = search.close_points()
+    best = top_per_key(search.close_points(), ["id"], ["distance_m", "target_id"], needed)
+    close = attach(located.select("id", "spot"), best.withColumnRenamed("id", "spot"), ["spot"], "inner")
+    close = close.select("id", "target_id", "distance_m")
     if exclude_self:
         close = close.where("id != target_id")
     return top_per_key(close, ["id"], ["distance_m", "target_id"], count)
@@ -178,7 +183,10 @@ class _Search:
         return materialize(kept.select("origin_cell", "target_cell", "reach", "crowding"), "cell-pairs")
 
     def _compare_points(self, pairs_by_level: list[DataFrame]) -> DataFrame:
-        """Bring each origin its candidates in one task, so that a top-k can drop most before the next shuffle."""
+        """Bring each origin its candidates in one task, so that a top-k can drop most before the next shuffle.
+
+        A cell with few targets is never halved, however many origins it has. Spark splits those between tasks.
+        """
 
         def in_paired_cells(points: DataFrame, role: str) -> DataFrame:
             names = [f"{role}_{name}" for name in ("cell", "id", *_AXES)]
@@ -188,6 +196,6 @@ class _Search:
             )
 
         candidates = union_all(pairs_by_level).join(in_paired_cells(self.targets, "target"), "target_cell")
-        compared = in_paired_cells(self.origins, "origin").join(candidates, "origin_cell")
+        compared = attach(in_paired_cells(self.origins, "origin"), candidates, ["origin_cell"], "inner")
         measured = compared.withColumn("distance_m", _metres("origin_{axis} - target_{axis}"))
         return measured.where("distance_m <= reach").selectExpr("origin_id AS id", "target_id", "distance_m")

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -138,3 +139,23 @@ AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 def physical_plan(df: DataFrame) -> str:
     """The plan as text. After an action on ``df`` itself, it shows what adaptive execution made of it."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that holds Spark's event log of the block once that has ended. The log is written to a new ``folder``."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / "log").read_bytes().splitlines())

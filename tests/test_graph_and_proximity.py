@@ -4,9 +4,11 @@ import math
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from propstar.operators.components import connected_components
 from propstar.operators.proximity import nearest, proximity_links
-from tests.support import assert_rows, rows, tuples
+from tests.support import assert_rows, logged_events, rows, settings, tuples
 
 POINTS = "id STRING, kind INT, latitude DOUBLE, longitude DOUBLE"
 
@@ -76,6 +78,29 @@ def test_nearest_breaks_ties_by_id_between_crowds_that_round_to_one_distance(spa
     assert_rows(found, brute_nearest(origins, targets, 2, 6))
 
 
+@pytest.mark.parametrize(("spread", "within_one_table"), [(0, True), (0, False), (1e-5, False)])
+def test_no_task_reads_a_whole_crowd_of_origins(spark, as_if_large, tmp_path, spread, within_one_table):
+    crowd = 20_000
+    origins = spark.range(3 * crowd, numPartitions=16).selectExpr(
+        "string(id)",
+        "1 AS kind",
+        f"if(id % 3 = 0, 16 + id * {spread / crowd}, 17 + id DIV 250 / 1e3) AS latitude",
+        "if(id % 3 = 0, 78, 78 + id % 250 / 1e3) AS longitude",
+    )
+    targets = origins if within_one_table else origins.where("id = 0 OR id % 30 = 1")
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "48",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    }
+    with settings(spark, small_partitions), logged_events(spark, tmp_path / "events") as events:
+        found = nearest(origins, targets, "kind", 1, 20, exclude_self=within_one_table)
+        assert found.where("target_id = 0").count() == crowd - within_one_table
+    ended = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in ended) < crowd / 2
+
+
 def test_links_connect_what_all_pairs_would_with_few_edges(spark):
     # Crowds in a row, some just within reach of the next and some just beyond it.
     crowds = [(120, north, 78.5, 1e-4) for north in (17.4, 17.40197, 17.40398, 17.4045)]
