@@ -25,6 +25,15 @@ def _rebuild(spark: SparkSession, output: str | None) -> star.Rebuild:
     return star.Rebuild(folder_or_scratch(spark, output))
 
 
+def _dimensions_and_listing_fact(
+    spark: SparkSession, data_dir: str, output: str | None, as_of: date
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    silver = Silver.read(spark, data_dir)
+    with star.loading(spark, folder_or_scratch(spark, output).root) as load:
+        dimensions = star.load_dimensions(load, silver)
+        return dimensions, star.load_listing_facts(load, silver, dimensions, as_of)
+
+
 def listings_to_star(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF, run_id: str | None = None
 ) -> DataFrame:
@@ -116,15 +125,13 @@ def rehearse_builder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_listings(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store the dimensions and the listing fact; show the fact's dates and measures."""
-    load, silver = _rebuild(spark, output), Silver.read(spark, data_dir)
-    fact = star.load_listing_facts(load, silver, star.load_dimensions(load, silver), as_of)
+    _, fact = _dimensions_and_listing_fact(spark, data_dir, output, as_of)
     return fact.drop(*(dimension.key for dimension in facts.LOOKED_UP), "created_timestamp", "updated_timestamp")
 
 
 def fact_listing_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dimensions and the listing fact; show the six members that each fact row points to."""
-    load, silver = _rebuild(spark, output), Silver.read(spark, data_dir)
-    stored = star.load_dimensions(load, silver)
+    stored, fact = _dimensions_and_listing_fact(spark, data_dir, output, AS_OF)
     shown = (
         (dims.LOCALITY, match_key("locality_name").alias("locality_name")),
         (dims.BUILDER, match_key("builder_name").alias("builder_name")),
@@ -133,7 +140,7 @@ def fact_listing_members(spark: SparkSession, data_dir: str, output: str | None
         (dims.STATUS, F.col("status_name")),
         (dims.AMENITIES, F.col("amenity_score")),
     )
-    rows = star.load_listing_facts(load, silver, stored).select("property_id", *(dim.key for dim, _ in shown))
+    rows = fact.select("property_id", *(dim.key for dim, _ in shown))
     for dim, attribute in shown:
         rows = attach(rows, stored[dim.name].select(dim.key, attribute), [dim.key]).drop(dim.key)
     return rows
@@ -169,6 +176,7 @@ def gold_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_constraint_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the whole star; count the violations of every primary and foreign key in the stored tables."""
-    tables = star.load_star(_rebuild(spark, output), Silver.read(spark, data_dir))
+    """Store the whole star; count the violations of every key and required column in the stored tables."""
+    with star.loading(spark, folder_or_scratch(spark, output).root) as load:
+        tables = star.load_star(load, Silver.read(spark, data_dir))
     return constraint_violations(tables, audits.star_constraints())

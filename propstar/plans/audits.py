@@ -16,6 +16,21 @@ from propstar.schemas import AMENITY_FLAGS
 _TO_LISTING = {"id": "silver_properties"}
 _BRIDGE_KEY = ("property_id", "place_type", "place_name")
 
+# The attributes that every member of a dimension must have.
+_REQUIRED = {
+    dims.DATE.name: (
+        *("full_date", "year", "quarter", "month", "month_name", "week"),
+        *("day_of_month", "day_of_week", "day_name", "is_weekend"),
+    ),
+    dims.CITY.name: ("city_name", "state_name"),
+    dims.LOCALITY.name: ("locality_name", "city_key"),
+    dims.PROPERTY_TYPE.name: ("property_type", "property_category"),
+    dims.CONFIGURATION.name: ("config_type",),
+    dims.STATUS.name: ("status_name",),
+    dims.BUILDER.name: ("builder_name",),
+    dims.AMENITIES.name: (),
+}
+
 SILVER_CONSTRAINTS = {
     "silver_properties": Constraints(primary_key=("id",), not_null=("bathrooms", "bedrooms")),
     "silver_configurations": Constraints(foreign_keys=_TO_LISTING),
@@ -26,13 +41,12 @@ SILVER_CONSTRAINTS = {
 
 
 def star_constraints() -> dict[str, Constraints]:
-    """The keys of the ten gold tables."""
-    return {dimension.name: Constraints((dimension.key,)) for dimension in dims.ALL} | {
-        dims.LOCALITY.name: Constraints((dims.LOCALITY.key,), {dims.CITY.key: dims.CITY.name}),
-        LISTING_FACT: Constraints(
-            ("listing_key",), {dimension.key: dimension.name for dimension in (dims.DATE, *LOOKED_UP)}, ("property_id",)
-        ),
-        PLACE_FACT: Constraints(_BRIDGE_KEY, {"property_id": LISTING_FACT}),
+    """The keys and the required columns of the ten gold tables."""
+    to_members = {dimension.key: dimension.name for dimension in (dims.DATE, *LOOKED_UP)}
+    parents = {dims.LOCALITY.name: {dims.CITY.key: dims.CITY.name}}
+    return {dim.name: Constraints((dim.key,), parents.get(dim.name, {}), _REQUIRED[dim.name]) for dim in dims.ALL} | {
+        LISTING_FACT: Constraints(("listing_key",), to_members, (*to_members, "property_id")),
+        PLACE_FACT: Constraints(_BRIDGE_KEY, {"property_id": LISTING_FACT}, _BRIDGE_KEY),
     }
 
 

@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark,
 
 def test_fact_files_hold_disjoint_sorted_ranges_of_date_and_locality(spark, folder, tmp_path, as_if_large):
     gold.fact_listings(spark, folder, str(tmp_path))
-    parts = sorted(tmp_path.glob("fact_property_listings.parquet/part-*"))
+    parts = sorted(tmp_path.glob("version=1/fact_property_listings.parquet/part-*"))
     keys = [key for part in parts for key in spark.read.parquet(str(part)).select("date_key", "locality_key").collect()]
     assert len(parts) > 1
     assert keys == sorted(keys)

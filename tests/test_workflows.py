@@ -2,23 +2,28 @@
 
 import json
 import os
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from propstar import schemas
+from propstar.jobs.gold import star_constraint_audit
 from propstar.jobs.silver import pivot_all_amenities
 from propstar.operators.quality import constraint_violations
 from propstar.plans import dimensions, listings, star
 from propstar.plans.audits import star_constraints
+from propstar.plans.bronze import split_listings
 from propstar.plans.crawls import CurrentListings
 from propstar.plans.facts import LISTING_FACT, LOOKED_UP, PLACE_FACT
-from propstar.plans.flatten import read_landed
+from propstar.plans.flatten import flatten, read_landed
 from propstar.plans.history import bulk_load, loaded_files, run_history
-from propstar.plans.silver import AMENITY_NAMES, Silver
+from propstar.plans.silver import AMENITY_NAMES, Silver, load_silver
 from propstar.plans.staged import StagedLoader
 from propstar.sources.loads import AppendTable
+from propstar.sources.stores import FolderStore
 from tests.support import Stopped, assert_rows, rows, stopping, table, tuples, utc, write_parquet
 
 
@@ -104,16 +109,29 @@ def test_listings_workflow_resumes_after_a_stop_and_builds_the_hand_worked_star(
     for name, declared in Silver.read(spark, f"{tmp_path}/silver").named().items():
         assert spark.read.parquet(f"{tmp_path}/silver/{name}.parquet").schema == declared.schema
 
-    broken = constraint_violations(gold, star_constraints()).where("violations > 0")
-    assert dict(rows(broken, "column_name", "violations")) == {
-        "date_key": 2,
-        "locality_key": 1,
-        "property_type_key": 1,
-        "builder_key": 1,
-        "config_key": 2,
-        "property_id": 1,
+
+def test_the_star_audit_gives_the_hand_worked_counts_and_finds_a_null_key(spark, corpus, tmp_path):
+    nameless = table(spark, schemas.RAW_LISTINGS, {"record_id": 9, "id": "2", "near_by_places": [{"distance": "1"}]})
+    load_silver(split_listings(flatten(corpus.union(nameless))), FolderStore(spark, str(tmp_path)))
+    audit = star_constraint_audit(spark, str(tmp_path), f"{tmp_path}/gold").collect()
+    assert Counter(row.rule for row in audit) == {"primary_key": 10, "foreign_key": 9, "not_null": 30}
+    assert {tuple(row) for row in audit if row.violations} == {
+        (LISTING_FACT, "foreign_key", "date_key", 4, 2),
+        (LISTING_FACT, "foreign_key", "locality_key", 4, 1),
+        (LISTING_FACT, "foreign_key", "property_type_key", 4, 1),
+        (LISTING_FACT, "foreign_key", "builder_key", 4, 1),
+        (LISTING_FACT, "foreign_key", "config_key", 4, 2),
+        (PLACE_FACT, "primary_key", "property_id,place_type,place_name", 4, 1),
+        (PLACE_FACT, "foreign_key", "property_id", 4, 1),
+        (PLACE_FACT, "not_null", "place_type", 4, 1),
+        (PLACE_FACT, "not_null", "place_name", 4, 1),
     }
 
+    gold = star.read_star(spark, f"{tmp_path}/gold")
+    gold[LISTING_FACT] = gold[LISTING_FACT].withColumn("status_key", F.expr("nullif(status_key, 3)"))
+    planted = constraint_violations(gold, {LISTING_FACT: star_constraints()[LISTING_FACT]})
+    assert rows(planted.where("rule = 'not_null' AND violations > 0"), "column_name", "violations") == [("status_key", 2)]
+
 
 def test_a_finished_run_is_not_resumed_and_a_stopped_rebuild_leaves_the_old_star(spark, corpus, tmp_path):
     def builders():
