@@ -41,10 +41,14 @@ def _position(rows: DataFrame) -> Column:
     return F.expr(f"_row + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
 
 
-def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
-    """Number the rows densely from ``after + 1`` in the given order, nulls last, passing over ``MISSING_KEY``."""
-    rows = _sliced(df, [F.asc_nulls_last(name) for name in order_by])
-    number = _position(rows) + (after + 1)
+def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], after: int = 0, few: bool = False) -> DataFrame:
+    """Number the rows densely from ``after + 1`` in the given order, nulls last, passing over ``MISSING_KEY``.
+
+    Rows that are ``few`` whatever the data are numbered in one task.
+    """
+    order = [F.asc_nulls_last(name) for name in order_by]
+    rows = df if few else _sliced(df, order)
+    number = (F.row_number().over(Window.orderBy(*order)).cast("bigint") if few else _position(rows) + 1) + after
     if after < MISSING_KEY:
         number += (number >= MISSING_KEY).cast("bigint")
     return rows.select(number.alias(key), *df.columns)

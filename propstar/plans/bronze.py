@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from propstar.functions.numbers import parse_count
 from propstar.functions.text import null_if_empty
-from propstar.runtime import concurrently, materialize
+from propstar.runtime import materialize
 from propstar.sources.stores import Store, save_all
 
 logger = logging.getLogger(__name__)
@@ -64,8 +64,10 @@ def load_bronze(landed: DataFrame, store: Store, constants: Mapping[str, object]
 
     The landed JSON is parsed once, into a columnar copy of which each table scans only its own columns.
     """
-    tables = save_all(store, split_listings(materialize(landed, "flat-listings"), constants).named())
-    logger.info("Bronze rows: %s", concurrently(store.spark, {name: table.count for name, table in tables.items()}))
+    tables = split_listings(materialize(landed, "flat-listings"), constants).named()
+    counts = {name: Observation() for name in tables}
+    tables = save_all(store, {name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in tables.items()})
+    logger.info("Bronze rows: %s", {name: seen.get.get("rows", 0) for name, seen in counts.items()})
     return Bronze(*tables.values())
 
 

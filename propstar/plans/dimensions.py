@@ -54,6 +54,7 @@ class Dimension:
 
     ``identity`` names the columns that tell members apart, in the order that decides their keys. ``defaults`` fills
     the columns that silver knows nothing about. ``seeds`` gives the rows, with their keys, that it starts out with.
+    ``few`` marks those whose members are combinations of flags, and so never more than a few dozen.
     """
 
     name: str
@@ -61,6 +62,7 @@ class Dimension:
     identity: tuple[str, ...]
     defaults: Mapping[str, object] = field(default_factory=dict)
     seeds: Callable[[SparkSession], DataFrame] | None = None
+    few: bool = False
 
     @property
     def key(self) -> str:
@@ -80,7 +82,7 @@ class Dimension:
         missing = new_members(members, stored, self.identity)
         if self.key not in members.columns:
             numbered = stored.where(F.col(self.key) != MISSING_KEY) if self.seeds else stored
-            missing = assign_keys(missing, self.key, self.identity, after=last_key(numbered, self.key))
+            missing = assign_keys(missing, self.key, self.identity, last_key(numbered, self.key), self.few)
         return self.conform(missing)
 
 
@@ -187,6 +189,7 @@ STATUS = Dimension(
     schemas.DIM_PROPERTY_STATUS,
     ("status_name", *STATUS_FLAGS, "is_default"),
     seeds=_status_seeds,
+    few=True,
 )
 BUILDER = Dimension(
     "dim_builder",
@@ -194,6 +197,6 @@ BUILDER = Dimension(
     ("builder_name", "builder_type", "phone", "is_paid_seller"),
     {"is_verified": False, "reputation_score": 3},
 )
-AMENITIES = Dimension("dim_amenities", schemas.DIM_AMENITIES, ("is_default", *AMENITY_FLAGS, "amenity_score"))
+AMENITIES = Dimension("dim_amenities", schemas.DIM_AMENITIES, ("is_default", *AMENITY_FLAGS, "amenity_score"), few=True)
 
 ALL = (DATE, CITY, LOCALITY, PROPERTY_TYPE, CONFIGURATION, STATUS, BUILDER, AMENITIES)

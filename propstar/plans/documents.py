@@ -55,7 +55,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def split_feed(parsed_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted documents, and the rejected payloads with their origin."""
+    """The accepted documents, and the rejected payloads with their origin. Both come from one pass over the feed."""
+    parsed_feed = checkpoint(parsed_feed.withColumn("payload", F.when(~F.col("accepted"), F.col("payload"))))
     accepted = parsed_feed.where("accepted").drop("accepted", "payload")
     return accepted, parsed_feed.where("NOT accepted").select("feed_id", "file_name", "delivered_at", "payload")
 

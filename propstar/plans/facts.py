@@ -16,6 +16,7 @@ from propstar.operators.ordering import clustered
 from propstar.operators.rows import require_columns
 from propstar.plans.dimensions import AMENITIES, BUILDER, CONFIGURATION, LOCALITY, PROPERTY_TYPE, STATUS
 from propstar.plans.silver import Silver
+from propstar.runtime import materialize
 
 LISTING_FACT = "fact_property_listings"
 PLACE_FACT = "fact_property_nearby_places"
@@ -67,11 +68,14 @@ def listing_facts(silver: Silver, dimensions: Mapping[str, DataFrame], as_of: da
         "avg_price": asking_price(),
     }
     rows = fill_constants(_with_dimension_keys(silver, dimensions), fillers).withColumns(measures)
+    rows, declared = rows.withColumnsRenamed(_RENAMED), schemas.parsed(schemas.FACT_LISTINGS).names
+    # Finding the ranges takes a pass of its own, which must not run the joins again.
+    rows = materialize(rows.select("shard", *(name for name in rows.columns if name in declared)), "facts")
     # The columns after date and locality let the ranges cut through a busy day or a hot locality.
-    rows = clustered(rows, ["date_key", LOCALITY.key, "id", "shard", PROPERTY_TYPE.key, CONFIGURATION.key])
+    rows = clustered(rows, ["date_key", LOCALITY.key, "property_id", "shard", PROPERTY_TYPE.key, CONFIGURATION.key])
     keyed = rows.withColumn("listing_key", F.monotonically_increasing_id() + (after_key + 1))
     stamps = dict.fromkeys(("created_timestamp", "updated_timestamp"), start_of_day(as_of))
-    return conform(keyed.withColumnsRenamed(_RENAMED), schemas.FACT_LISTINGS, stamps)
+    return conform(keyed, schemas.FACT_LISTINGS, stamps)
 
 
 def place_facts(nearby_places: DataFrame, ignore_case: bool = False) -> DataFrame:

@@ -134,7 +134,7 @@ def _located_listings(bronze_properties: DataFrame, repair_prices: bool) -> Data
 def clean_properties(bronze_properties: DataFrame, repair_prices: bool = False) -> DataFrame:
     """The listings that have coordinates and a valid price range, with gaps in rate, price and sizes at the median."""
     valid = keep_valid_range(_located_listings(bronze_properties, repair_prices), *PRICE_BOUNDS)
-    return impute_medians(valid, MEDIAN_FILLED)
+    return impute_medians(materialize(valid, "listings"), MEDIAN_FILLED)
 
 
 def fill_gaps(properties: DataFrame, as_of: date = AS_OF) -> DataFrame:

@@ -1,11 +1,14 @@
 """Handing the silver tables to a warehouse, and correcting them once stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propstar.operators.quality import row_counts
 from propstar.operators.rows import delete_where
 from propstar.plans.silver import Silver
+from propstar.runtime import concurrently
 from propstar.sources.loads import VersionedTable
 from propstar.sources.stores import Store, save_all
 
@@ -35,7 +38,8 @@ def publish(silver: Silver, target: Store) -> dict[str, DataFrame]:
     The writes share no transaction. A failure fails the job, and running it again repairs the target.
     """
     sent = {PUBLISHED_NAMES[name]: table for name, table in silver._asdict().items()}
-    arrived = save_all(target, sent)
+    save_all(target, sent)
+    arrived = concurrently(target.spark, {name: partial(target.read, name) for name in sent})
     expected, found = _shapes(sent), _shapes(arrived)
     wrong = [f"{name}: sent {expected[name]}, found {found[name]}" for name in sent if expected[name] != found[name]]
     if wrong:

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from propstar.runtime import concurrently, scratch_path
 
@@ -34,8 +35,8 @@ class FolderStore:
     def write(self, name: str, df: DataFrame) -> None:
         df.write.save(f"{self.root}/{name}.{self.format}", self.format, "overwrite", **self.options)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.root}/{name}.{self.format}", self.format, **self.options)
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(f"{self.root}/{name}.{self.format}", self.format, schema, **self.options)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,9 @@ def folder_or_scratch(spark: SparkSession, root: str | None) -> FolderStore:
 def save(store: Store, name: str, df: DataFrame) -> DataFrame:
     """Replace one table and return it as stored."""
     store.write(name, df)
-    return store.read(name)
+    # Parquet keeps the schema that it is given, and knowing it saves Spark a job.
+    keeps_schema = isinstance(store, FolderStore) and store.format == "parquet"
+    return store.read(name, df.schema) if keeps_schema else store.read(name)
 
 
 def save_all(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from propstar.plans.dimensions import BUILDER, builder_members, last_key
 from propstar.plans.documents import parse_feed, split_feed
 from propstar.plans.flatten import DEFAULT_SITE, Site, flatten
 from propstar.plans.staged import StagedLoader
-from propstar.runtime import checkpoint, concurrently
+from propstar.runtime import concurrently
 from propstar.sources.loads import AppendTable, FoldedLog
 from propstar.streaming.batches import start_batches
 
@@ -31,12 +31,11 @@ class BronzeFeed:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        documents = parse_feed(feed).withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
-        flat = flatten(documents, self.site, keep=[*feed.columns, "accepted"])
+        flat = flatten(parse_feed(feed), self.site, keep=[*feed.columns, "accepted"])
         return start_batches(flat, self.root, self._append, interval)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_feed(checkpoint(batch))
+        accepted, rejected = split_feed(batch)
         bronze = split_listings(accepted.withColumnRenamed("feed_id", "record_id"), keep=["file_name"])
         rows = {**bronze._asdict(), "quarantine": rejected}
         writes = {name: partial(table.append, rows[name], batch_id) for name, table in self.tables.items()}

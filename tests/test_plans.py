@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from propstar.jobs import gold, history, market, silver
+from propstar.jobs import bronze, gold, history, market, silver
 from propstar.operators.joins import attach
 from propstar.plans.bronze import split_listings
-from propstar.plans.documents import parse_feed, split_feed
+from propstar.plans.documents import parse_feed
 from propstar.plans.flatten import flatten
 from propstar.plans.history import clean_history
 from propstar.sources.tables import read_input
-from tests.support import data_folder, physical_plan, settings
+from tests.support import data_folder, logged_events, physical_plan, settings
 
 
 @pytest.fixture
@@ -49,10 +49,28 @@ def test_filters_reach_the_scan(spark, folder):
 
 
 def test_a_payload_is_parsed_once(spark, folder):
-    accepted, _ = split_feed(parse_feed(read_input(spark, folder, "listing_feed")))
+    accepted = parse_feed(read_input(spark, folder, "listing_feed")).where("accepted")
     assert physical_plan(accepted).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "most_jobs"),
+    [
+        (bronze.read_listing_feed, "listing_feed", 10),
+        (silver.clean_properties, "raw_listings", 10),
+        (gold.listings_to_star, "raw_listings", 90),
+    ],
+)
+def test_a_whole_job_reads_its_source_once(spark, folder, tmp_path, job, source, most_jobs):
+    def scans(plan):
+        return (f"/{source}.parquet" in plan["metadata"].get("Location", "")) + sum(map(scans, plan["children"]))
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), logged_events(spark, tmp_path / "log") as events:
+        job(spark, folder).collect()
+    assert sum(scans(event["sparkPlanInfo"]) for event in events if event["Event"].endswith("SQLExecutionStart")) == 1
+    assert sum(event["Event"] == "SparkListenerJobStart" for event in events) <= most_jobs
+
+
 def test_duplicates_are_cut_down_before_the_shuffle(spark, folder):
     _, before_shuffle = physical_plan(silver.keep_open_price_ranges(spark, folder)).split("Exchange")
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
