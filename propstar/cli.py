@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,7 @@ from propstar.plans.silver import Silver
 from propstar.plans.staged import StagedLoader
 from propstar.reports.history import history_totals
 from propstar.runtime import build_session
+from propstar.sources.files import JsonLayout
 from propstar.sources.stores import CatalogStore, ConnectorStore, FolderStore
 from propstar.sources.tables import INPUT_SCHEMAS, read_input
 from propstar.streaming import ingest, monitors
@@ -75,7 +77,7 @@ def _listings(args: argparse.Namespace) -> DataFrame:
     site = Site(args.origin, dict(args.rewrite_image or DEFAULT_SITE.image_rewrites))
     switches = {switch: getattr(args, switch) for switch in _SWITCHES}
     options = Options(site, Calendar(*args.calendar), **switches)
-    documents = read_documents(build_session(), args.source, args.lines_only)
+    documents = read_documents(build_session(), args.source, args.layout)
     if documents.isEmpty():
         raise SystemExit(f"There are no documents in {args.source}; building on that would empty all tables.")
     return row_counts(run_listings(documents, args.output, args.as_of, args.run_id, options))
@@ -164,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_listings, "source", "output", switches=list(_SWITCHES))
     _add_dates(sub)
-    sub.add_argument("--lines-only", action="store_true", help="don't look for files that are one JSON array")
+    sub.add_argument("--layout", choices=get_args(JsonLayout), default="any", help="declaring it saves a pass")
     sub.add_argument("--run-id", help="repeat a stopped run's id to skip the layers that it finished")
     sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="what relative links are prefixed with")
     sub.add_argument("--rewrite-image", nargs=2, action="append", metavar=("OLD", "NEW"), help="replace in image links")

@@ -15,7 +15,7 @@ from propstar.functions.json_values import (
 )
 from propstar.operators.columns import evaluated_once, parse_json
 from propstar.runtime import checkpoint
-from propstar.sources.files import read_json
+from propstar.sources.files import JsonLayout, read_json
 
 # Text fields that the site also sends as JSON numbers. The seller comes in two shapes and is kept as JSON text.
 _NUMERIC_TEXTS = ("coords", "area", "price", "bedrooms", "bathrooms", "distance", "duration")
@@ -27,7 +27,7 @@ def _typed_fields(document: Column) -> list[Column]:
     return [read_leaves(document[f.name], f.dataType, _READERS, f.name).alias(f.name) for f in declared]
 
 
-def read_documents(spark: SparkSession, path: str, lines_only: bool = False) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, layout: JsonLayout = "any") -> DataFrame:
     """The documents in JSON files, each of which is one array or has one document per line.
 
     ``record_id`` settles ties between documents of one listing. One that brings none gets a hash of its content.
@@ -35,7 +35,7 @@ def read_documents(spark: SparkSession, path: str, lines_only: bool = False) ->
     declared = schemas.parsed(schemas.DOCUMENT)
     unread = StructType([StructField(name, VariantType()) for name in ["record_id", *declared.names]])
     shaped = (f"try_cast({f.name} AS {skeleton(f.dataType).simpleString()}) AS {f.name}" for f in declared)
-    documents = read_json(spark, path, unread, lines_only).selectExpr(
+    documents = read_json(spark, path, unread, layout).selectExpr(
         "try_cast(record_id AS BIGINT) AS record_id", f"struct({', '.join(shaped)}) AS document"
     )
     typed = documents.select("record_id", *_typed_fields(F.col("document")))

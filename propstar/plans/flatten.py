@@ -99,7 +99,7 @@ def land(flat: DataFrame, root: str) -> str:
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The flat listings that :func:`land` wrote."""
-    return read_json(spark, f"{root}/json/{_LANDED_NAME}", f"record_id BIGINT, {schemas.FLAT_LISTING}", lines_only=True)
+    return read_json(spark, f"{root}/json/{_LANDED_NAME}", f"record_id BIGINT, {schemas.FLAT_LISTING}", layout="lines")
 
 
 def overview(flat: DataFrame) -> DataFrame:

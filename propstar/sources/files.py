@@ -5,9 +5,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from propstar.runtime import hadoop_path
+from propstar.runtime import hadoop_path, materialize
+
+JsonLayout = Literal["lines", "arrays", "any"]
 
 # RFC 4180: a quote inside a field is doubled, and padding belongs to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,27 +26,39 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _multi_line_arrays(spark: SparkSession, path: str) -> list[str]:
-    """The files whose first line opens a JSON array without closing it. Only each file's first split is read."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that aren't blank, each with its ``file`` and the start of its ``split``."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    return lines.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
+
+
+def _layouts(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file``, whether its first line opens a JSON array without closing it. Only its first split is read."""
     opens_array = F.col("value").rlike(r"\A\x{FEFF}?\s*\[") & F.json_array_length("value").isNull()
-    marked = lines.select("_metadata.file_path", opens_array.alias("opens"), F.monotonically_increasing_id().alias("n"))
-    first_lines = marked.groupBy("file_path").agg(F.min_by("opens", "n").alias("opens"))
-    return [row.file_path for row in first_lines.where("opens").collect()]
+    marks = {"opens": opens_array, "n": F.monotonically_increasing_id()}
+    lines = _lines(spark, path).where("split = 0").withColumns(marks)
+    return lines.groupBy("file").agg(F.min_by("opens", "n").alias("is_array"))
 
 
-def read_json(spark: SparkSession, path: str, schema: str | StructType, lines_only: bool = False) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: str | StructType, layout: JsonLayout = "any") -> DataFrame:
     """UTF-8 JSON files, each either one array of documents or one document per line. Broken JSON fails the job.
 
-    ``lines_only`` saves the pass that tells the two apart. Only files of the second kind can be split between tasks.
+    Declaring the ``layout`` saves the pass that finds each file's. Only files of lines can be split between tasks.
     """
-    by_line = spark.read.json(path, schema, mode="FAILFAST")
-    arrays = [] if lines_only else _multi_line_arrays(spark, path)
-    if not arrays:
-        return by_line
-    by_file = spark.read.json(path, schema, mode="FAILFAST", multiLine=True)
-    is_array = F.col("_metadata.file_path").isin(arrays)
-    return by_line.where(~is_array).unionByName(by_file.where(is_array))
+    if layout != "any":
+        return spark.read.json(path, schema, mode="FAILFAST", multiLine=layout == "arrays")
+    layouts = materialize(_layouts(spark, path), "layouts")
+    some_arrays, only_arrays = layouts.agg(F.bool_or("is_array"), F.bool_and("is_array")).first()
+    documents = read_json(spark, path, schema, "arrays" if some_arrays else "lines")
+    if only_arrays or not some_arrays:
+        return documents
+
+    # Lines are parsed only after the join, since those of an array file are no JSON by themselves.
+    arrays = layouts.where("is_array").select("file")
+    parsed = F.from_json("value", ArrayType(documents.schema), {"mode": "FAILFAST"})
+    from_lines = _lines(spark, path).join(arrays, "file", "left_anti").select(F.inline(parsed))
+    from_arrays = documents.select(F.struct("*").alias("document"), F.col("_metadata.file_path").alias("file"))
+    return from_arrays.join(arrays, "file", "left_semi").select("document.*").union(from_lines)
 
 
 def write_json(df: DataFrame, root: str, name: str) -> str:

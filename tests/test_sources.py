@@ -75,6 +75,8 @@ def test_documents_read_alike_from_arrays_and_lines(spark, tmp_path):
     (tmp_path / "array-per-line.json").write_text("\n".join(json.dumps([document]) for document in documents))
     from_array = read_documents(spark, f"{tmp_path}/an array.json")
     assert_rows(read_documents(spark, str(tmp_path)), rows(from_array) * 3)
+    for name, layout in (("an array.json", "arrays"), ("lines.json", "lines"), ("lines.json", "any")):
+        assert_rows(read_documents(spark, f"{tmp_path}/{name}", layout), rows(from_array))
     assert_rows(
         flatten(from_array).select("id", "name", "latitude", "seller_name", "min_price", "size_range"),
         [("1", "Élan", "17.5", "a", 7, None), ("2", None, None, "b", None, "9")],
@@ -85,6 +87,9 @@ def test_a_broken_json_file_fails_the_job(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"id": 1}\n{"id": ')
     with pytest.raises(SPARK_ERRORS, match="cut.json"):
         read_documents(spark, str(tmp_path)).collect()
+    (tmp_path / "array.json").write_text('[\n{"id": 2}\n]')
+    with pytest.raises(SPARK_ERRORS, match="MALFORMED_RECORD"):
+        read_documents(spark, str(tmp_path)).collect()
 
 
 def test_the_last_of_repeated_keys_counts_and_nan_is_no_json(spark):
