@@ -1,8 +1,7 @@
 """Ready-to-run jobs over a folder of input tables.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables also take an ``output`` folder;
-without one they write to a new folder in the shared scratch space. A *rehearsal* does its work twice on a scratch
-copy, to show that running it again changes nothing.
+without one they write to a new folder in the shared scratch space.
 
 Each ``<module>_sql`` beside a module states its jobs' results in DuckDB SQL, and the tests hold the jobs to that.
 """

@@ -16,7 +16,6 @@ from propstar.plans import audits, facts, star
 from propstar.plans import dimensions as dims
 from propstar.plans.listings import run_listings
 from propstar.plans.silver import Silver
-from propstar.runtime import scratch_path
 from propstar.sources.stores import folder_or_scratch
 from propstar.sources.tables import read_input
 
@@ -100,25 +99,23 @@ def dim_amenities(spark: SparkSession, data_dir: str, output: str | None = None)
     return star.load_dimension(_rebuild(spark, output), dims.AMENITIES, members)
 
 
-def rehearse_configuration_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the configuration dimension twice into an empty star; show what it then holds."""
-    root = scratch_path(spark, "star")
+def dim_configuration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the unit types that the stored configuration dimension lacks; show what it then holds."""
     members = dims.configuration_members(read_input(spark, data_dir, "silver_configurations"))
-    star.load_dimension(star.Refresh(spark, root), dims.CONFIGURATION, members)
-    return star.load_dimension(star.Refresh(spark, root), dims.CONFIGURATION, members).drop("load")
+    load = star.Refresh(spark, folder_or_scratch(spark, output).root)
+    return star.load_dimension(load, dims.CONFIGURATION, members).drop("load")
 
 
-def rehearse_builder_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sellers twice into a copy of the known builders; show the dimension with its new members marked."""
-    root = scratch_path(spark, "star")
+def append_new_builders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add unseen sellers to the builder dimension, which starts as a copy of the known builders; mark those added."""
+    root = folder_or_scratch(spark, output).root
     adoption = star.Refresh(spark, root)
-    adoption.add(dims.BUILDER.name, dims.BUILDER.conform(read_input(spark, data_dir, "known_builders")))
+    if adoption.number == 1:
+        adoption.add(dims.BUILDER.name, dims.BUILDER.conform(read_input(spark, data_dir, "known_builders")))
 
     members = dims.builder_members(read_input(spark, data_dir, "silver_properties"))
-    star.load_dimension(star.Refresh(spark, root), dims.BUILDER, members)
     builders = star.load_dimension(star.Refresh(spark, root), dims.BUILDER, members)
-
-    is_new = F.col("load") > adoption.number
+    is_new = F.col("load") > 1
     old_key = F.when(~is_new, F.col("builder_key"))
     return builders.select("builder_key", old_key.alias("old_key"), *dims.BUILDER.identity, is_new.alias("is_new"))
 

@@ -9,7 +9,6 @@ from propstar.defaults import EXPORT_TAKEN_AT, HISTORY_CITY
 from propstar.plans import history
 from propstar.plans.staged import StagedLoader
 from propstar.reports import history as reports
-from propstar.runtime import scratch_path
 from propstar.sources.files import read_csv, write_csv
 from propstar.sources.stores import folder_or_scratch
 from propstar.sources.tables import read_input
@@ -32,11 +31,12 @@ def history_bedrooms_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.bedrooms_and_flags(read_input(spark, data_dir, "history_listings"))
 
 
-def rehearse_bulk_load(spark: SparkSession, data_dir: str, pattern: str = ".*") -> DataFrame:
-    """Bulk-load the staged records twice into an empty history table; show what it then holds."""
-    records, loader = read_input(spark, data_dir, "staged_history"), StagedLoader(spark, scratch_path(spark, "history"))
-    loader.load(records, pattern)
-    loader.load(records, pattern)
+def load_staged_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = ".*"
+) -> DataFrame:
+    """Bulk-load the staged records that the history table hasn't seen; show what it then holds."""
+    loader = StagedLoader(spark, folder_or_scratch(spark, output).root)
+    loader.load(read_input(spark, data_dir, "staged_history"), pattern)
     return loader.history.read().drop("staged_at", "load")
 
 

@@ -12,7 +12,7 @@ from propstar.plans import warehouse
 from propstar.plans.audits import SILVER_CONSTRAINTS
 from propstar.plans.silver import MEDIAN_FILLED, Silver, fill_gaps
 from propstar.sources.loads import VersionedTable
-from propstar.sources.stores import Store, folder_or_scratch
+from propstar.sources.stores import folder_or_scratch
 from propstar.sources.tables import read_input
 
 
@@ -60,10 +60,8 @@ def delete_city_listings(
     return table.read().select("id", "city", "locality", "name", "max_price")
 
 
-def rehearse_publishing(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Publish the silver tables twice; count the rows, ids and columns that the target then holds."""
-    silver, target = Silver.read(spark, data_dir), target or folder_or_scratch(spark, None)
-    warehouse.publish(silver, target)
-    published = warehouse.publish(silver, target)
+def publish_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the silver tables to a folder; count the rows, ids and columns that it then holds."""
+    published = warehouse.publish(Silver.read(spark, data_dir), folder_or_scratch(spark, output))
     counts = quality.key_counts(published, dict.fromkeys(published, "id"))
     return counts.withColumnRenamed("distinct_keys", "distinct_ids")

@@ -53,9 +53,8 @@ def evaluated_once(df: DataFrame, *columns: str) -> DataFrame:
 def parse_json(df: DataFrame, source: str, target: str) -> DataFrame:
     """Parse the text column ``source`` into the variant ``target``: null unless it is exactly one JSON value.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this turns on.
+    An object with a repeated key is null too, unless the session has ``runtime.LAST_REPEATED_KEY_COUNTS`` on.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value. Parsing "[text, seal]" makes it read, and so check, the whole text.
     seal = F.xxhash64(source)
     sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))

@@ -14,7 +14,7 @@ from propstar.functions.json_values import (
     skeleton,
 )
 from propstar.operators.columns import evaluated_once, parse_json
-from propstar.runtime import checkpoint
+from propstar.runtime import LAST_REPEATED_KEY_COUNTS, checkpoint
 from propstar.sources.files import JsonLayout, read_json
 
 # Text fields that the site also sends as JSON numbers. The seller comes in two shapes and is kept as JSON text.
@@ -43,7 +43,11 @@ def read_documents(spark: SparkSession, path: str, layout: JsonLayout = "any") -
 
 
 def _payload_objects(feed: DataFrame, shape: DataType | str) -> DataFrame:
-    """Add ``document``: the payload in the given shape if it is exactly one JSON object, else null."""
+    """Add ``document``: the payload in the given shape if it is exactly one JSON object, else null.
+
+    Of repeated keys the last counts. Spark offers that only as a session setting, so this turns it on.
+    """
+    feed.sparkSession.conf.set(LAST_REPEATED_KEY_COUNTS, "true")
     parsed = parse_json(feed, "payload", "document")
     return evaluated_once(parsed.withColumn("document", F.col("document").try_cast(shape)), "document")
 

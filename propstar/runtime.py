@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+LAST_REPEATED_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_DEFAULTS = {
+    LAST_REPEATED_KEY_COUNTS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,7 +39,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -44,6 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="propstar-")
+        file_system, made_here = hadoop_path(spark, folder)
+        file_system.deleteOnExit(made_here)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -52,7 +52,7 @@ STATED_IN_SQL = {
     upkeep.silver_constraint_audit: upkeep_sql.CONSTRAINT_VIOLATIONS,
     upkeep.impute_price_bounds: upkeep_sql.FILLED_PRICE_BOUNDS,
     upkeep.delete_city_listings: upkeep_sql.REMAINING_LISTINGS,
-    upkeep.rehearse_publishing: upkeep_sql.PUBLISHED_TABLE_SIZES,
+    upkeep.publish_silver: upkeep_sql.PUBLISHED_TABLE_SIZES,
     gold.listings_to_star: gold_sql.FACT_ROWS_PER_LISTING,
     gold.load_dimensions: gold_sql.DIMENSION_SIZES,
     gold.dim_date: gold_sql.CALENDAR_WITH_POSTINGS,
@@ -62,8 +62,8 @@ STATED_IN_SQL = {
     gold.dim_property_status: gold_sql.STATUSES,
     gold.dim_builder: gold_sql.BUILDERS,
     gold.dim_amenities: gold_sql.AMENITY_SETS,
-    gold.rehearse_configuration_load: gold_sql.CONFIGURATIONS,
-    gold.rehearse_builder_load: gold_sql.EXTENDED_BUILDERS,
+    gold.dim_configuration: gold_sql.CONFIGURATIONS,
+    gold.append_new_builders: gold_sql.EXTENDED_BUILDERS,
     gold.fact_listing_members: gold_sql.LISTING_MEMBERS,
     gold.fact_nearby_places: gold_sql.SCORED_PLACES,
     gold.resolve_dimension_keys: gold_sql.RESOLVED_KEYS,
@@ -71,7 +71,7 @@ STATED_IN_SQL = {
     gold.gold_constraint_audit: gold_sql.BROKEN_FACT_KEYS,
     history.clean_history: history_sql.CLEAN_CITY_HISTORY,
     history.history_bedrooms_and_flags: history_sql.BEDROOMS_AND_FLAGS,
-    history.rehearse_bulk_load: history_sql.LOADED_RECORDS,
+    history.load_staged_history: history_sql.LOADED_RECORDS,
     history.history_monthly_trend: history_sql.MONTHLY_TREND,
     history.locality_appreciation: history_sql.LOCALITY_APPRECIATION,
     market.locality_price_tiers: market_sql.LOCALITY_PRICE_TIERS,

@@ -15,7 +15,7 @@ from propstar.plans import warehouse
 from propstar.plans.documents import parse_feed, read_documents, schema_drift
 from propstar.plans.flatten import flatten
 from propstar.plans.silver import Silver
-from propstar.schemas import LISTING_FEED
+from propstar.schemas import LISTING_FEED, RAW_LISTINGS
 from propstar.sources import files
 from propstar.sources.large_csv import read_large_csv
 from propstar.sources.loads import AppendTable, FoldedLog, VersionedTable
@@ -100,6 +100,12 @@ def test_the_last_of_repeated_keys_counts_and_nan_is_no_json(spark):
     assert rows(schema_drift(feed), "field", "json_type") == [("id", "number"), ("polygons_hash", "object")]
 
 
+def test_flattening_leaves_the_session_as_it_is(spark):
+    with settings(spark, {runtime.LAST_REPEATED_KEY_COUNTS: "false"}):
+        assert rows(flatten(table(spark, RAW_LISTINGS, {"seller": '{"name": "a"}'})), "seller_name") == [("a",)]
+        assert spark.conf.get(runtime.LAST_REPEATED_KEY_COUNTS) == "false"
+
+
 def test_evolving_table_merges_replaces_and_refuses_a_changed_type(spark, tmp_path):
     path = f"{tmp_path}/t"
     files.write_evolving(tuples(spark, "id INT, emi STRING", [(1, "x")]), path)
