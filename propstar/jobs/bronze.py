@@ -1,8 +1,6 @@
 """Jobs that take in scraped documents, up to the bronze layer."""
 
-import math
 import uuid
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from propstar.operators.joins import attach
 from propstar.operators.quality import counts_by_key, row_counts
 from propstar.operators.rows import take_first
 from propstar.plans import bronze, documents, flatten
-from propstar.plans.crawls import CurrentListings
+from propstar.plans.crawls import CurrentListings, in_deliveries
 from propstar.sources.stores import CatalogStore, folder_or_scratch, save_all
 from propstar.sources.tables import read_input
 
@@ -88,10 +86,7 @@ def quarantine_bad_room_counts(spark: SparkSession, data_dir: str, output: str |
 
 def upsert_crawls(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2) -> DataFrame:
     """Merge the crawls, oldest first, into the table of current listings. Each delivery is a point to resume from."""
-    raw = read_input(spark, data_dir, "raw_listings")
-    days = sorted(day for (day,) in raw.select("crawl_date").distinct().collect())
-    spans = batched(days, max(math.ceil(len(days) / deliveries), 1))
     listings = CurrentListings(spark, folder_or_scratch(spark, output).root)
-    for delivery in [raw.where(F.col("crawl_date").between(span[0], span[-1])) for span in spans] or [raw]:
+    for delivery in in_deliveries(read_input(spark, data_dir, "raw_listings"), deliveries):
         listings.merge(delivery)
     return listings.read()

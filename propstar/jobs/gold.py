@@ -1,11 +1,11 @@
 """Jobs that load and audit the gold star schema."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propstar.defaults import AS_OF
+from propstar.defaults import AS_OF, EXPORT_TAKEN_AT
 from propstar.functions.dates import utc_day
 from propstar.functions.labels import sought_property_type
 from propstar.functions.text import match_key
@@ -16,7 +16,7 @@ from propstar.plans import audits, facts, star
 from propstar.plans import dimensions as dims
 from propstar.plans.listings import run_listings
 from propstar.plans.silver import Silver
-from propstar.sources.stores import folder_or_scratch
+from propstar.sources.stores import folder_or_scratch, save
 from propstar.sources.tables import read_input
 
 
@@ -148,6 +148,14 @@ def fact_nearby_places(spark: SparkSession, data_dir: str, output: str | None =
     return star.load_place_facts(_rebuild(spark, output), read_input(spark, data_dir, "silver_nearby_places"))
 
 
+def fact_property_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, anchor: datetime = EXPORT_TAKEN_AT
+) -> DataFrame:
+    """Store the historical export as a fact that shares the known locality and builder dimensions."""
+    tables = (read_input(spark, data_dir, name) for name in ("history_listings", "known_localities", "known_builders"))
+    return save(folder_or_scratch(spark, output), facts.HISTORY_FACT, facts.history_facts(*tables, anchor))
+
+
 def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's locality, city and builder key in the dimensions that earlier loads left."""
     names = ("silver_properties", "known_localities", "known_cities", "known_builders")

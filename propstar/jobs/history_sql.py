@@ -36,6 +36,20 @@ FROM (SELECT *, {_posted_at("[+-]?[0-9]+")} AS posted_at FROM history_listings
       WHERE 'hyderabad' IN ({t.folded("city_name")}, {t.folded("locality_name")}))
 """
 
+_SOUGHT_LOCALITY = t.name_key(f"nullif({t.strip('locality_name')}, '')")
+
+HISTORY_FACTS = f"""
+WITH localities AS (SELECT {t.name_key("locality_name")} sought, min(locality_key) AS key FROM known_localities GROUP BY 1),
+builders AS (SELECT {t.name_key("builder_name")} sought, min(builder_key) AS key FROM known_builders GROUP BY 1)
+SELECT property_id, {t.day_key(f"if(year(posted_at) BETWEEN 1 AND 9999, posted_at, {_ANCHOR})")} AS date_key,
+       coalesce(l.key, 999) AS locality_key, coalesce(b.key, 999) AS builder_key,
+       {t.decimal(t.scrubbed("price"), 15)} AS price, {t.decimal(t.scrubbed("size"), 10)} AS size,
+       {t.decimal(t.scrubbed("price_per_unit_area"), 10)} AS price_per_unit_area
+FROM (SELECT DISTINCT *, {_posted_at("[+-]?[0-9]+")} AS posted_at FROM history_listings WHERE property_id <> '')
+LEFT JOIN localities l ON l.sought = {_SOUGHT_LOCALITY}
+LEFT JOIN builders b ON b.sought = {t.name_key("nullif(builder_name, '')")}
+"""
+
 _YES_NO = ", ".join(
     f"""CASE WHEN {t.folded(flag)} IN ('true', 'yes', '1') THEN true
              WHEN {t.folded(flag)} IN ('false', 'no', '0') THEN false END AS {flag}"""

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from propstar.defaults import AS_OF
 from propstar.functions.prices import repaired_amount_range
+from propstar.functions.text import match_key
 from propstar.operators.flags import flag_coverage, pivot_flags
+from propstar.operators.impute import impute_range
+from propstar.operators.quality import counts_by_key
 from propstar.operators.rows import drop_inverted_range, require_columns
 from propstar.plans import silver
 from propstar.plans.bronze import Bronze, split_listings
+from propstar.plans.crawls import in_deliveries
 from propstar.plans.flatten import flatten
-from propstar.runtime import checkpoint
+from propstar.plans.silver_refresh import GrowingSilver
+from propstar.runtime import checkpoint, materialize
 from propstar.sources.stores import folder_or_scratch, save
 from propstar.sources.tables import read_input
 
@@ -44,6 +49,15 @@ def keep_open_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("id", "record_id", *silver.PRICE_BOUNDS)
 
 
+def impute_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's displayed price range with missing bounds estimated, and where each bound came from."""
+    listings = silver.parse_prices(silver.latest_records(require_columns(_bronze(spark, data_dir).properties, "id")))
+    ranges = materialize(listings.select("id", match_key("locality").alias("locality"), *silver.PRICE_BOUNDS), "ranges")
+    return impute_range(ranges, *silver.PRICE_BOUNDS, "locality").selectExpr(
+        "id", *silver.PRICE_BOUNDS, "min_price_val_source AS min_source", "max_price_val_source AS max_source"
+    )
+
+
 def unparsed_price_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The displayed prices that yield no bound, to show which formats are being lost."""
     return silver.unparsed_price_texts(read_input(spark, data_dir, "raw_listings"))
@@ -128,6 +142,22 @@ def clean_nearby_places(spark: SparkSession, data_dir: str, output: str | None =
     return save(folder_or_scratch(spark, output), "silver_nearby_places", places)
 
 
+def refresh_silver_incrementally(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Apply the crawls, oldest first, to the stored silver tables; show each listing's range, flags and children."""
+    growing = GrowingSilver(spark, folder_or_scratch(spark, output).root)
+    for delivery in in_deliveries(read_input(spark, data_dir, "raw_listings"), deliveries):
+        growing.apply(delivery)
+
+    tables = growing.read()
+    counts = counts_by_key({"config_rows": tables.configurations, "place_rows": tables.nearby_places}, "id")
+    listings = tables.properties.select("id", *silver.PRICE_BOUNDS)
+    for child in (tables.status.select("id", "is_ready_to_move"), tables.amenities.select("id", "has_lift"), counts):
+        listings = listings.join(child, "id", "left")
+    return listings.fillna(False).fillna(0, ["config_rows", "place_rows"])
+
+
 def pivot_all_amenities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a wide table with a flag for every amenity in the data; show how many listings have each."""
     pairs = checkpoint(_bronze(spark, data_dir).amenities.withColumn("amenity", F.trim("amenity")).distinct())

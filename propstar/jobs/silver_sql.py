@@ -31,6 +31,25 @@ SELECT id, record_id, {_BOUNDS} FROM {t.LATEST_RECORDS}
 WHERE id IS NOT NULL AND (min_price_val > max_price_val) IS NOT TRUE
 """
 
+FILLED_PRICE_BOUNDS = f"""
+WITH given AS (
+    SELECT id, upper(trim(polygons_hash.locality.name, ' ')) AS locality,
+           {t.price_bound(1)} AS low, {t.price_bound(2)} AS high
+    FROM {t.LATEST_RECORDS} WHERE id IS NOT NULL),
+choices AS (
+    SELECT id, nullif(quantile_disc(high / nullif(low, 0), 0.5) OVER (), 0) AS ratio,
+           [low, high / ratio, if(locality IS NULL, NULL, quantile_disc(low, 0.5) OVER (PARTITION BY locality)),
+            quantile_disc(low, 0.5) OVER ()] AS lows,
+           [high, low * ratio, if(locality IS NULL, NULL, quantile_disc(high, 0.5) OVER (PARTITION BY locality)),
+            quantile_disc(high, 0.5) OVER ()] AS highs,
+           ['given', 'ratio', 'locality', 'global'] AS sources
+    FROM given)
+SELECT id, list_any_value(lows) AS min_price_val, list_any_value(highs) AS max_price_val,
+       if(min_price_val IS NULL, 'none', sources[list_position(lows, min_price_val)]) AS min_source,
+       if(max_price_val IS NULL, 'none', sources[list_position(highs, max_price_val)]) AS max_source
+FROM choices
+"""
+
 UNPARSED_PRICE_TEXTS = f"""
 SELECT price_display_value, count(*) AS records, count(DISTINCT id) AS listings FROM raw_listings
 WHERE price_display_value IS NOT NULL AND coalesce({t.price_bound(1)}, {t.price_bound(2)}) IS NULL
@@ -158,3 +177,11 @@ SELECT amenity, count(*) AS listings_with,
        (SELECT count(*) FROM (SELECT DISTINCT id FROM pairs)) - count(*) AS listings_without
 FROM pairs WHERE amenity IS NOT NULL GROUP BY amenity
 """
+
+LISTINGS_WITH_CHILDREN = f"""
+SELECT id, min_price_val, max_price_val, is_ready_to_move IS TRUE AS is_ready_to_move, has_lift IS TRUE AS has_lift,
+       coalesce(offers, 0) AS config_rows, coalesce(places, 0) AS place_rows
+FROM ({VALID_LISTINGS}) LEFT JOIN ({STATUS_FLAGS}) USING (id) LEFT JOIN ({AMENITY_FLAGS}) USING (id)
+LEFT JOIN (SELECT id, count(*) AS offers FROM ({UNIT_TYPES}) GROUP BY id) USING (id)
+LEFT JOIN (SELECT id, count(*) AS places FROM ({NEARBY_PLACES}) GROUP BY id) USING (id)
+"""

@@ -33,14 +33,6 @@ def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_medians(listings, MEDIAN_FILLED)
 
 
-def impute_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's price bounds, missing ones estimated, and where each came from."""
-    filled = impute.impute_range(read_input(spark, data_dir, "silver_properties"), "min_price", "max_price", "locality")
-    return filled.selectExpr(
-        "id", "min_price", "max_price", "min_price_source AS min_source", "max_price_source AS max_source"
-    )
-
-
 def impute_by_type(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Fill the gaps of all listing columns by their type; show a few columns of each type."""
     return fill_gaps(read_input(spark, data_dir, "silver_properties"), as_of).select(

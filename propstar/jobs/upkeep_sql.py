@@ -33,22 +33,6 @@ CONSTRAINT_VIOLATIONS = (
     for table, rule, column, broken in _RULES
 )
 
-FILLED_PRICE_BOUNDS = """
-WITH given AS (SELECT id, locality, min_price::DOUBLE AS low, max_price::DOUBLE AS high FROM silver_properties),
-choices AS (
-    SELECT id, nullif(quantile_disc(high / nullif(low, 0), 0.5) OVER (), 0) AS ratio,
-           [low, high / ratio, if(locality IS NULL, NULL, quantile_disc(low, 0.5) OVER (PARTITION BY locality)),
-            quantile_disc(low, 0.5) OVER ()] AS lows,
-           [high, low * ratio, if(locality IS NULL, NULL, quantile_disc(high, 0.5) OVER (PARTITION BY locality)),
-            quantile_disc(high, 0.5) OVER ()] AS highs,
-           ['given', 'ratio', 'locality', 'global'] AS sources
-    FROM given)
-SELECT id, list_any_value(lows) AS min_price, list_any_value(highs) AS max_price,
-       if(min_price IS NULL, 'none', sources[list_position(lows, min_price)]) AS min_source,
-       if(max_price IS NULL, 'none', sources[list_position(highs, max_price)]) AS max_source
-FROM choices
-"""
-
 REMAINING_LISTINGS = """
 SELECT id, city, locality, name, max_price FROM silver_properties WHERE city IS DISTINCT FROM 'Bangalore'
 """

@@ -1,25 +1,28 @@
-"""The two gold facts: listings by unit type, and the bridge from listings to nearby places."""
+"""The gold facts: listings by unit type, the bridge from listings to nearby places, and historical offers."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propstar import schemas
 from propstar.defaults import MISSING_KEY
-from propstar.functions.dates import age_in_days, date_key, start_of_day, utc_day
+from propstar.functions.dates import age_in_days, date_key, resolve_relative_time, start_of_day, utc_day
 from propstar.functions.labels import accessibility_score, asking_price, sought_config_type, sought_property_type
-from propstar.operators.columns import conform, fill_constants
+from propstar.functions.numbers import scrubbed_number
+from propstar.functions.text import null_if_empty, strip
+from propstar.operators.columns import apply_to, conform, fill_constants
 from propstar.operators.joins import join_children, lookup_by_flags, lookup_by_name, lookup_in_hierarchy
 from propstar.operators.ordering import clustered
-from propstar.operators.rows import require_columns
+from propstar.operators.rows import require_columns, with_fingerprint
 from propstar.plans.dimensions import AMENITIES, BUILDER, CONFIGURATION, LOCALITY, PROPERTY_TYPE, STATUS
 from propstar.plans.silver import Silver
 from propstar.runtime import materialize
 
 LISTING_FACT = "fact_property_listings"
 PLACE_FACT = "fact_property_nearby_places"
+HISTORY_FACT = "fact_property_history"
 
 LOOKED_UP = (LOCALITY, PROPERTY_TYPE, STATUS, BUILDER, CONFIGURATION, AMENITIES)
 
@@ -85,6 +88,24 @@ def place_facts(nearby_places: DataFrame, ignore_case: bool = False) -> DataFram
     return conform(scored.withColumnRenamed("id", "property_id"), schemas.FACT_NEARBY_PLACES)
 
 
+def history_facts(export: DataFrame, localities: DataFrame, builders: DataFrame, anchor: datetime) -> DataFrame:
+    """One row per distinct offer of the export that names a property, clustered by date, locality and property.
+
+    Relative posting times are counted back from ``anchor``, which also dates the offers without one. Names are looked
+    up in the given dimensions, which stay as they are.
+    """
+    measures = ("price", "size", "price_per_unit_area")
+    posted = F.coalesce(resolve_relative_time("posted_on", anchor).cast("date"), F.lit(anchor.date()))
+    offers = apply_to(with_fingerprint(export.where("property_id != ''")), measures, scrubbed_number).select(
+        "fingerprint", "property_id", date_key(posted).alias("date_key"), "locality_name", "builder_name", *measures
+    )
+    locality, builder = null_if_empty(strip("locality_name")), null_if_empty("builder_name")
+    keyed = lookup_by_name(offers.distinct(), locality, localities, "locality_name", LOCALITY.key)
+    keyed = lookup_by_name(keyed, builder, builders, "builder_name", BUILDER.key)
+    rows = conform(keyed.fillna(MISSING_KEY, [LOCALITY.key, BUILDER.key]), schemas.FACT_HISTORY)
+    return clustered(materialize(rows, "facts"), ["date_key", LOCALITY.key, "property_id", *measures])
+
+
 def resolve_keys(properties: DataFrame, localities: DataFrame, cities: DataFrame, builders: DataFrame) -> DataFrame:
     """Add locality, city and builder keys from stored dimensions that may hold one name under many keys.
 

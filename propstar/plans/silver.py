@@ -122,18 +122,28 @@ def tidy_text(listings: DataFrame) -> DataFrame:
     return fill_constants(tidied, _EMPTY_IF_MISSING)
 
 
-def _located_listings(bronze_properties: DataFrame, repair_prices: bool) -> DataFrame:
-    """Each listing's latest record in the silver schema, if it has coordinates. No older record stands in."""
-    listings = parse_coordinates(parse_prices(latest_records(bronze_properties), repair_prices))
-    listings = evaluated_once(listings, *PRICE_BOUNDS, *_COORDINATES)
+def parse_listings(records: DataFrame, repair_prices: bool = False) -> DataFrame:
+    """Add or replace all columns of the silver listing. No record is dropped."""
+    listings = evaluated_once(parse_coordinates(parse_prices(records, repair_prices)), *PRICE_BOUNDS, *_COORDINATES)
     for step in (parse_sizes, parse_dates, parse_rooms, tidy_text):
         listings = step(listings)
+    return listings
+
+
+def keep_valid_listings(listings: DataFrame) -> DataFrame:
+    """The parsed listings that have an id, coordinates and a price range in order."""
+    return keep_valid_range(require_columns(listings, *_REQUIRED), *PRICE_BOUNDS)
+
+
+def _located_listings(bronze_properties: DataFrame, repair_prices: bool) -> DataFrame:
+    """Each listing's latest record in the silver schema, if it has coordinates. No older record stands in."""
+    listings = parse_listings(latest_records(bronze_properties), repair_prices)
     return conform(require_columns(listings, *_REQUIRED), schemas.SILVER_PROPERTIES)
 
 
 def clean_properties(bronze_properties: DataFrame, repair_prices: bool = False) -> DataFrame:
     """The listings that have coordinates and a valid price range, with gaps in rate, price and sizes at the median."""
-    valid = keep_valid_range(_located_listings(bronze_properties, repair_prices), *PRICE_BOUNDS)
+    valid = keep_valid_listings(_located_listings(bronze_properties, repair_prices))
     return impute_medians(materialize(valid, "listings"), MEDIAN_FILLED)
 
 
@@ -198,6 +208,11 @@ def unparsed_price_texts(listings: DataFrame) -> DataFrame:
 
 def clean_configurations(bronze_configurations: DataFrame) -> DataFrame:
     """One row per distinct offer, with its size, category and prices in lakhs. Offers are compared before parsing."""
+    return parse_offers(bronze_configurations).drop("offer")
+
+
+def parse_offers(bronze_configurations: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_configurations`, each with the texts of its ``offer`` as they were scraped."""
     size, category = split_config_label("config_type")
     low, high = lakh_range("price_range")
     offers = bronze_configurations.select("id", "config_type", "price_range").distinct()
@@ -207,6 +222,7 @@ def clean_configurations(bronze_configurations: DataFrame) -> DataFrame:
         category.alias("config_category"),
         low.alias("min_price_lakhs"),
         high.alias("max_price_lakhs"),
+        F.struct("config_type", "price_range").alias("offer"),
     )
 
 

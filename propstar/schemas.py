@@ -134,6 +134,10 @@ FACT_NEARBY_PLACES = """
     property_id STRING, place_type STRING, place_name STRING, distance_km DECIMAL(5,2), travel_time_min INT,
     accessibility_score INT
 """
+FACT_HISTORY = """
+    property_id STRING, date_key INT, locality_key BIGINT, builder_key BIGINT, price DECIMAL(15,2), size DECIMAL(10,2),
+    price_per_unit_area DECIMAL(10,2)
+"""
 
 # Dimension members left by earlier warehouse loads
 

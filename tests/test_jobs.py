@@ -48,9 +48,10 @@ STATED_IN_SQL = {
     silver.clean_amenity_flags: silver_sql.AMENITY_FLAGS,
     silver.clean_nearby_places: silver_sql.NEARBY_PLACES,
     silver.pivot_all_amenities: silver_sql.AMENITY_COVERAGE,
+    silver.impute_price_bounds: silver_sql.FILLED_PRICE_BOUNDS,
+    silver.refresh_silver_incrementally: silver_sql.LISTINGS_WITH_CHILDREN,
     upkeep.null_profile: upkeep_sql.NULL_PROFILE,
     upkeep.silver_constraint_audit: upkeep_sql.CONSTRAINT_VIOLATIONS,
-    upkeep.impute_price_bounds: upkeep_sql.FILLED_PRICE_BOUNDS,
     upkeep.delete_city_listings: upkeep_sql.REMAINING_LISTINGS,
     upkeep.publish_silver: upkeep_sql.PUBLISHED_TABLE_SIZES,
     gold.listings_to_star: gold_sql.FACT_ROWS_PER_LISTING,
@@ -66,6 +67,7 @@ STATED_IN_SQL = {
     gold.append_new_builders: gold_sql.EXTENDED_BUILDERS,
     gold.fact_listing_members: gold_sql.LISTING_MEMBERS,
     gold.fact_nearby_places: gold_sql.SCORED_PLACES,
+    gold.fact_property_history: history_sql.HISTORY_FACTS,
     gold.resolve_dimension_keys: gold_sql.RESOLVED_KEYS,
     gold.shadowed_dimension_members: gold_sql.SHADOWED_MEMBERS,
     gold.gold_constraint_audit: gold_sql.BROKEN_FACT_KEYS,

@@ -20,9 +20,10 @@ from propstar.plans.crawls import CurrentListings
 from propstar.plans.facts import LISTING_FACT, LOOKED_UP, PLACE_FACT
 from propstar.plans.flatten import flatten, read_landed
 from propstar.plans.history import bulk_load, loaded_files, run_history
-from propstar.plans.silver import AMENITY_NAMES, Silver, load_silver
+from propstar.plans.silver import AMENITY_NAMES, MEDIAN_FILLED, Silver, load_silver
+from propstar.plans.silver_refresh import GrowingSilver
 from propstar.plans.staged import StagedLoader
-from propstar.sources.loads import AppendTable
+from propstar.sources.loads import AppendTable, FoldedLog
 from propstar.sources.stores import FolderStore
 from tests.support import Stopped, assert_rows, rows, stopping, table, tuples, utc, write_parquet
 
@@ -210,6 +211,31 @@ def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_
     assert final[PLACE_FACT].count() == silver.nearby_places.where("distance_km IS NOT NULL").count()
 
 
+@pytest.mark.parametrize("loads_per_fold", [2, 50])
+def test_silver_built_delivery_by_delivery_equals_silver_built_at_once(spark, corpus, tmp_path, monkeypatch, loads_per_fold):
+    monkeypatch.setattr(FoldedLog, "LOADS_PER_FOLD", loads_per_fold)
+    withdrawn = document("2", "2025-01-01", "on request", 1, "alpha", ["17", "78"], units=["Plot"], amenities=["Gym"])
+    revived = document("4", "2025-01-01", "₹1 L - 2 L", 1, "beta", ["17", "78"], places=[("School", "12")])
+    too_late = document("2", "2024-06-01", "₹1 L - 2 L", 1, "alpha", ["17", "78"], tags=["Project"])
+    second = table(spark, schemas.RAW_LISTINGS, withdrawn | {"record_id": 10}, revived | {"record_id": 11})
+    third = table(spark, schemas.RAW_LISTINGS, too_late | {"record_id": 12})
+
+    growing = GrowingSilver(spark, str(tmp_path))
+    assert growing.read() is None
+    growing.apply(corpus)
+    assert rows(growing.read().properties, "id") == [("1",), ("2",), ("3",)]
+    with stopping(growing.tables["amenities"], "append"), pytest.raises(Stopped):
+        growing.apply(second)
+    growing.apply(second)
+    growing.apply(third.union(corpus))
+
+    at_once = load_silver(split_listings(flatten(corpus.union(second).union(third))), FolderStore(spark, str(tmp_path)))
+    assert rows(at_once.properties, "id", MEDIAN_FILLED[0]) == [(key, 7200.0) for key in "134"]
+    for found, expected in zip(growing.read(), at_once):
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, rows(expected))
+
+
 HEADER = (
     "City_name, Property_id ,Extra,Locality_Name,Latitude,Longitude,Price_per_unit_area,Posted_On,"
     "Property_type,Property_status,Size,Price,Builder_name\r\n"
