@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propstar.llm import fingerprints, packing, quality_rules, secret_scan, sentence_pieces, token_shards, warc
-from propstar.llm.corpus import labelled_sample, read_table
+from propstar.llm.corpus import join_sparse, read_table
 from propstar.llm.jaccard_join import near_duplicate_classes
 from propstar.llm.quality_classifier import GOOD_FROM, QualityModel, fit_quality, score_quality
 from propstar.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
@@ -63,9 +63,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and whether the rules keep it. A sample of those labelled good is the trusted text."""
-    docs, good = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality").where("label = 1")
-    return quality_rules.apply_rules(docs, quality_rules.fit_log_ratios(docs, labelled_sample(docs, good)))
+    """Each document's counts and whether the rules keep it. All those labelled good are the trusted text."""
+    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality")
+    trusted = join_sparse(docs, labels.where("label = 1").select("doc_id").distinct(), "doc_id", "inner")
+    return quality_rules.apply_rules(docs, quality_rules.fit_log_ratios(docs, trusted))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
