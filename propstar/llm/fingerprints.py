@@ -5,12 +5,14 @@ fewer than k hashes is the whole set, which makes every estimate exact. Sketches
 been made with the same k. Everything runs in the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propstar.llm.corpus import texts
+from propstar.llm.corpus import text_of, texts
 from propstar.llm.expressions import let, shingle_hashes
-from propstar.operators.columns import evaluated_once
+from propstar.operators.columns import apply_to, evaluated_once
 
 SKETCH_SIZE = 128
 
@@ -65,6 +67,21 @@ def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5)
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 
 
+def compare_texts(table: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
+    """Compare each row's ``text`` with the texts in its ``others``, such as a page with its revisions.
+
+    The column ``text`` becomes its sketch. Each of the others becomes a struct of its ``sketch``, the ``resemblance``
+    and the ``containment`` of the text in it. Null is empty, the remaining columns stay, and nothing is shuffled.
+    """
+
+    def likeness(name: str) -> Column:
+        own, other = F.col(text), F.col(name)
+        measures = resemblance(own, other, k).alias("resemblance"), containment(own, other, k).alias("containment")
+        return F.struct(other.alias("sketch"), *measures)
+
+    return apply_to(apply_to(table, [text, *others], lambda name: sketch(text_of(name), k, width)), others, likeness)
+
+
 def merge_parts(parts: DataFrame, key: str, k: int = SKETCH_SIZE) -> DataFrame:
     """Per value of ``key``, null included, the merged ``sketch`` of its rows: the chapters of a book, or a whole site.
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from propstar.llm import fingerprints, jobs
 from propstar.llm.corpus import read_table
-from propstar.llm.fingerprints import containment, distinct_count, fingerprint_documents, merge_parts, resemblance, sketch
-from tests.llm.samples import documents, odd_documents, odd_records, shingles
+from propstar.llm.fingerprints import compare_texts, distinct_count, fingerprint_documents, merge_parts, sketch
+from tests.llm.samples import documents, odd_documents, odd_records, shingles, with_clashes
 from tests.support import assert_rows, data_folder, physical_plan, rows, tuples
 
 
@@ -16,9 +16,8 @@ def numbers(start, end):
 
 def estimates(spark, pairs, k):
     texts = tuples(spark, "number int, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
-    sketched = texts.withColumns({name: sketch(F.col(name), k, width=1) for name in "ab"})
-    a, b = F.col("a"), F.col("b")
-    measured = sketched.select("number", resemblance(a, b, k), containment(a, b, k), distinct_count(a, k))
+    compared = compare_texts(with_clashes(texts), "a", ["b"], k, width=1)
+    measured = compared.select("number", "b.resemblance", "b.containment", distinct_count(F.col("a"), k))
     return [tuple(row[1:]) for row in sorted(measured.collect())]
 
 
