@@ -26,7 +26,7 @@ def newest_changes(records: DataFrame, key: str, order_by: Sequence[str]) -> Dat
         known = [tuple(state.get)] if state.exists else []
         if all(newest > row for row in known):
             state.update(newest)
-            yield pd.DataFrame([(row[-1], row is newest) for row in (newest, *known)])
+            yield pd.DataFrame([(row[-1], row is newest) for row in (newest, *known)], columns=["record", "is_new"])
 
     packed = records.select(key, *order_by, F.to_json(F.struct("*")).alias("record"))
     keys = packed.mapInPandas(thin_out, packed.schema).groupBy(key)
