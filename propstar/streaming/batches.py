@@ -14,6 +14,8 @@ from propstar.runtime import checkpoint
 from propstar.sources.files import find_files
 from propstar.sources.loads import FoldedLog, VersionedTable
 
+_WRITE_OF_A_BATCH = "{load,version,*/load}=[0-9]*"
+
 
 def start_batches(
     stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], interval: str | None = None
@@ -25,7 +27,7 @@ def start_batches(
     for repeated ones, so that is refused.
     """
     spark = stream.sparkSession
-    if find_files(spark, f"{root}/*/*=[0-9]*") and not find_files(spark, f"{root}/checkpoint/offsets/*"):
+    if find_files(spark, f"{root}/*/{_WRITE_OF_A_BATCH}") and not find_files(spark, f"{root}/checkpoint/offsets/*"):
         raise RuntimeError(f"{root} holds tables but no stream checkpoint. Restore it, or use a new folder.")
     writer = stream.writeStream.foreachBatch(handle).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
