@@ -76,8 +76,10 @@ def read_csv(
     With a schema, fields are read by position and an unreadable value is null. Without one, all columns are strings
     named by the header, and files whose headers differ fail the job.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, encoding=encoding, pathGlobFilter=pattern)
-    return reader.csv(path, schema, enforceSchema=schema is not None)
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, pathGlobFilter=pattern)
+    # The header is read as a plain line. In multi-line mode Spark would take the files' own names for patterns.
+    columns = schema or reader.csv(path).schema
+    return reader.csv(path, columns, multiLine=True, enforceSchema=schema is not None)
 
 
 def write_csv(df: DataFrame, root: str, name: str, encoding: str = "UTF-8", rows_per_file: int = 500_000) -> str:
