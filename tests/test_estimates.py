@@ -7,6 +7,7 @@ from propstar import schemas
 from propstar.jobs import history, silver, silver_sql, upkeep
 from propstar.jobs import sql_terms as t
 from propstar.plans.silver import MEDIAN_FILLED
+from propstar.operators.impute import impute_range
 from propstar.sources.tables import read_input
 from tests.support import in_utc, rows, run_sql, utc
 
@@ -41,13 +42,14 @@ def test_median_fills_are_within_one_percent_of_the_middle(spark, data_dir):
 
 
 def test_price_bounds_come_from_the_source_they_name(spark, data_dir):
-    given = by_id(read_input(spark, data_dir, "silver_properties"))
-    filled = by_id(upkeep.impute_price_bounds(spark, data_dir))
+    listings = read_input(spark, data_dir, "silver_properties").select("id", "locality", "min_price", "max_price")
+    given, filled = by_id(listings), by_id(impute_range(listings, "min_price", "max_price", "locality"))
     assert filled.keys() == given.keys()
     complete = [row for row in given.values() if row["min_price"] and row["max_price"] is not None]
     ratios = [round(row["max_price"] / row["min_price"], 10) for row in complete]
 
-    for bound, other, source in (("min_price", "max_price", "min_source"), ("max_price", "min_price", "max_source")):
+    for bound, other in (("min_price", "max_price"), ("max_price", "min_price")):
+        source = f"{bound}_source"
         known = [(row["locality"], float(row[bound])) for row in given.values() if row[bound] is not None]
         for key, row in given.items():
             result = filled[key]
