@@ -3,12 +3,14 @@
 1. Documents with equal sets are represented by one of them. Sets that share too few shingles with all others together
    can have no link, and drop out. These are most of a corpus.
 2. The rest are partitioned into groups of similar sets and bounded size, each stored with the union of its tokens.
-3. The matrix says which groups hold which tokens. A group that holds none of a query's rarest tokens is too far from
-   it. For the others the overlap with the union is the bound, and only groups that pass it are opened.
+3. The matrix says which groups hold which tokens, and for what sizes of partner. A group that holds none of a query's
+   rarest tokens, or only in sets of the wrong size, is too far from it. For the others the overlap with the union is
+   the bound, and only groups that pass it are opened.
 
 A large family of near copies fills many groups, which all qualify for each other. So groups are first compared with one
-group per token only. Then they are formed anew by the components found, and all qualifying pairs are compared except
-those within one component. No link that could join two components is missed, and no family is expanded into its pairs.
+group per token only, that of the smallest set, which is the easiest to link with. Then they are formed anew by the
+components found, and all qualifying pairs are compared except those within one component. No link that could join two
+components is missed, and no family is expanded into its pairs.
 """
 
 import hashlib
@@ -16,7 +18,6 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,16 @@ from pyspark.sql import functions as F
 from propstar.llm.corpus import identified, join_sparse, texts, unused_name
 from propstar.llm.expressions import let
 from propstar.llm.tasks import SLICE_BYTES, batch_of, bounded, map_batches, runs_of
-from propstar.llm.text_arrays import Ragged, distinct, shingle_sets
-from propstar.llm.token_groups import MAX_MEMBERS, Group, Member, form_groups, links_between, spanning_links
+from propstar.llm.text_arrays import Ragged, shingle_sets
+from propstar.llm.token_groups import (
+    MAX_MEMBERS,
+    Group,
+    Member,
+    form_groups,
+    links_between,
+    matrix_cells,
+    spanning_links,
+)
 from propstar.operators.components import connected_components
 from propstar.operators.joins import attach
 from propstar.operators.ordering import clustered
@@ -34,16 +43,17 @@ from propstar.runtime import checkpoint, materialize
 # A task gathers about this many tokens at most before it forms groups of them.
 _TOKENS_AT_ONCE = 1 << 21
 
-_TOKENS = pa.list_(pa.int64())
+_NUMBERS = pa.list_(pa.int64())
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
 _PROFILES = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
-_SETS = pa.schema({"doc_id": pa.int64(), "tokens": _TOKENS})
+_SETS = pa.schema({"doc_id": pa.int64(), "tokens": _NUMBERS})
+_CELLS = pa.struct({"token": _NUMBERS, "smallest": _NUMBERS, "reach": _NUMBERS})
 _GROUPS = pa.schema(
     {
         "group": pa.int64(),
         "component": pa.int64(),
-        "probes": _TOKENS,
-        "indexed": _TOKENS,
+        "probes": _CELLS,
+        "indexed": _CELLS,
         "links": pa.list_(pa.struct(_LINKS)),
         "content": pa.binary(),
     }
@@ -150,9 +160,11 @@ def _ranked_sets(docs: DataFrame, suspects: DataFrame, percent: int, width: int)
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that reach a lesser id."""
     groups = _groups(sets.withColumn("component", F.col("doc_id")), percent)
-    anchors = _matrix(groups, "indexed").groupBy("token").agg(F.min("group").alias("other"))
-    likely = attach(_matrix(groups, "probes"), anchors, ["token"], "inner")
-    found = connected_components(_links(groups, likely, percent))
+    anchors = _matrix(groups, "indexed").groupBy("token").agg(F.min(F.struct("smallest", "group")).alias("anchor"))
+    anchored = attach(_matrix(groups, "probes"), anchors, ["token"], "inner").where("group != anchor.group")
+    per_pair = anchored.groupBy("group", F.col("anchor.group").alias("other"))
+    near = materialize(per_pair.agg(F.expr("bool_or(reach >= anchor.smallest) AS is_likely")), "anchors")
+    found = connected_components(_links(groups, near.where("is_likely"), percent))
 
     known = sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = _groups(known.withColumn("component", F.coalesce("component", "doc_id")), percent)
@@ -182,8 +194,8 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
 
     def describe(members: list[Member], group: Group) -> tuple:
         component = members[0].component if members[0].component == members[-1].component else None
-        probes = distinct(np.concatenate([member.prefix(percent, 100) for member in members]))
-        indexed = distinct(np.concatenate([member.prefix(2 * percent, 100 + percent) for member in members]))
+        probes = matrix_cells(members, [member.prefix(percent, 100) for member in members], percent)
+        indexed = matrix_cells(members, [member.prefix(2 * percent, 100 + percent) for member in members], percent)
         links = spanning_links(*links_between(group, group, percent))
         return members[0].doc_id, component, probes, indexed, links, group.to_bytes()
 
@@ -193,20 +205,24 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return checkpoint(map_batches(clustered(sets, ["key", "component", "doc_id"]), build, _GROUPS))
 
 
-def _matrix(groups: DataFrame, tokens: str) -> DataFrame:
-    """The matrix as rows of ``token``, ``group`` and ``side``. Groups are on one side if they lie in one component."""
+def _matrix(groups: DataFrame, cells: str) -> DataFrame:
+    """Rows of ``token``, ``smallest``, ``reach``, ``group`` and ``side``. The groups of one component form a side."""
     side = F.struct("component", F.when(F.isnull("component"), F.col("group")).alias("mixed"))
-    return groups.select(F.explode(tokens).alias("token"), "group", side.alias("side"))
+    columns = groups.select(f"{cells}.*", "group", side.alias("side"))
+    return columns.select(F.inline(F.arrays_zip(*_CELLS.names)), "group", "side")
 
 
 def _open_pairs(groups: DataFrame) -> DataFrame:
-    """Each ``group`` with each ``other`` on another side that has one of its probes.
+    """Each ``group`` with each ``other`` on another side that has one of its probes, where both are within reach.
 
-    Sides are matched before their groups, so pairs within a side never arise.
+    Sides are matched before their groups, so pairs within a side, or with a side that is out of reach, never arise.
     """
-    indexed = _matrix(groups, "indexed").toDF("token", "other", "other_side")
-    sides = attach(_matrix(groups, "probes"), indexed.select("token", "other_side").distinct(), ["token"], "inner")
-    return attach(sides.where("side != other_side"), indexed, ["token", "other_side"], "inner")
+    within_reach = "reach >= other_smallest AND other_reach >= smallest"
+    indexed = _matrix(groups, "indexed").toDF("token", "other_smallest", "other_reach", "other", "other_side")
+    extremes = F.min("other_smallest").alias("other_smallest"), F.max("other_reach").alias("other_reach")
+    sides = attach(_matrix(groups, "probes"), indexed.groupBy("token", "other_side").agg(*extremes), ["token"], "inner")
+    sides = sides.where(f"side != other_side AND {within_reach}").drop("other_smallest", "other_reach")
+    return attach(sides, indexed, ["token", "other_side"], "inner").where(within_reach)
 
 
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

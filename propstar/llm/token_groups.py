@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from propstar.llm.text_arrays import distinct
+from propstar.llm.text_arrays import distinct, ranges
 
 # A group has at most this many members, and unless it has just one, at most this many members times tokens.
 MAX_MEMBERS = 256
@@ -67,6 +67,22 @@ def form_groups(members: Sequence[Member]) -> Iterator[tuple[Sequence[Member], G
     yield members, Group(np.array(doc_ids), np.array(sizes), union, holds)
 
 
+def matrix_cells(members: Sequence[Member], prefixes: Sequence[np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
+    """Each token of the members' prefixes, the size of the smallest member that has it there, and their reach.
+
+    If a token is the rarest that two sets share, they share at most the tokens from that one on. The *reach* is the size
+    of the largest set for which so many can be enough.
+    """
+    lengths, tokens = np.array(list(map(len, prefixes))), np.concatenate(prefixes)
+    sizes = np.repeat([member.size for member in members], lengths)
+    remaining = np.repeat([len(member.tokens) for member in members], lengths) - ranges(0, lengths)
+    reaches = (100 + percent) * remaining // percent - sizes
+
+    order, cells = np.argsort(tokens), distinct(tokens)
+    firsts = np.searchsorted(tokens[order], cells)
+    return cells, np.minimum.reduceat(sizes[order], firsts), np.maximum.reduceat(reaches[order], firsts)
+
+
 def links_between(queries: Group, group: Group, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids at the two ends of every link from a member of ``queries`` to another one of ``group``.
 

@@ -49,21 +49,36 @@ def test_other_thresholds_and_widths_are_exact_on_a_tiny_vocabulary(spark):
     assert_rows(near_duplicate_classes(documents(spark, records), 50, 1), brute_force(records, 50, 1))
 
 
-def test_a_large_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    base = prose(20, 150).split()
-    records = [(n, " ".join([*base[: n % 150], f"own{n}", *base[n % 150 + 1 :]])) for n in range(6_000)]
-    compared, links = [], jaccard_join._links
+@pytest.fixture
+def compared(monkeypatch):
+    """For each of the join's two passes, the number of its groups and of the pairs of them that it opens."""
+    counts, links = [], jaccard_join._links
 
     def counting(groups, pairs, percent):
-        compared.append((groups.count(), pairs.select("group", "other").distinct().count()))
+        counts.append((groups.count(), pairs.select("group", "other").distinct().count()))
         return links(groups, pairs, percent)
 
     monkeypatch.setattr(jaccard_join, "_links", counting)
+    return counts
+
+
+def test_a_large_family_of_near_copies_is_not_expanded_into_pairs(spark, compared):
+    base = prose(20, 150).split()
+    records = [(n, " ".join([*base[: n % 150], f"own{n}", *base[n % 150 + 1 :]])) for n in range(6_000)]
     assert rows(near_duplicate_classes(documents(spark, records)).select("component_id").distinct()) == [(0,)]
     (groups, first_pairs), (_, remaining_pairs) = compared
     assert groups < 60 and first_pairs < 20 * groups and remaining_pairs == 0
 
 
+def test_pages_of_one_template_are_not_expanded_into_pairs_though_only_some_link(spark, compared):
+    # Each has the template's 80 shingles and 8 to 17 of its own. Two link if they have 20 or fewer of their own.
+    template = [f"t{number}" for number in range(84)]
+    records = [(n, " ".join([*template, *(f"{n}x{own}" for own in range(8 + n % 10))])) for n in range(16_000)]
+    classes = near_duplicate_classes(documents(spark, records))
+    assert_rows(classes.select("doc_id", "component_id"), [(n, 0 if n % 10 <= 4 else n) for n, _ in records])
+    assert all(pairs < 4 * groups for groups, pairs in compared), compared
+
+
 def test_odd_rows_keep_their_columns_and_one_row_per_id(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
