@@ -40,29 +40,51 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def least_hashed(table: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those whose keys have the least hashes.
+
+    A plain top-k would send ``size`` rows from every task to a single one. So only the range of hashes in which a few
+    times that many keys are expected takes part.
+    """
+    [keys] = table.agg(F.approx_count_distinct(key)).first()
+    share, rank = min((2 * size + 100) / max(keys, 1), 1.0), F.xxhash64(key)
+    return table.where(rank <= greatest_hash(share)).orderBy(rank, key).limit(size)
+
+
+def greatest_hash(share: float) -> int:
+    """The last of the lowest ``share`` of all signed 64-bit hashes."""
+    return int(share * 2**64) - 2**63 - 1
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = MAX_EXAMPLES) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``size`` labelled documents, picked by a hash of the id.
 
     Labels other than 0 and 1 are ignored. Where rows share an id, the greatest label and the greatest text count.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    chosen = least_hashed(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", size)
     return texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
 def join_sparse(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or inner join on an integer key, for long ``rows`` of which few have a partner in the stored ``facts``.
 
-    A bitmap of the facts' hashed keys, whose size is fixed, is broadcast. Only the rows that it lets through are
-    shuffled. With hundreds of millions of facts it fills up, and the join degrades to an ordinary one.
+    A bitmap of the facts' hashed keys, whose size is bounded, is broadcast. Only the rows that it lets through are
+    shuffled. Facts that would fill the bitmap, which takes tens of millions, are joined in the ordinary way.
     """
+    partner, word, bits = unused_name(), unused_name(), unused_name()
+
+    def joined(some: DataFrame) -> DataFrame:
+        return some.join(facts.withColumnRenamed(key, partner), F.col(key) == F.col(partner), how).drop(partner)
+
+    if facts.count() > 32 * _FILTER_WORDS:
+        return joined(rows)
     digest = F.xxhash64(F.col(key).cast("bigint"))
-    place, word, bits = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS)), unused_name(), unused_name()
+    place = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
     bitmap = F.broadcast(facts.groupBy(place.alias(word)).agg(F.bit_or(bit_of(digest)).alias(bits)))
     is_marked = (place == F.col(word)) & (F.col(bits).bitwiseAND(bit_of(digest)) != 0)
 
-    joined = rows.join(bitmap, is_marked, "left_semi").join(facts, key, how)
+    marked = joined(rows.join(bitmap, is_marked, "left_semi"))
     if how == "inner":
-        return joined
-    return rows.join(bitmap, is_marked, "left_anti").unionByName(joined, allowMissingColumns=True)
+        return marked
+    return rows.join(bitmap, is_marked, "left_anti").unionByName(marked, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propstar.llm import warc_format
-from propstar.llm.corpus import join_sparse, text_of
+from propstar.llm.corpus import join_sparse, least_hashed, text_of
 from propstar.llm.tasks import SLICE_BYTES, SharedFolder, batch_of, bounded, deal_files, map_batches, runs_of
 from propstar.llm.warc_format import Page
 from propstar.operators.joins import attach
@@ -102,7 +102,7 @@ def restore_pages(captures: DataFrame) -> DataFrame:
 
 def _sample(pages: DataFrame, size: int) -> list[Page]:
     """The beginnings of at most ``size`` pages, picked by a hash of the id."""
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(size)
+    chosen = least_hashed(pages.select("page_id"), "page_id", size)
     sampled = pages.join(F.broadcast(chosen), "page_id", "left_semi").groupBy("page_id")
     beginnings = sampled.agg(*(F.max(F.substring(name, 1, _SAMPLE_BYTES)) for name in ("url", "payload")))
     return [Page(page_id, url, bytes(payload)) for page_id, url, payload in sorted(beginnings.collect())]

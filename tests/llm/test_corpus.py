@@ -15,8 +15,8 @@ from tests.support import assert_rows, data_folder, rows, tuples
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("filter_words", [1, 1 << 21])
-def test_a_sparse_join_equals_the_plain_one_even_when_its_filter_is_full(spark, monkeypatch, how, filter_words):
+@pytest.mark.parametrize("filter_words", [1, 4, 1 << 21], ids=["too small", "crowded", "roomy"])
+def test_a_sparse_join_equals_the_plain_one_whatever_its_filter_holds(spark, monkeypatch, how, filter_words):
     monkeypatch.setattr(corpus, "_FILTER_WORDS", filter_words)
     docs = documents(spark, [(None, "x"), (0, "twice"), *((number, str(number)) for number in range(-200, 200))])
     facts = tuples(spark, "doc_id int, fact int", [(number, 1) for number in [None, *range(-99, 999, 9)]])
@@ -31,6 +31,12 @@ def test_a_sample_is_bounded_repeatable_and_drawn_from_documents_that_exist(spar
     assert sample == rows(labelled_sample(docs.coalesce(1), labels.repartition(5), 20), "doc_id", "label", "text")
 
 
+@pytest.mark.parametrize("size", [1, 300, 99_999])
+def test_thinning_by_hash_leaves_the_sample_as_it_is(spark, size):
+    numbers = spark.range(20_000)
+    assert_rows(corpus.least_hashed(numbers, "id", size), rows(numbers.orderBy(F.xxhash64("id")).limit(size)))
+
+
 def test_no_held_out_label_reaches_a_model(spark):
     labelled = rows(corpus.read_table(spark, data_folder("sf0.01"), "labels"), "doc_id", "toxic")
     expected = [(doc_id, label) for doc_id, label in labelled if zlib.crc32(str(doc_id).encode()) % 3 != 1]
