@@ -14,7 +14,7 @@ components is missed, and no family is expanded into its pairs.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,19 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propstar.llm.corpus import identified, join_sparse, texts, unused_name
+from propstar.llm.corpus import greatest_hash, identified, join_sparse, texts, unused_name
 from propstar.llm.expressions import let
 from propstar.llm.tasks import SLICE_BYTES, batch_of, bounded, map_batches, runs_of
 from propstar.llm.text_arrays import Ragged, shingle_sets
-from propstar.llm.token_groups import (
-    MAX_MEMBERS,
-    Group,
-    Member,
-    form_groups,
-    links_between,
-    matrix_cells,
-    spanning_links,
-)
+from propstar.llm.token_groups import MAX_MEMBERS, Group, Member, form_groups, links_between, matrix_cells
 from propstar.operators.components import connected_components
 from propstar.operators.joins import attach
 from propstar.operators.ordering import clustered
@@ -45,6 +37,7 @@ _TOKENS_AT_ONCE = 1 << 21
 
 _NUMBERS = pa.list_(pa.int64())
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
+_PAIRS = _LINKS.append(pa.field("similarity", pa.float64()))
 _PROFILES = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
 _SETS = pa.schema({"doc_id": pa.int64(), "tokens": _NUMBERS})
 _CELLS = pa.struct({"token": _NUMBERS, "smallest": _NUMBERS, "reach": _NUMBERS})
@@ -68,18 +61,35 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, width: int = 5) -
     of their union or more, so a tie links. A document without words links with nothing. Rows that share an id are one
     document and give one row; if their texts differ, the one with the greatest ``xxhash64`` counts.
     """
-    if not 0 < percent <= 100:
-        raise ValueError(f"percent must be from 1 to 100, not {percent}.")
-    docs = texts(docs).withColumn("version", F.xxhash64("text"))
-    profiles = materialize(_profiles(docs, width), "profiles")
-    suspects = materialize(_suspects(docs, profiles, percent, width), "suspects")
-    components = _components(materialize(_ranked_sets(docs, suspects, percent, width), "sets"), percent)
-
+    profiles, sets = _prepare(docs, percent, width)
+    components = _components(sets, percent)
     classes = attach(profiles, components.toDF("representative", "component"), ["representative"])
     component_id = F.coalesce("component", "representative").alias("component_id")
     return classes.select("doc_id", F.col("size").alias("n_shingles"), component_id)
 
 
+def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The links of ``near_duplicate_classes`` themselves: ``doc_id``, the greater ``other_id``, and ``similarity``.
+
+    Of documents with equal sets, the least id stands for all and is paired with each of the others at similarity 1.
+    Every link between different sets is a row, so a large family of near copies gives very many.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for queries, group in _unpacked(batches):
+            links = links_between(queries, group, percent)
+            is_mirrored = (links.left > links.right) & (queries.doc_ids[0] == group.doc_ids[0])
+            yield pa.record_batch([column[~is_mirrored] for column in links], schema=_PAIRS)
+
+    profiles, sets = _prepare(docs, percent, width)
+    groups = _groups(sets.withColumn("component", F.col("doc_id")), percent)
+    opened = _opened(groups, _open_pairs(groups)).union(groups.select("content", "content"))
+    links = map_batches(opened, compare, _PAIRS).withColumns(
+        {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
+    )
+    return links.union(profiles.where("doc_id != representative").select("representative", "doc_id", F.lit(1.0)))
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Of each class of near duplicates, the document with the least id. Of rows that share that id, one stays."""
     docs, stays, row = identified(docs), unused_name(), unused_name()
@@ -92,6 +102,16 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return marked.where(F.isnull(stays)).drop(stays).union(one_each.select(f"{row}.*"))
 
 
+def _prepare(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """The stored profiles of all documents, and the ranked sets of those that may have a link."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}.")
+    docs = texts(docs).withColumn("version", F.xxhash64("text"))
+    profiles = materialize(_profiles(docs, width), "profiles")
+    suspects = materialize(_suspects(docs, profiles, percent, width), "suspects")
+    return profiles, materialize(_ranked_sets(docs, suspects, percent, width), "sets")
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
     """Per id the ``version`` of its text, the set's ``size``, its ``rows`` and the least id with an equal set."""
 
@@ -111,7 +131,7 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 def _sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """``doc_id`` and those of its ``tokens`` that lie in the lowest ``share`` of all hashes."""
-    greatest = int(share * 2**64) - 2**63 - 1
+    greatest = greatest_hash(share)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -196,7 +216,7 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
         component = members[0].component if members[0].component == members[-1].component else None
         probes = matrix_cells(members, [member.prefix(percent, 100) for member in members], percent)
         indexed = matrix_cells(members, [member.prefix(2 * percent, 100 + percent) for member in members], percent)
-        links = spanning_links(*links_between(group, group, percent))
+        links = links_between(group, group, percent).spanning()
         return members[0].doc_id, component, probes, indexed, links, group.to_bytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,19 +245,27 @@ def _open_pairs(groups: DataFrame) -> DataFrame:
     return attach(sides, indexed, ["token", "other_side"], "inner").where(within_reach)
 
 
+def _opened(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The contents of both groups, once for each ``group`` and ``other`` of ``pairs`` in either order."""
+    ends = pairs.selectExpr("least(group, other) AS one", "greatest(group, other) AS two").distinct()
+    contents = groups.select("group", "content")
+    with_queries = attach(ends, contents.toDF("one", "queries"), ["one"], "inner")
+    return attach(with_queries, contents.toDF("two", "opened"), ["two"], "inner").select("queries", "opened")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, Group]]:
+    for batch in batches:
+        for queries, opened in zip(*batch.columns):
+            yield Group.from_bytes(queries.as_py()), Group.from_bytes(opened.as_py())
+
+
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect what links within each group and between each ``group`` and ``other`` of ``pairs``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
-            for pair in zip(*batch.columns):
-                queries, group = (Group.from_bytes(content.as_py()) for content in pair)
-                links += spanning_links(*links_between(queries, group, percent))
+            links = [link for pair in _unpacked([batch]) for link in links_between(*pair, percent).spanning()]
             yield batch_of(links, _LINKS)
 
-    ends = pairs.where("group != other").selectExpr("least(group, other) AS one", "greatest(group, other) AS two")
-    contents = groups.select("group", "content")
-    with_queries = attach(ends.distinct(), contents.toDF("one", "queries"), ["one"], "inner")
-    with_both = attach(with_queries, contents.toDF("two", "opened"), ["two"], "inner").select("queries", "opened")
-    return materialize(groups.select(F.inline("links")).union(map_batches(with_both, compare, _LINKS)), "links")
+    between_groups = map_batches(_opened(groups, pairs), compare, _LINKS)
+    return materialize(groups.select(F.inline("links")).union(between_groups), "links")

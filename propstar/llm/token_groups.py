@@ -53,6 +53,24 @@ class Group(NamedTuple):
         return cls(*np.split(numbers[2:], [members, 2 * members]), holds.view(bool).reshape(members, tokens))
 
 
+class Links(NamedTuple):
+    """The ids at the two ends of each link, and the Jaccard similarity of their sets."""
+
+    left: np.ndarray
+    right: np.ndarray
+    similarity: np.ndarray
+
+    def spanning(self) -> list[tuple[int, int]]:
+        """Fewer links that connect the same ids: from each id to the least that it reaches."""
+        ids = distinct(np.concatenate([self.left, self.right]))
+        left, right, root = np.searchsorted(ids, self.left), np.searchsorted(ids, self.right), np.arange(len(ids))
+        while not np.array_equal(root[left], root[right]):
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return [(one, least) for one, least in zip(ids.tolist(), ids[root].tolist()) if one != least]
+
+
 def form_groups(members: Sequence[Member]) -> Iterator[tuple[Sequence[Member], Group]]:
     """The members as one group, or halved until each part is small enough, where they have too little in common."""
     union = distinct(np.concatenate([member.tokens for member in members]))
@@ -83,8 +101,8 @@ def matrix_cells(members: Sequence[Member], prefixes: Sequence[np.ndarray], perc
     return cells, np.minimum.reduceat(sizes[order], firsts), np.maximum.reduceat(reaches[order], firsts)
 
 
-def links_between(queries: Group, group: Group, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids at the two ends of every link from a member of ``queries`` to another one of ``group``.
+def links_between(queries: Group, group: Group, percent: int) -> Links:
+    """Every link from a member of ``queries`` to another one of ``group``.
 
     No member shares more with a query than the union does, and none is smaller than the smallest. That bounds the
     similarity, and the group is opened only for the queries whose bound reaches the threshold.
@@ -94,24 +112,13 @@ def links_between(queries: Group, group: Group, percent: int) -> tuple[np.ndarra
     overlap = asked.sum(axis=1)
     qualifies = 100 * overlap >= percent * (queries.sizes + np.maximum(group.sizes.min() - overlap, 0))
     if not qualifies.any():
-        return queries.doc_ids[:0], group.doc_ids[:0]
+        return Links(queries.doc_ids[:0], group.doc_ids[:0], np.empty(0))
 
     asked, opened = asked[qualifies], group.holds[:, other]
     shared = np.zeros((len(asked), len(opened)), np.int64)
     for first in range(0, len(own), _COLUMNS_AT_ONCE):
         left, right = (side[:, first : first + _COLUMNS_AT_ONCE].astype(np.float32) for side in (asked, opened))
         shared += (left @ right.T).astype(np.int64)
-    doc_ids, sizes = queries.doc_ids[qualifies, None], queries.sizes[qualifies, None]
-    rows, columns = np.nonzero((100 * shared >= percent * (sizes + group.sizes - shared)) & (doc_ids != group.doc_ids))
-    return doc_ids[rows, 0], group.doc_ids[columns]
-
-
-def spanning_links(left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same ids as the given ones: from each id to the least that it reaches."""
-    ids = distinct(np.concatenate([left, right]))
-    left, right, root = np.searchsorted(ids, left), np.searchsorted(ids, right), np.arange(len(ids))
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    return [(one, least) for one, least in zip(ids.tolist(), ids[root].tolist()) if one != least]
+    doc_ids, unions = queries.doc_ids[qualifies, None], queries.sizes[qualifies, None] + group.sizes - shared
+    rows, columns = linked = np.nonzero((100 * shared >= percent * unions) & (doc_ids != group.doc_ids))
+    return Links(doc_ids[rows, 0], group.doc_ids[columns], shared[linked] / unions[linked])

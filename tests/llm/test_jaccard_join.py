@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from propstar.llm import jaccard_join, jobs, jobs_sql, token_groups
-from propstar.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from propstar.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from propstar.llm.text_arrays import shingle_sets
 from propstar.llm.token_groups import Group, Member, form_groups, links_between
 from tests.llm.samples import assert_job_matches_sql, documents, odd_documents, odd_records, prose, shingles
@@ -49,6 +49,20 @@ def test_other_thresholds_and_widths_are_exact_on_a_tiny_vocabulary(spark):
     assert_rows(near_duplicate_classes(documents(spark, records), 50, 1), brute_force(records, 50, 1))
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    draw, base = random.Random(2), prose(13, 70)
+    texts = [f"{edited(base, draw.randrange(3), draw)} {prose(n, n % 16)}" for n in range(600)]
+    records = list(zip(draw.sample(range(9_999), 603), [*texts, "", None, prose(14, 70)]))
+    firsts, expected = {}, []
+    for doc_id, text in sorted(record for record in records if record[1]):
+        if (first := firsts.setdefault(frozenset(shingles(text)), doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for (first, one), (second, other) in combinations(firsts.items(), 2):
+        if 100 * len(first & second) >= 80 * len(first | second):
+            expected.append((one, other, len(first & second) / len(first | second)))
+    assert_rows(similar_pairs(documents(spark, records)), expected)
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """For each of the join's two passes, the number of its groups and of the pairs of them that it opens."""
@@ -113,5 +127,5 @@ def test_sets_with_little_in_common_are_split_into_groups_of_bounded_size(monkey
     members = [Member(number, 10, number, np.arange(10) + 10 * (number // 2)) for number in range(16)]
     groups = [Group.from_bytes(group.to_bytes()) for _, group in form_groups(members)]
     assert all(group.holds.size <= 100 for group in groups)
-    links = {link for one in groups for other in groups for link in zip(*links_between(one, other, 80))}
+    links = {link for one in groups for other in groups for link in zip(*links_between(one, other, 80)[:2])}
     assert links == {(number, number ^ 1) for number in range(16)}
