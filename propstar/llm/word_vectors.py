@@ -63,23 +63,29 @@ def add_contexts(sums: np.ndarray, batch: pa.Array) -> None:
 
 
 def pool(table: np.ndarray, batch: pa.Array) -> np.ndarray:
-    """Per text, the mean of its words' vectors, that mean's length, and the mean cosine of adjacent words.
+    """Per text, the mean of its words' vectors, how alike the vectors of near words are, and the mean's length.
 
-    The last two tell monotonous text from varied text whatever its words are. A text without words gives zeros.
+    Likeness is the mean cosine and the share of equal vectors, one and two places apart. It tells monotonous text from
+    varied text whatever its words are. A text without words gives zeros.
     """
-    pooled = np.zeros((len(batch), pooled_width(table)))
+    pooled, dimensions = np.zeros((len(batch), pooled_width(table))), table.shape[1]
     for features, words in zip(pooled, text_arrays.terms(batch, marks=True).rows()):
         for first in range(0, len(words), _WORDS_AT_ONCE):
-            vectors = table.take((words[first : first + _WORDS_AT_ONCE + 1] % len(table)).view(np.int64), axis=0)
-            features[:-2] += vectors[:_WORDS_AT_ONCE].sum(axis=0) / len(words)
-            features[-1] += (vectors[1:] * vectors[:-1]).sum() / len(words)
-    pooled[:, -2] = np.linalg.norm(pooled[:, :-2], axis=1)
+            rows = (words[first : first + _WORDS_AT_ONCE + _WINDOW] % len(table)).view(np.int64)
+            vectors = table.take(rows, axis=0)
+            features[:dimensions] += vectors[:_WORDS_AT_ONCE].sum(axis=0)
+            for away, likeness in enumerate(features[dimensions:-1].reshape(_WINDOW, 2), start=1):
+                later = slice(away, away + _WORDS_AT_ONCE)
+                earlier = slice(len(rows[later]))
+                likeness += (vectors[earlier] * vectors[later]).sum(), np.count_nonzero(rows[earlier] == rows[later])
+        features /= max(len(words), 1)
+    pooled[:, -1] = np.linalg.norm(pooled[:, :dimensions], axis=1)
     return pooled
 
 
 def pooled_width(table: np.ndarray) -> int:
     """How many numbers ``pool`` gives per text."""
-    return table.shape[1] + 2
+    return table.shape[1] + 2 * _WINDOW + 1
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,8 +41,10 @@ def test_long_texts_are_pooled_whole(monkeypatch):
     monkeypatch.setattr(word_vectors, "_WORDS_AT_ONCE", 7)
     table, text = np.random.default_rng(0).normal(size=(64, 5)), prose(0, 50)
     vectors = np.array([row_of(word, table) for word in text.split()])
-    expected = [*vectors.mean(axis=0), np.linalg.norm(vectors.mean(axis=0)), (vectors[1:] * vectors[:-1]).sum() / 50]
-    assert pool(table, pa.array([text, None])) == pytest.approx(np.array([expected, np.zeros(7)]))
+    near = [(vectors[away:], vectors[:-away]) for away in (1, 2)]
+    likeness = [total / 50 for one, other in near for total in ((one * other).sum(), (one == other).all(axis=1).sum())]
+    expected = [*vectors.mean(axis=0), *likeness, np.linalg.norm(vectors.mean(axis=0))]
+    assert pool(table, pa.array([text, None])) == pytest.approx(np.array([expected, np.zeros(10)]))
 
 
 def test_the_network_learns_what_no_line_separates_and_knows_how_noisy_it_is():
@@ -86,5 +88,5 @@ def test_job_is_accurate_and_calibrated_on_held_out_labels(spark):
     scores = jobs.quality_scores(spark, data_folder("sf0.1")).where("held_out")
     judged = scores.join(read_table(spark, data_folder("sf0.1"), "labels"), "doc_id")
     score, predicted, good = np.array(rows(judged, "score", "predicted", "quality")).T
-    assert predicted[good == 1].mean() > 0.99 and predicted[good == 0].mean() < 0.05
+    assert predicted[good == 1].mean() > 0.99 and predicted[good == 0].mean() < 0.03
     assert np.mean((score - good) ** 2) < 0.01
