@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go, then those of low quality, then all but one of each class of near duplicates. Secrets in the rest are
-masked, and the texts are tokenised and packed. Each stage's result is stored before the next one reads it, so a lost
-executor costs no more than part of one stage.
+Toxic documents go, then those of low quality, then all but one of each class of near duplicates. Secrets in the rest
+are masked, and the texts are tokenised and packed. Each stage's result is stored before the next one reads it, so a
+lost executor costs no more than part of one stage.
 
 A stage takes the session, its predecessor's documents, and the folder of tables. The two models are fitted on that
 folder's ``documents``, since those are what its ``labels`` describe. All stages but the last return the columns that
 they were given. ``propstar.llm`` says how odd rows are treated.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propstar.llm import jobs
@@ -17,7 +20,7 @@ from propstar.llm.jaccard_join import drop_near_duplicates
 from propstar.llm.quality_classifier import drop_low_quality
 from propstar.llm.secret_scan import redact_secrets
 from propstar.llm.toxicity import drop_toxic
-from propstar.runtime import materialize
+from propstar.runtime import build_session, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and keep the packed pieces."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the pieces")
+    args = parser.parse_args(arguments)
+    run(build_session(), args.data).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()

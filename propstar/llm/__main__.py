@@ -11,6 +11,7 @@ JOBS = {
     job.__name__: job
     for job in (
         jobs.near_duplicates,
+        jobs.near_duplicate_pairs,
         jobs.document_fingerprints,
         jobs.quality_verdicts,
         jobs.quality_scores,

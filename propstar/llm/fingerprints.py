@@ -67,7 +67,7 @@ def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5)
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 
 
-def compare_texts(table: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
     """Compare each row's ``text`` with the texts in its ``others``, such as a page with its revisions.
 
     The column ``text`` becomes its sketch. Each of the others becomes a struct of its ``sketch``, the ``resemblance``
@@ -79,7 +79,7 @@ def compare_texts(table: DataFrame, text: str, others: Sequence[str], k: int = S
         measures = resemblance(own, other, k).alias("resemblance"), containment(own, other, k).alias("containment")
         return F.struct(other.alias("sketch"), *measures)
 
-    return apply_to(apply_to(table, [text, *others], lambda name: sketch(text_of(name), k, width)), others, likeness)
+    return apply_to(apply_to(rows, [text, *others], lambda name: sketch(text_of(name), k, width)), others, likeness)
 
 
 def merge_parts(parts: DataFrame, key: str, k: int = SKETCH_SIZE) -> DataFrame:

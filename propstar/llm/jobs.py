@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propstar.llm import fingerprints, packing, quality_rules, secret_scan, sentence_pieces, token_shards, warc
 from propstar.llm.corpus import join_sparse, read_table
-from propstar.llm.jaccard_join import near_duplicate_classes
+from propstar.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from propstar.llm.quality_classifier import GOOD_FROM, QualityModel, fit_quality, score_quality
 from propstar.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from propstar.runtime import scratch_path
@@ -57,6 +57,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that the classes of near duplicates rest on, with their similarities."""
+    return similar_pairs(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")

@@ -11,7 +11,8 @@ shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
@@ -25,7 +26,9 @@ WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, {_WORD}) AS w,
            [line FOR line IN string_split(t, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents),
-runs AS (SELECT doc_id, unnest(range(1, len(w) - 1)) AS i, unnest([w[j:j + 2] FOR j IN range(1, len(w) - 1)]) AS run FROM parts),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - 1)) AS i, unnest([w[j:j + 2] FOR j IN range(1, len(w) - 1)]) AS run
+    FROM parts),
 repeated AS (SELECT doc_id, i FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT doc_id, count(DISTINCT i + step) AS n FROM repeated, unnest([0, 1, 2]) steps(step) GROUP BY ALL)
 SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,

@@ -20,7 +20,9 @@ from propstar.llm.tasks import batch_of, bounded, map_batches
 from propstar.llm.word_encoder import TOKEN_ID
 
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
-_SEQUENCES = pa.schema({"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
+_SEQUENCES = pa.schema(
+    {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
+)
 
 _TOKENS_PER_BATCH = 1 << 20
 

@@ -28,8 +28,10 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -101,7 +103,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
     """The documents with ``mask`` in place of each span, or group of overlapping spans, that ``scan_secrets`` finds.
 
-    Where a text changes, a column ``n_chars`` is set to its new length. All other rows stay as they are, nulls included.
+    Where a text changes, a column ``n_chars`` is set to its new length. Other rows stay as they are, nulls included.
     """
     name = unused_name()
     has_spans = F.size(name) > 0
@@ -152,7 +154,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
             return F.concat_ws("", F.slice(characters, start + 1, end - start))
 
         def lead_up(span: Column, at: Column) -> Column:
-            return F.when(span["start"] >= covered_to[at], F.concat(between(covered_to[at], span["start"]), F.lit(mask)))
+            start, end = covered_to[at], span["start"]
+            return F.when(start <= end, F.concat(between(start, end), F.lit(mask)))
 
         return F.concat_ws("", F.transform(spans, lead_up), between(F.element_at(covered_to, -1), F.size(characters)))
 

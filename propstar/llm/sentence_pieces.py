@@ -140,7 +140,7 @@ class SentencePieces(WordEncoder):
 
 
 def encode_documents(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
-    """Per row ``doc_id`` and ``ids``, without begin or end ids; with ``round_trip`` also the text ``decoded`` from them.
+    """Per row ``doc_id`` and ``ids``, without begin or end ids; with ``round_trip`` also their ``decoded`` text.
 
     An empty text has no ids. Repeated rows repeat their result. Nothing is shuffled.
     """

@@ -129,6 +129,6 @@ class SharedFolder:
 
 
 def deal_files(manifest: DataFrame) -> DataFrame:
-    """A manifest's rows, a few to each task. Spark would give them all to one, since it sees only how small they are."""
+    """A manifest's rows, a few to each task. Spark would give them all to one, as it sees only how small they are."""
     cores = manifest.sparkSession.sparkContext.defaultParallelism
     return manifest.repartition(max(cores, manifest.count() // _FILES_PER_TASK))

@@ -88,8 +88,8 @@ def form_groups(members: Sequence[Member]) -> Iterator[tuple[Sequence[Member], G
 def matrix_cells(members: Sequence[Member], prefixes: Sequence[np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
     """Each token of the members' prefixes, the size of the smallest member that has it there, and their reach.
 
-    If a token is the rarest that two sets share, they share at most the tokens from that one on. The *reach* is the size
-    of the largest set for which so many can be enough.
+    If a token is the rarest that two sets share, they share at most the tokens from that one on. The *reach* is the
+    size of the largest set for which so many can be enough.
     """
     lengths, tokens = np.array(list(map(len, prefixes))), np.concatenate(prefixes)
     sizes = np.repeat([member.size for member in members], lengths)

@@ -1,8 +1,8 @@
 """A tokenised corpus as wavelet-matrix files, which can be read, counted and searched without a separate index.
 
 A shard file is ``MAGIC``, the size of its directory as 8 bytes, the directory, and the compressed blocks of all planes.
-The directory is a Zstandard frame of five arrays in numpy's format: the documents' ids, their offsets, the alphabet, and
-per plane and block the ones before it and its size. The folder's manifest gives each file's place in the whole corpus.
+The directory is a Zstandard frame of five arrays in numpy's format: the documents' ids, their offsets, the alphabet,
+and per plane and block the ones before it and its size. The folder's manifest gives each file's place in the corpus.
 """
 
 import hashlib
@@ -142,7 +142,11 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
 
 
 def _ask_shards(
-    spark: SparkSession, path: str, ask: Callable[[Shard, int], Sequence], schema: pa.Schema, where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    ask: Callable[[Shard, int], Sequence],
+    schema: pa.Schema,
+    where: Column | str = "true",
 ) -> DataFrame:
     """The columns that ``ask`` gives for each shard and its start."""
     folder = SharedFolder(spark, path)

@@ -76,7 +76,7 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived page: the fields of ``warc_format.Capture``, and the ``file`` and ``offset`` of its frame."""
+    """Per archived page, the fields of ``warc_format.Capture``, and the ``file`` and ``offset`` of its frame."""
     folder = SharedFolder(spark, path)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -162,4 +162,5 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _record(fields: dict[str, object], content_type: str, block: bytes) -> bytes:
-    return _head("WARC/1.1", fields | {"Content-Type": content_type, "Content-Length": len(block)}) + block + _BLANK_LINE
+    head = _head("WARC/1.1", fields | {"Content-Type": content_type, "Content-Length": len(block)})
+    return head + block + _BLANK_LINE

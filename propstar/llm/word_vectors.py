@@ -1,7 +1,7 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling into a vector per text.
 
-Every word has a fixed, sparse, random *index vector*, taken from the bits of its hash. A word's vector is the sum of the
-index vectors of its neighbours, wherever it occurs. Sums need no order, so one pass over the corpus learns them.
+Every word has a fixed, sparse, random *index vector*, taken from the bits of its hash. A word's vector is the sum of
+the index vectors of its neighbours, wherever it occurs. Sums need no order, so one pass over the corpus learns them.
 Runs of punctuation count as words. Words are hashed into a fixed number of rows, which bounds the table.
 """
 

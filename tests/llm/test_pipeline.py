@@ -33,9 +33,10 @@ def corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("corpus"), texts, range(200))
 
 
-def test_every_stage_takes_effect_on_the_packed_text(spark, corpus):
+def test_every_stage_takes_effect_on_the_packed_text(spark, corpus, tmp_path):
+    corpus_pipeline.main(["--data", corpus, "--save", f"{tmp_path}/pieces"])
     library, ids = Tokenizer.from_file(jobs.vocabulary_path(jobs.BYTE_BPE)), {}
-    for doc_id, _, piece in sorted(rows(corpus_pipeline.run(spark, corpus), "doc_id", "start", "ids")):
+    for doc_id, _, piece in sorted(rows(spark.read.parquet(f"{tmp_path}/pieces"), "doc_id", "start", "ids")):
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
     expected = {n: sample_text(n) for n in range(300) if n % 5 > 1} | {902: f"{prose(902, 999)} {MASK} end"}
     assert {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()} == expected

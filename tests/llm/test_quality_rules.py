@@ -57,7 +57,8 @@ def test_text_unlike_the_trusted_goes_whatever_its_length(spark):
     texts = [prose(n, 60 + 20 * n).replace(" ", " ~ " if n % 4 == 3 else " ") for n in range(60)]
     docs = documents(spark, enumerate(texts))
     verdicts = apply_rules(docs, fit_log_ratios(docs, docs.where("doc_id % 4 = 0")))
-    assert_rows(verdicts.selectExpr("doc_id", "kept", "log_ratio < -1"), [(n, n % 4 < 3, n % 4 == 3) for n in range(60)])
+    expected = [(n, n % 4 < 3, n % 4 == 3) for n in range(60)]
+    assert_rows(verdicts.selectExpr("doc_id", "kept", "log_ratio < -1"), expected)
 
 
 def test_an_empty_table_has_no_verdicts(spark):
