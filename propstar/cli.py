@@ -85,9 +85,8 @@ def _listings(args: argparse.Namespace) -> DataFrame:
 
 def _history(args: argparse.Namespace) -> DataFrame:
     """Clean one city of the CSV export's new files and add it to the history table."""
-    reading = {"encoding": args.encoding, "utf8_files": args.utf8_files, "split": args.split}
-    loaded = run_history(build_session(), args.source, args.output, args.city, args.anchor, run_id=args.run_id, **reading)
-    return history_totals(loaded)
+    options = {name: getattr(args, name) for name in ("city", "anchor", "encoding", "utf8_files", "split", "run_id")}
+    return history_totals(run_history(build_session(), args.source, args.output, **options))
 
 
 def _staged(args: argparse.Namespace) -> DataFrame:

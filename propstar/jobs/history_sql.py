@@ -39,7 +39,8 @@ FROM (SELECT *, {_posted_at("[+-]?[0-9]+")} AS posted_at FROM history_listings
 _SOUGHT_LOCALITY = t.name_key(f"nullif({t.strip('locality_name')}, '')")
 
 HISTORY_FACTS = f"""
-WITH localities AS (SELECT {t.name_key("locality_name")} sought, min(locality_key) AS key FROM known_localities GROUP BY 1),
+WITH localities AS (
+    SELECT {t.name_key("locality_name")} sought, min(locality_key) AS key FROM known_localities GROUP BY 1),
 builders AS (SELECT {t.name_key("builder_name")} sought, min(builder_key) AS key FROM known_builders GROUP BY 1)
 SELECT property_id, {t.day_key(f"if(year(posted_at) BETWEEN 1 AND 9999, posted_at, {_ANCHOR})")} AS date_key,
        coalesce(l.key, 999) AS locality_key, coalesce(b.key, 999) AS builder_key,

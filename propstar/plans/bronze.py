@@ -66,7 +66,8 @@ def load_bronze(landed: DataFrame, store: Store, constants: Mapping[str, object]
     """
     tables = split_listings(materialize(landed, "flat-listings"), constants).named()
     counts = {name: Observation() for name in tables}
-    tables = save_all(store, {name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in tables.items()})
+    observed = {name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in tables.items()}
+    tables = save_all(store, observed)
     logger.info("Bronze rows: %s", {name: seen.get.get("rows", 0) for name, seen in counts.items()})
     return Bronze(*tables.values())
 

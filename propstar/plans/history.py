@@ -71,7 +71,7 @@ def bulk_load(table: AppendTable, stage: str, delivery: int | str, pattern: str
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """``path`` and ``length`` of each export file in the history table, and the ``run_id`` and ``load`` that took it."""
+    """``path`` and ``length`` of each file in the history table, and the ``run_id`` and ``load`` that took it."""
     next_load, schema = AppendTable(spark, f"{target}/history").next_load(), f"{_SOURCE_FILES}, load INT"
     if next_load == 1:
         return no_rows(spark, schema)
@@ -100,9 +100,11 @@ def run_history(
     more = True
     while more:
         unseen = delivered.join(loaded_files(spark, target), delivered.columns, "left_anti")
-        files = unseen.orderBy("path").limit(FILES_PER_LOAD).withColumn("run_id", F.lit(run_id).cast("string")).toArrow()
+        taken = unseen.orderBy("path").limit(FILES_PER_LOAD)
+        files = taken.withColumn("run_id", F.lit(run_id).cast("string")).toArrow()
         if files.num_rows:
-            load, export = table.next_load(), _read_exports(spark, files["path"].to_pylist(), encoding, utf8_files, split)
+            load = table.next_load()
+            export = _read_exports(spark, files["path"].to_pylist(), encoding, utf8_files, split)
             spark.createDataFrame(files).coalesce(1).write.parquet(f"{target}/files/load={load}", mode="overwrite")
             bulk_load(table, write_csv(clean_history(export, city, anchor), target, f"load-{load}"), load)
         more = files.num_rows == FILES_PER_LOAD

@@ -60,7 +60,8 @@ def run_listings(
         "silver": lambda: load_silver(Bronze.read(bronze), silver, as_of, options.lenient, options.repair_prices),
     }
     records = run_id and tuple(documents.agg(F.count("*"), F.sum(F.hash("record_id"))).first())
-    progress = _Progress(VersionedTable(spark, f"{output}/progress"), run_id and repr((run_id, records, as_of, options)))
+    run = run_id and repr((run_id, records, as_of, options))
+    progress = _Progress(VersionedTable(spark, f"{output}/progress"), run)
     for name, stage in list(stages.items())[progress.finished :]:
         logger.info("Writing the %s layer", name)
         stage()

@@ -34,7 +34,9 @@ def start_batches(
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
-def revise_totals(totals: VersionedTable, groups: Sequence[str], gained: DataFrame, lost: DataFrame, batch_id: int) -> None:
+def revise_totals(
+    totals: VersionedTable, groups: Sequence[str], gained: DataFrame, lost: DataFrame, batch_id: int
+) -> None:
     """Add one table of sums per group to the totals and take another away. A group goes when its first sum is zero."""
     sums = [name for name in gained.columns if name not in groups]
     parts = (part for part in (gained, apply_to(lost, sums, F.negative), totals.read()) if part is not None)

@@ -40,7 +40,8 @@ class LocalityInventory:
             *map(_place_name, PLACE),
             positive("min_price").alias("price"),
         )
-        return start_batches(newest_changes(states, "id", ["scraped_at", "record_id"]), self.root, self._update, interval)
+        changes = newest_changes(states, "id", ["scraped_at", "record_id"])
+        return start_batches(changes, self.root, self._update, interval)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what commits its state, so it happens even if the totals are written already.

@@ -65,7 +65,8 @@ def test_a_whole_job_reads_its_source_once(spark, folder, tmp_path, job, source,
     def scans(plan):
         return (f"/{source}.parquet" in plan["metadata"].get("Location", "")) + sum(map(scans, plan["children"]))
 
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), logged_events(spark, tmp_path / "log") as events:
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, whole_paths), logged_events(spark, tmp_path / "log") as events:
         job(spark, folder).collect()
     assert sum(scans(event["sparkPlanInfo"]) for event in events if event["Event"].endswith("SQLExecutionStart")) == 1
     assert sum(event["Event"] == "SparkListenerJobStart" for event in events) <= most_jobs

@@ -131,7 +131,8 @@ def test_the_star_audit_gives_the_hand_worked_counts_and_finds_a_null_key(spark,
     gold = star.read_star(spark, f"{tmp_path}/gold")
     gold[LISTING_FACT] = gold[LISTING_FACT].withColumn("status_key", F.expr("nullif(status_key, 3)"))
     planted = constraint_violations(gold, {LISTING_FACT: star_constraints()[LISTING_FACT]})
-    assert rows(planted.where("rule = 'not_null' AND violations > 0"), "column_name", "violations") == [("status_key", 2)]
+    with_nulls = planted.where("rule = 'not_null' AND violations > 0")
+    assert rows(with_nulls, "column_name", "violations") == [("status_key", 2)]
 
 
 def test_a_finished_run_is_not_resumed_and_a_stopped_rebuild_leaves_the_old_star(spark, corpus, tmp_path):
@@ -212,7 +213,7 @@ def test_refresh_keeps_keys_and_survives_a_stop_before_the_facts(spark, awkward_
 
 
 @pytest.mark.parametrize("loads_per_fold", [2, 50])
-def test_silver_built_delivery_by_delivery_equals_silver_built_at_once(spark, corpus, tmp_path, monkeypatch, loads_per_fold):
+def test_silver_built_by_deliveries_equals_silver_built_at_once(spark, corpus, tmp_path, monkeypatch, loads_per_fold):
     monkeypatch.setattr(FoldedLog, "LOADS_PER_FOLD", loads_per_fold)
     withdrawn = document("2", "2025-01-01", "on request", 1, "alpha", ["17", "78"], units=["Plot"], amenities=["Gym"])
     revived = document("4", "2025-01-01", "₹1 L - 2 L", 1, "beta", ["17", "78"], places=[("School", "12")])
