@@ -69,16 +69,17 @@ class OpenWindows:
             self.counts[level] += 1
 
     def close_emptiest(self, top_up: bool) -> Iterator[list[Piece]]:
-        """Yield the emptiest window as it is, or with ``top_up`` cut its pieces to fill the gaps of the fullest."""
+        """Yield the emptiest window as it is, or with ``top_up`` cut its pieces to fill the fullest of any others."""
         pieces = self._take(np.flatnonzero(self.counts)[0])
-        while top_up and pieces and self.counts.any():
-            fullest = int(np.flatnonzero(self.counts)[-1])
+        if not (top_up and self.counts.any()):
+            yield pieces
+            return
+        while pieces:
+            fullest = int(np.flatnonzero(self.counts).max(initial=0))
             piece, gap = pieces.pop(), self.capacity - fullest
             if len(piece.ids) > gap:
                 pieces.append(piece.part(gap))
             yield from self.place(piece.part(0, gap), fullest)
-        if pieces:
-            yield pieces
 
     def _take(self, level: int) -> list[Piece]:
         self.counts[level] -= 1
