@@ -14,10 +14,13 @@ _FOLDS = 5
 
 @dataclass
 class Network:
-    """Standardised inputs, a layer of rectified units, and one logit. ``coldness`` is 1 / temperature."""
+    """Centred inputs, a layer of rectified units, and one logit. ``coldness`` is 1 / temperature.
+
+    All inputs share one ``spread``. With its own, one that hardly varies in training could later outvote all others.
+    """
 
     centre: np.ndarray
-    spread: np.ndarray
+    spread: float
     layers: list[np.ndarray]
     coldness: float = 1.0
 
@@ -51,9 +54,9 @@ def _descend(features: np.ndarray, labels: np.ndarray, hidden: int, steps: int)
     random, width = np.random.default_rng(0), features.shape[1]
     layers = [random.normal(0, width**-0.5, (width, hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1)]
     if not len(labels):
-        return Network(np.zeros(width), np.ones(width), layers)
+        return Network(np.zeros(width), 1.0, layers)
 
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, layers)
+    network = Network(features.mean(axis=0), np.sqrt(features.var(axis=0).mean()) + 1e-3, layers)
     inputs = (features - network.centre) / network.spread
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, steps + 1):
