@@ -73,7 +73,7 @@ def test_evidence_is_the_nearest_by_a_plain_tf_idf_cosine(spark, model):
         voters = [neighbour for neighbour in evidence for _ in range(neighbour.examples)][:10]
         assert [voter.cosine for voter in voters] == pytest.approx(sorted(cosines, reverse=True)[:10])
         assert [voter.cosine for voter in voters] == pytest.approx([cosines[voter.doc_id] for voter in voters])
-        assert score == pytest.approx(doc_id % 4 == 0, abs=0.1)
+        assert score == pytest.approx(int(doc_id % 4 == 0), abs=0.1)
 
 
 def test_insults_are_found_in_any_case_and_punctuation_and_at_the_very_end(spark, model):
