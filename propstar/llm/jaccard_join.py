@@ -113,7 +113,7 @@ def _prepare(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, Data
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Per id the ``version`` of its text, the set's ``size``, its ``rows`` and the least id with an equal set."""
+    """Per id its ``rows``, text ``version``, set ``size``, and the least and the number of the ids with that set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -124,9 +124,10 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
     per_id = map_batches(docs, profile, _PROFILES).groupBy("doc_id")
     chosen = per_id.agg(F.max(F.struct("version", "size", "digest")).alias("set"), F.count("*").alias("rows"))
     sets = materialize(chosen.select("doc_id", "rows", "set.*"), "digests")
-    firsts = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    equal = sets.where("size > 0").groupBy("digest")
+    firsts = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     representative = F.coalesce("first", "doc_id").alias("representative")
-    return attach(sets, firsts, ["digest"]).select("doc_id", "version", "size", "rows", representative)
+    return attach(sets, firsts, ["digest"]).select("doc_id", "version", "size", "rows", representative, "copies")
 
 
 def _sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -142,16 +143,16 @@ def _sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, profiles: DataFrame, percent: int, width: int) -> DataFrame:
-    """The representatives that may have a link. The others hold too many tokens that no other document holds.
+    """The representatives that may have a link. The others hold too many tokens that only they and their copies hold.
 
     To prove that, not all of a document's tokens have to be looked up: half as many again as it needs to have for
     itself are enough for most. So only one range of the hashes is counted, for all documents. Whatever that leaves
     undecided is a suspect, and is compared in full.
     """
     tokens = _sets(docs, width, min(1.5 * (101 - percent) / 100, 1.0)).select("doc_id", F.explode("tokens"))
-    holders = tokens.groupBy("col").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    representatives = profiles.where("doc_id = representative AND size > 0").join(private, "doc_id", "left")
+    holders = tokens.groupBy("col").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    private = holders.groupBy("doc_id", "copies").agg(F.count("*").alias("private"))
+    representatives = profiles.where("doc_id = representative AND size > 0").join(private, ["doc_id", "copies"], "left")
     may_link = F.expr(f"rows > 1 OR 100 * (size - coalesce(private, 0)) >= {percent} * size")
     return representatives.where(may_link).select("doc_id", F.col("version").alias("chosen"))
 
