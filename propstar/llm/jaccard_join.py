@@ -8,9 +8,9 @@
    the bound, and only groups that pass it are opened.
 
 A large family of near copies fills many groups, which all qualify for each other. So groups are first compared with one
-group per token only, that of the smallest set, which is the easiest to link with. Then they are formed anew by the
-components found, and all qualifying pairs are compared except those within one component. No link that could join two
-components is missed, and no family is expanded into its pairs.
+group per token only, that of the smallest set, which is the easiest to link with. Then those that aren't isolated are
+formed anew by the components found, and all qualifying pairs are compared except those within one component. No link
+that could join two components is missed, and no family is expanded into its pairs.
 """
 
 import hashlib
@@ -45,6 +45,7 @@ _GROUPS = pa.schema(
     {
         "group": pa.int64(),
         "component": pa.int64(),
+        "doc_ids": _NUMBERS,
         "probes": _CELLS,
         "indexed": _CELLS,
         "links": pa.list_(pa.struct(_LINKS)),
@@ -187,8 +188,10 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     near = materialize(per_pair.agg(F.expr("bool_or(reach >= anchor.smallest) AS is_likely")), "anchors")
     found = connected_components(_links(groups, near.where("is_likely"), percent))
 
-    known = sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    groups = _groups(known.withColumn("component", F.coalesce("component", "doc_id")), percent)
+    unsettled = attach(groups, near.selectExpr("explode(array(group, other)) AS group").distinct(), ["group"], "inner")
+    known = unsettled.select(F.explode("doc_ids").alias("node")).join(found, "node", "left")
+    known = materialize(known.select("node", F.coalesce("component", "node")).toDF("doc_id", "component"), "known")
+    groups = _groups(join_sparse(sets, known, "doc_id", "inner"), percent)
     return connected_components(found.union(_links(groups, _open_pairs(groups), percent)))
 
 
@@ -218,7 +221,7 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
         probes = matrix_cells(members, [member.prefix(percent, 100) for member in members], percent)
         indexed = matrix_cells(members, [member.prefix(2 * percent, 100 + percent) for member in members], percent)
         links = links_between(group, group, percent).spanning()
-        return members[0].doc_id, component, probes, indexed, links, group.to_bytes()
+        return members[0].doc_id, component, group.doc_ids, probes, indexed, links, group.to_bytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch_of(some, _GROUPS) for some in runs_of(rows(batches), lambda row: len(row[-1]), SLICE_BYTES))
