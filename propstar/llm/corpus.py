@@ -15,9 +15,10 @@ _FILTER_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``. A lone file may be a single row group, so its rows are dealt out."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return table.repartition(spark.sparkContext.defaultParallelism) if len(table.inputFiles()) == 1 else table
+    """The table ``<data_dir>/<name>.parquet``. One small file may be a single row group, so it is dealt out."""
+    table, cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    is_one_small_file = table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) == 1
+    return table.repartition(cores) if is_one_small_file else table
 
 
 def text_of(column: str = "text") -> Column:
