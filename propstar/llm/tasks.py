@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,15 @@ class SharedFolder:
         self._manifest = f"{path}/manifest"
         self._uri = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
+    @classmethod
+    def new(cls, spark: SparkSession, path: str) -> Self:
+        """A folder to fill. One that has a manifest already is refused before any task adds to it."""
+        folder = cls(spark, path)
+        file_system, manifest = hadoop_path(spark, folder._manifest)
+        if file_system.exists(manifest):
+            raise FileExistsError(f"{folder._manifest} already exists.")
+        return folder
+
     def write(self, name: str, parts: Iterable[bytes]) -> None:
         """Write a file, which appears under its name only once it is complete."""
         store, folder = fs.FileSystem.from_uri(self._uri)
@@ -120,7 +130,7 @@ class SharedFolder:
             return stream.read()
 
     def commit(self, manifest: DataFrame) -> None:
-        """Store the manifest, with the names in its column ``file``. A folder that has one already is refused."""
+        """Store the manifest, with the names in its column ``file``."""
         manifest.write.parquet(self._manifest, mode="errorifexists")
 
     def manifest(self, spark: SparkSession) -> DataFrame:

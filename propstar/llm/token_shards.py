@@ -67,7 +67,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
     order of their texts. The texts are shuffled once, before they grow into ids.
     """
     spark = docs.sparkSession
-    folder, tokenizer = SharedFolder(spark, path), spark.sparkContext.broadcast(ByteBpe(tokenizer_path))
+    folder, tokenizer = SharedFolder.new(spark, path), spark.sparkContext.broadcast(ByteBpe(tokenizer_path))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, int]]:
         for batch in bounded(batches):

@@ -59,7 +59,7 @@ def write_warc(
     )
     samples = [warc_format.page_record(page, date) for page in _sample(pages, sample_pages)]
     dictionary = spark.sparkContext.broadcast(warc_format.train_dictionary(samples, dictionary_bytes))
-    folder = SharedFolder(spark, path)
+    folder = SharedFolder.new(spark, path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = warc_format.compressor_for(dictionary.value, level).compress

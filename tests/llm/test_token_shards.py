@@ -4,7 +4,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from propstar.llm import jobs
@@ -74,8 +73,9 @@ def test_odd_rows_can_be_read_counted_and_searched_across_many_shards(spark, as_
 def test_an_empty_table_gives_a_readable_folder_which_is_not_written_twice(spark, tmp_path):
     write_shards(documents(spark, []), str(tmp_path), TOKENIZER, end_id=2)
     assert rows(read_shards(spark, str(tmp_path))) == []
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_shards(documents(spark, []), str(tmp_path), TOKENIZER, end_id=2)
+    with pytest.raises(FileExistsError):
+        write_shards(documents(spark, [(1, "more")]), str(tmp_path), TOKENIZER, end_id=2)
+    assert not list(tmp_path.glob("*.wavelet"))
 
 
 def test_job_reports_each_document_from_the_files(spark):
