@@ -6,7 +6,10 @@ lost executor costs no more than part of one stage.
 
 A stage takes the session, its predecessor's documents, and the folder of tables. The two models are fitted on that
 folder's ``documents``, since those are what its ``labels`` describe. All stages but the last return the columns that
-they were given. ``propstar.llm`` says how odd rows are treated.
+they were given, whatever their names and with their nulls.
+
+Every stage reads a null text as empty and a long one whole, leaves out rows without an id, and makes an empty table of
+an empty one.
 """
 
 import argparse

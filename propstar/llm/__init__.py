@@ -7,5 +7,5 @@ They take a table of documents with an integer ``doc_id`` and a ``text``, and tr
 - Other columns are never read, whatever their names. Operators that return documents hand them on unchanged.
 - An empty table gives an empty result with the usual columns.
 
-Each operator says what it makes of ties and repeated rows.
+Each operator says what that means for its result, and what it makes of ties and repeated rows.
 """

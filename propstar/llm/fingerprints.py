@@ -62,7 +62,12 @@ def from_text(fingerprint: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
-    """Per row ``doc_id``, ``sketch`` and ``n_shingles``, an estimate. Equal texts and repeated rows get equal ones."""
+    """Per row ``doc_id``, ``sketch`` and ``n_shingles``, an estimate. Nothing is shuffled.
+
+    Equal texts and repeated rows get equal sketches, and equal hashes count once. A null or empty text gets an empty
+    sketch, and a long one is hashed whole. Rows without an id are left out, other columns are ignored, and an empty
+    table gives no rows.
+    """
     sketched = evaluated_once(texts(docs).select("doc_id", sketch(F.col("text"), k, width).alias("sketch")), "sketch")
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 

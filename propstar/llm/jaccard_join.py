@@ -61,6 +61,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, width: int = 5) -
     they are fewer. Shingles are told apart by 64-bit hashes. Two documents link if their intersection is ``percent``
     of their union or more, so a tie links. A document without words links with nothing. Rows that share an id are one
     document and give one row; if their texts differ, the one with the greatest ``xxhash64`` counts.
+
+    A null text is empty, and a long one is compared whole. Rows without an id are left out, other columns are ignored,
+    and an empty table gives no rows.
     """
     profiles, sets = _prepare(docs, percent, width)
     components = _components(sets, percent)

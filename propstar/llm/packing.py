@@ -116,6 +116,9 @@ def pack_documents(
 
     Windows that are still open when a task ends, or beyond ``max_open``, are filled up from each other at the price of
     a cut each, which leaves one short sequence per task. Without ``top_up`` they are padded instead.
+
+    In a tie of levels the fullest wins. A null text is empty, and a long one fills whole sequences before its rest is
+    packed. Rows without an id are left out, other columns are ignored, and an empty table gives no sequences.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path))
 

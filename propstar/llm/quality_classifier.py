@@ -46,6 +46,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row ``doc_id`` and ``score``, the chance that the text is good. Nothing is shuffled.
 
     A score depends on the text alone, so repeated rows repeat it. A text without words is scored as the zero vector.
+    A null text is empty, and a long one is pooled whole. Rows without an id are left out, other columns are ignored,
+    and an empty table gives no rows.
     """
     return texts(docs).select("doc_id", _score(docs, model).alias("score"))
 

@@ -53,7 +53,8 @@ def apply_rules(docs: DataFrame, log_ratios: Sequence[int], threshold: float = -
     - ``base_failed``: there are under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` of them are repeated.
 
     A text is kept if it hasn't failed and its ratio is ``threshold`` or more; so a tie is kept. An empty text has the
-    ratio 0 and fails. Repeated rows repeat their result.
+    ratio 0 and fails. Repeated rows repeat their result. A null text is empty, and a long one is counted whole. Rows
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     measured = texts(docs).select(

@@ -96,6 +96,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     Each rule takes its leftmost matches that don't overlap each other, and then drops those that are too short. Spans
     cover whole matches and count code points from 0, without the end. They are ordered by start, and in a tie by rule.
     Repeated rows repeat their result. ``index`` is a stored ``trigram_index`` that covers the documents.
+
+    A null or empty text has no spans, and a long one is scanned whole. Rows without an id are left out, other columns
+    are ignored, and an empty table gives no rows.
     """
     return _with_spans(texts(docs), "spans", rules, index).drop("text")
 

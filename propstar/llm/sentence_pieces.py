@@ -142,7 +142,9 @@ class SentencePieces(WordEncoder):
 def encode_documents(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
     """Per row ``doc_id`` and ``ids``, without begin or end ids; with ``round_trip`` also their ``decoded`` text.
 
-    An empty text has no ids. Repeated rows repeat their result. Nothing is shuffled.
+    A null or empty text has no ids, and a long one is encoded whole. Of tied merges the leftmost comes first. Repeated
+    rows repeat their result, rows without an id are left out, other columns are ignored, and an empty table gives no
+    rows. Nothing is shuffled.
     """
     model = docs.sparkSession.sparkContext.broadcast(SentencePieces(model_path))
     columns = {"doc_id": pa.int64(), "ids": pa.list_(pa.int32())} | ({"decoded": pa.string()} if round_trip else {})

@@ -65,6 +65,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, s
 
     A shard ends with the document that takes it to ``shard_tokens``. Rows that share an id are each written, in the
     order of their texts. The texts are shuffled once, before they grow into ids.
+
+    A null or empty text is ``end_id`` alone, and a long one is never divided between shards. Rows without an id are
+    left out, other columns are ignored, and an empty table gives a readable folder without shards.
     """
     spark = docs.sparkSession
     folder, tokenizer = SharedFolder.new(spark, path), spark.sparkContext.broadcast(ByteBpe(tokenizer_path))

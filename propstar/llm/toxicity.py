@@ -141,7 +141,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A score depends on the text alone, so repeated rows repeat it. Examples with equal vectors vote as one block, by
     their toxic share; other ties go to the vector with the lower terms. A text without words has no neighbours and
-    scores like one that all of them call harmless.
+    scores like one that all of them call harmless. A null text is empty, and a long one is read to its end. Rows
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     return texts(docs).select("doc_id", _verdict(docs, model).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -49,6 +49,7 @@ def write_warc(
     The payload is the HTML in UTF-8; null is empty. Of pages with equal payloads of ``min_revisit_bytes`` or more, the
     one with the greatest id is a response and the others are revisits of it. Repeated rows each get a record, of the
     same type. Rows without an id are left out, a missing URL becomes ``urn:page:<id>``, and other columns are ignored.
+    A long page is archived whole, and an empty table gives a readable folder without files.
 
     The dictionary is trained on the records of ``sample_pages`` pages. Each task writes its own pages in files of about
     ``file_bytes``; only digests and the pages that become revisits are shuffled.

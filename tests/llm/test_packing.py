@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from propstar.llm import jobs
 from propstar.llm.corpus import read_table
 from propstar.llm.packing import OpenWindows, Piece, pack, pack_documents, unpack_pieces
-from tests.llm.samples import ODD_TEXTS, documents, odd_documents, odd_records
+from tests.llm.samples import ODD_TEXTS, documents, odd_documents, odd_records, prose
 from tests.support import data_folder, physical_plan, rows, tuples
 
 TOKENIZER = jobs.vocabulary_path(jobs.BYTE_BPE)
@@ -78,6 +78,11 @@ def test_repeated_rows_are_each_packed(spark):
     assert dict(rows(jobs.training_pieces(odd_documents(spark)).groupBy("doc_id").sum("length"))) == expected
 
 
+def test_a_task_that_gets_its_rows_again_in_another_order_makes_the_same_sequences(spark):
+    docs = documents(spark, [(number // 2, prose(number, 7 * number)) for number in range(80)]).coalesce(1)
+    assert rows(jobs.training_pieces(docs)) == rows(jobs.training_pieces(documents(spark, rows(docs)).coalesce(1)))
+
+
 def test_an_empty_table_has_no_sequences_and_nothing_is_shuffled(spark):
     pieces = jobs.training_pieces(tuples(spark, "doc_id bigint, text string", []))
     assert rows(pieces) == [] and "Exchange" not in physical_plan(pieces)
