@@ -1,20 +1,20 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Over all words, a text's nearest neighbours are those on the same subject, and two insults in a page hardly move it. So
-the vector space has a dimension for each word that is significantly more common in toxic examples, and one more that
+the vector space has a dimension for each word that is several times as common in toxic examples, and one more that
 counts all other words together. That last one makes the cosine reflect how dense the telling words are.
 
 Neighbours are found exactly, in a block-max index that every task holds. No text is shuffled to be scored.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propstar.llm import text_arrays
@@ -22,7 +22,7 @@ from propstar.llm.block_max import BlockMaxIndex, SparseVector
 from propstar.llm.calibration import fit_scaling, sigmoid
 from propstar.llm.corpus import MAX_EXAMPLES, identified, labelled_sample, text_of, texts
 from propstar.llm.expressions import shingle_hashes
-from propstar.llm.tasks import bounded, map_batches, map_texts
+from propstar.llm.tasks import batch_of, bounded, map_batches, map_texts
 from propstar.llm.text_arrays import Ragged
 from propstar.runtime import materialize
 
@@ -112,16 +112,18 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 2_000,
     significance: float = 18.0,
+    lift: float = 4.0,
     voters: int = 10,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or harmless (0).
 
-    ``max_examples`` and ``max_terms`` bound the model, which is broadcast. A word needs a G statistic of
-    ``significance`` to get a dimension. Document frequencies are counted over all of ``docs``. The votes are calibrated
-    on each example's neighbours other than itself. Without examples, every text scores 0.5.
+    ``max_examples`` and ``max_terms`` bound the model, which is broadcast. To get a dimension, a word must be ``lift``
+    times as common in toxic examples as in harmless ones, with a G statistic of ``significance``. Document frequencies
+    are counted over all of ``docs``. The votes are calibrated on each example's neighbours other than itself. Without
+    examples, every text scores 0.5.
     """
     examples = materialize(_without_copies(labelled_sample(docs, labels, max_examples)), "examples")
-    vocabulary = _telling_words(examples, max_terms, significance)
+    vocabulary = _telling_words(examples, max_terms, significance, lift)
     idf = _inverse_frequencies(docs, vocabulary)
 
     alike = _examples_by_vector(examples, vocabulary, idf)
@@ -130,7 +132,7 @@ def fit_toxicity(
     model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(idf)), members, voters, np.zeros(2))
 
     cases = [(number, label) for number, labelled in enumerate(alike.values()) for label in sorted(labelled.values())]
-    votes = {case: model.vote(model.neighbours(vectors[case[0]], without=case)) for case in set(cases)}
+    votes = _votes_of_the_others(docs.sparkSession, model, vectors, sorted(set(cases)))
     outputs = np.reshape([votes[case] for case in cases], (-1, 2))
     model.scaling = fit_scaling(outputs, np.array([label for _, label in cases]))
     return model
@@ -164,8 +166,11 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.groupBy("label", family).agg(*firsts).drop("family")
 
 
-def _telling_words(examples: DataFrame, max_terms: int, significance: float) -> np.ndarray:
-    """The sorted hashes of the words whose presence speaks most clearly for the toxic label, by the G-test."""
+def _telling_words(examples: DataFrame, max_terms: int, significance: float, lift: float) -> np.ndarray:
+    """The sorted hashes of the words whose presence speaks most clearly for the toxic label, by the G-test.
+
+    The test alone won't do: given enough examples it passes every common word, if toxic texts are a little longer.
+    """
     total, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < all_toxic < total:
         return np.empty(0, np.uint64)
@@ -182,8 +187,8 @@ def _telling_words(examples: DataFrame, max_terms: int, significance: float) ->
     tallies = words.toDF("label", "word").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
     toxic, rows = F.col("toxic"), F.col("rows")
     tested = tallies.withColumn("g", surprise(toxic, rows) + surprise(all_toxic - toxic, total - rows))
-    telling = tested.where((toxic * total > rows * all_toxic) & (F.col("g") >= significance))
-    best = telling.orderBy(F.desc("g"), "word").take(max_terms)
+    is_lifted = toxic / all_toxic >= lift * (rows - toxic) / (total - all_toxic)
+    best = tested.where(is_lifted & (F.col("g") >= significance)).orderBy(F.desc("g"), "word").take(max_terms)
     return np.sort(np.array([row.word for row in best], np.int64).view(np.uint64))
 
 
@@ -216,3 +221,20 @@ def _examples_by_vector(examples: DataFrame, vocabulary: np.ndarray, idf: np.nda
     for doc_id, label, (terms, counts) in counted.collect():
         alike[tuple(terms), tuple(tf_idf(np.array(terms, int), np.array(counts), idf).weights.tolist())][doc_id] = label
     return dict(sorted(alike.items()))
+
+
+def _votes_of_the_others(
+    spark: SparkSession, model: ToxicityModel, vectors: Sequence[SparseVector], cases: Sequence[tuple[int, int]]
+) -> dict[tuple[int, int], list[float]]:
+    """For each (vector, label), the vote on such an example once it is set aside. The searches run in tasks."""
+    shared = spark.sparkContext.broadcast((model, [(vectors[case[0]], case) for case in cases]))
+    schema = pa.schema({"number": pa.int64(), "vote": pa.list_(pa.float64())})
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, searches = shared.value
+        for numbers in (batch["id"].to_pylist() for batch in batches):
+            yield batch_of([(number, fitted.vote(fitted.neighbours(*searches[number]))) for number in numbers], schema)
+
+    votes = map_batches(spark.range(len(cases)), vote, schema).collect()
+    shared.destroy()
+    return {cases[number]: found for number, found in votes}

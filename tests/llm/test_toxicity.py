@@ -81,6 +81,13 @@ def test_insults_are_found_in_any_case_and_punctuation_and_at_the_very_end(spark
     assert_rows(drop_toxic(documents(spark, enumerate(texts)), model), [(2, texts[2])])
 
 
+def test_a_word_that_is_significantly_but_only_slightly_more_common_gets_no_dimension(spark):
+    # Toxic examples have the even ids. Of those, 80% say "weather", and 60% of the others.
+    texts = [f"w{n} {'weather' * (n % 10 < 7)} {INSULTS[0] * (n % 2 == 0)}" for n in range(2_000)]
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, [(n, 1 - n % 2) for n in range(2_000)]))
+    assert len(fitted.vocabulary) == 1
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     docs = odd_documents(spark)
     assert_rows(drop_toxic(docs, model), rows(docs.where("doc_id IS NOT NULL")))
