@@ -43,13 +43,16 @@ def test_classes_equal_brute_force_among_families_chains_and_shared_passages(spa
     assert_rows(near_duplicate_classes(documents(spark, records)), brute_force(records))
 
 
-def test_other_thresholds_and_widths_are_exact_on_a_tiny_vocabulary(spark):
+@pytest.mark.parametrize(("percent", "vocabulary", "members"), [(50, 40, 256), (70, 16, 2)])
+def test_other_thresholds_and_widths_are_exact_on_a_tiny_vocabulary(spark, monkeypatch, percent, vocabulary, members):
+    monkeypatch.setattr(jaccard_join, "MAX_MEMBERS", members)
     draw = random.Random(1)
-    records = [(n, " ".join(map(str, draw.sample(range(40), draw.randrange(1, 12))))) for n in range(500)]
-    assert_rows(near_duplicate_classes(documents(spark, records), 50, 1), brute_force(records, 50, 1))
+    records = [(n, " ".join(map(str, draw.sample(range(vocabulary), draw.randrange(1, 12))))) for n in range(500)]
+    assert_rows(near_duplicate_classes(documents(spark, records), percent, 1), brute_force(records, percent, 1))
 
 
-def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_MEMBERS", 8)
     draw, base = random.Random(2), prose(13, 70)
     texts = [f"{edited(base, draw.randrange(3), draw)} {prose(n, n % 16)}" for n in range(600)]
     records = list(zip(draw.sample(range(9_999), 603), [*texts, "", None, prose(14, 70)]))
