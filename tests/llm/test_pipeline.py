@@ -6,7 +6,7 @@ import corpus_pipeline
 from propstar.llm import jobs
 from propstar.llm.secret_scan import MASK
 from tests.llm.samples import odd_documents, prose
-from tests.support import rows, write_parquet
+from tests.support import assert_rows, rows, write_parquet
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -47,7 +47,12 @@ def test_a_stage_hands_on_odd_rows_with_all_their_columns(spark, corpus, name):
     docs = odd_documents(spark).selectExpr("string(null) AS lang", "*", "bigint(null) AS n_chars")
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
     assert kept.dtypes == docs.dtypes
-    assert set() < set(rows(kept)) <= set(rows(docs.where("doc_id IS NOT NULL")))
+    given = rows(docs.where("doc_id IS NOT NULL"))
+    if name == "secret_scan":
+        # The long run of the letter a is one of hexadecimal digits.
+        assert_rows(kept, [(*row[:2], MASK, *row[3:-1], len(MASK)) if row[2] == "a" * 5_000 else row for row in given])
+    else:
+        assert set() < set(rows(kept)) <= set(given)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
