@@ -21,7 +21,10 @@ import propstar
 from propstar.runtime import hadoop_path, scratch_path
 
 # Numpy needs some twenty bytes of working memory per byte of text, so Spark's batches are worked off in smaller slices.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+
+# A task holds each batch about four times, outside the heap. At Spark's default of 64 MB that can overrun an executor.
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _FILES_PER_TASK = 8
 
@@ -45,6 +48,19 @@ def _ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship this package, and make Arrow batches small unless the session has a size of its own. No result changes."""
+    _ship_package(spark)
+    if spark.conf.get(_BYTES_PER_BATCH, None) is None:
+        spark.conf.set(_BYTES_PER_BATCH, 4 * SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its tasks, and one allocator can't reuse another's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold at most ``SLICE_BYTES`` of text, not counting their last row."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
@@ -80,13 +96,19 @@ def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _ship_package(df.sparkSession)
-    return df.mapInArrow(function, from_arrow_schema(schema))
+    _prepare(df.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
     """The column that ``function`` makes of bounded slices of texts. The table's other columns stay in the JVM."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.chunked_array([function(texts[rows]) for rows in _slices(texts)], result).combine_chunks()

@@ -9,8 +9,8 @@ from propstar.llm.text_arrays import Ragged, utf8
 
 TOKEN_ID = np.dtype("<u4")
 
-# These hold what a worker remembers to about 100 MB.
-_MAX_KNOWN_WORDS = 600_000
+# These hold what a worker remembers to about 40 MB.
+_MAX_KNOWN_WORDS = 200_000
 _MAX_KNOWN_BYTES = 32
 
 

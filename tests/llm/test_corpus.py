@@ -56,6 +56,15 @@ def test_batches_are_sliced_by_their_text_and_lose_no_row(monkeypatch):
     assert [part.num_rows for part in tasks.bounded([batch, batch[:0]])] == [3, 1, 2]
 
 
+@pytest.mark.parametrize(("own", "expected"), [(None, str(4 * tasks.SLICE_BYTES)), ("9m", "9m")])
+def test_arrow_batches_are_made_small_unless_the_session_has_its_own_size(spark, own, expected):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own:
+        session.conf.set(setting, own)
+    tasks.map_batches(session.range(1), iter, pa.schema({"id": pa.int64()}))
+    assert session.conf.get(setting) == expected
+
+
 def test_command_line_runs_a_job(spark, tmp_path):
     data = ["--data", data_folder("sf0.001"), "--output", str(tmp_path / "warc")]
     main(["archived_pages", *data, "--save", str(tmp_path / "report")])
