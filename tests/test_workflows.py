@@ -153,7 +153,9 @@ def test_a_finished_run_is_not_resumed_and_a_stopped_rebuild_leaves_the_old_star
     assert builders() == {("1", "Acme"), ("2", "Acme"), ("6", "Aaa")}
 
 
-@pytest.mark.parametrize(("kept", "options"), [("true", listings.Options(lenient=True)), ("id > 1", listings.Options())])
+@pytest.mark.parametrize(
+    ("kept", "options"), [("true", listings.Options(lenient=True)), ("id > 1", listings.Options())]
+)
 def test_a_stopped_run_starts_over_with_other_options_or_records(corpus, tmp_path, kept, options):
     with stopping(listings, "load_bronze"), pytest.raises(Stopped):
         listings.run_listings(corpus, str(tmp_path), run_id="nightly")
