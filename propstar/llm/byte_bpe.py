@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from propstar.llm.text_arrays import Ragged, translate
-from propstar.llm.word_encoder import TOKEN_ID, WordEncoder
+from propstar.llm.word_encoder import KNOWN_WORDS, TOKEN_ID, WordEncoder
 
 _IS_ASCII_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _IS_PRINTABLE = bytes(0x20 < byte < 0x7F for byte in range(256))
@@ -32,8 +32,8 @@ class ByteBpe(WordEncoder):
     Only plain byte-level BPE is known to allow cuts. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
+        super().__init__(known_words)
         self._definition = Path(path).read_text("utf-8")
         parts = json.loads(self._definition)
         splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

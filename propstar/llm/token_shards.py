@@ -60,17 +60,25 @@ class Shard(NamedTuple):
         return cls(doc_ids, offsets, WaveletMatrix(alphabet, planes))
 
 
-def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 21) -> None:
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_tokens: int = 1 << 21,
+    known_words: int = 800_000,
+) -> None:
     """Write each document's ids and then ``end_id`` to a new folder, in ascending order of ``doc_id``.
 
     A shard ends with the document that takes it to ``shard_tokens``. Rows that share an id are each written, in the
-    order of their texts. The texts are shuffled once, before they grow into ids.
+    order of their texts. The texts are shuffled once, before they grow into ids. Each worker remembers the ids of
+    ``known_words`` words, which saves time at about 200 bytes a word.
 
     A null or empty text is ``end_id`` alone, and a long one is never divided between shards. Rows without an id are
     left out, other columns are ignored, and an empty table gives a readable folder without shards.
     """
     spark = docs.sparkSession
-    folder, tokenizer = SharedFolder.new(spark, path), spark.sparkContext.broadcast(ByteBpe(tokenizer_path))
+    folder, tokenizer = SharedFolder.new(spark, path), spark.sparkContext.broadcast(ByteBpe(tokenizer_path, known_words))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, int]]:
         for batch in bounded(batches):

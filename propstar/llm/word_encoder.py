@@ -9,8 +9,8 @@ from propstar.llm.text_arrays import Ragged, utf8
 
 TOKEN_ID = np.dtype("<u4")
 
-# These hold what a worker remembers to about 40 MB.
-_MAX_KNOWN_WORDS = 200_000
+# How many words a worker remembers by default, at about 200 bytes each, and how long they may be.
+KNOWN_WORDS = 200_000
 _MAX_KNOWN_BYTES = 32
 
 
@@ -20,7 +20,8 @@ class WordEncoder(ABC):
     A worker that gets the encoder as a broadcast keeps it from task to task, along with the words that it has met.
     """
 
-    def __init__(self):
+    def __init__(self, known_words: int = KNOWN_WORDS):
+        self._max_known = known_words
         self._known: dict[bytes, bytes] = {}
 
     @abstractmethod
@@ -54,7 +55,7 @@ class WordEncoder(ABC):
             ids[place] = new[words[place]]
 
         # Common words turn up early, so the words that came last make room.
-        while self._known and len(self._known) + len(new) > _MAX_KNOWN_WORDS:
+        while self._known and len(self._known) + len(new) > self._max_known:
             self._known.popitem()
         self._known.update(item for item in new.items() if len(item[0]) <= _MAX_KNOWN_BYTES)
         return pa.array(ids, pa.large_binary())

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from propstar.llm import jobs, word_encoder
+from propstar.llm import jobs
 from propstar.llm.byte_bpe import ByteBpe
 from propstar.llm.corpus import read_table
 from propstar.llm.sentence_pieces import Backtracker, SentencePieces, decode_documents, encode_documents
@@ -48,9 +48,8 @@ def test_odd_texts_get_the_ids_of_the_library_with_any_tokenizer(name):
     assert encode(ByteBpe(jobs.vocabulary_path(name)), ODD_TEXTS) == expected
 
 
-def test_forgetting_words_bounds_memory_and_changes_no_id(byte_pair, monkeypatch):
-    monkeypatch.setattr(word_encoder, "_MAX_KNOWN_WORDS", 200)
-    ours, library = ByteBpe(BYTE_BPE), byte_pair[1]
+def test_forgetting_words_bounds_memory_and_changes_no_id(byte_pair):
+    ours, library = ByteBpe(BYTE_BPE, known_words=200), byte_pair[1]
     for text in (prose(seed, 150) for seed in range(10)):
         assert encode(ours, [text]) == [library.encode(text).ids]
         assert len(ours._known) <= 200
