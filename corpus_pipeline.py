@@ -48,7 +48,8 @@ def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces, with their ids and places in sequences of 1024 tokens. An empty text is its end id."""
-    return jobs.training_pieces(docs)
+    # The earlier stages have filled the executors' heaps, which leaves less room for the tokenizer's cache.
+    return jobs.training_pieces(docs, known_words=200_000)
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from propstar.llm.corpus import join_sparse, read_table
 from propstar.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from propstar.llm.quality_classifier import GOOD_FROM, QualityModel, fit_quality, score_quality
 from propstar.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
+from propstar.llm.word_encoder import KNOWN_WORDS
 from propstar.runtime import scratch_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -47,9 +48,10 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, known_words: int = KNOWN_WORDS) -> DataFrame:
     """The pieces of the documents, each of which ends with the id 0, in sequences of 1024 tokens."""
-    return packing.unpack_pieces(packing.pack_documents(docs, vocabulary_path(BYTE_BPE), end_id=0, capacity=1024))
+    settings = {"end_id": 0, "capacity": 1024, "known_words": known_words}
+    return packing.unpack_pieces(packing.pack_documents(docs, vocabulary_path(BYTE_BPE), **settings))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from propstar.llm.byte_bpe import ByteBpe
 from propstar.llm.corpus import texts
 from propstar.llm.tasks import batch_of, bounded, map_batches
-from propstar.llm.word_encoder import TOKEN_ID
+from propstar.llm.word_encoder import KNOWN_WORDS, TOKEN_ID
 
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCES = pa.schema(
@@ -107,6 +107,7 @@ def pack_documents(
     capacity: int = 1024,
     max_open: int = 4096,
     top_up: bool = True,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """One row per training sequence: ``sequence_id``, ``n_tokens``, ``ids`` and the ``pieces`` that they came from.
 
@@ -115,12 +116,13 @@ def pack_documents(
     unless ``n_tokens`` is a power of two. Sequence ids are unique but have gaps.
 
     Windows that are still open when a task ends, or beyond ``max_open``, are filled up from each other at the price of
-    a cut each, which leaves one short sequence per task. Without ``top_up`` they are padded instead.
+    a cut each, which leaves one short sequence per task. Without ``top_up`` they are padded instead. Each worker
+    remembers the ids of ``known_words`` words, which saves time at about 200 bytes a word.
 
     In a tie of levels the fullest wins. A null text is empty, and a long one fills whole sequences before its rest is
     packed. Rows without an id are left out, other columns are ignored, and an empty table gives no sequences.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path, known_words))
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in bounded(batches):

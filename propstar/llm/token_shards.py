@@ -21,6 +21,7 @@ from propstar.llm.corpus import texts
 from propstar.llm.tasks import SharedFolder, batch_of, bounded, deal_files, map_batches, runs_of
 from propstar.llm.text_arrays import Ragged
 from propstar.llm.wavelet import BitPlane, WaveletMatrix
+from propstar.llm.word_encoder import KNOWN_WORDS
 from propstar.runtime import materialize
 
 MAGIC = b"TOKWAVE1"
@@ -66,7 +67,7 @@ def write_shards(
     tokenizer_path: str,
     end_id: int,
     shard_tokens: int = 1 << 21,
-    known_words: int = 800_000,
+    known_words: int = KNOWN_WORDS,
 ) -> None:
     """Write each document's ids and then ``end_id`` to a new folder, in ascending order of ``doc_id``.
 

@@ -10,7 +10,7 @@ from propstar.llm.text_arrays import Ragged, utf8
 TOKEN_ID = np.dtype("<u4")
 
 # How many words a worker remembers by default, at about 200 bytes each, and how long they may be.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 800_000
 _MAX_KNOWN_BYTES = 32
 
 
